@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.functions.columns import json_string, lower_name
-from manaflow.operators.keys import broadcast_if_small
+from manaflow.operators.keys import lookup
 
 ITEM_COLUMNS = ["request_id", "username", "item_pos", "set_code", "card_id", "amount",
                 "well_formed"]
@@ -106,13 +106,13 @@ def resolve_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         F.min("id").alias("user_id"))
     req = distinct_requests(requests).select("request_id", "username").withColumn(
         "_name", lower_name("username"))
-    return req.join(broadcast_if_small(names), "_name", "left").select(
+    return req.join(lookup(names), "_name", "left").select(
         "request_id", "username", "user_id")
 
 
 def stored_card_keys(stored_cards: DataFrame, stored_sets: DataFrame) -> DataFrame:
     """(set code, card source id) to the least stored card id under that set."""
-    sets = broadcast_if_small(stored_sets.select(F.col("id").alias("card_set_id"),
+    sets = lookup(stored_sets.select(F.col("id").alias("card_set_id"),
                                                  F.col("shorthand").alias("set_code")))
     return (stored_cards.select("id", F.col("source_id").alias("card_id"), "card_set_id")
             .join(sets, "card_set_id").groupBy("set_code", "card_id")

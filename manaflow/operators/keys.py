@@ -7,15 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped whole to every task; larger ones
-# take a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+from manaflow.session import checkpoint_root
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup side of a join, left to Spark's size checks.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count stays within ``max_rows``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    Spark broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``; with adaptive execution it checks
+    again against the measured shuffle size at run time and otherwise keeps a
+    sort-merge join, splitting skewed keys. Dimension lookups (sets, set
+    types, vocabulary, rarities, layouts) are small and end up broadcast, so
+    a set holding a large share of all cards never lands in one task.
+    """
     return df
 
 
@@ -53,7 +56,11 @@ def assign_sequential_ids(rows: DataFrame, order_by: list[str], start_after: int
     ``order_by`` must be unique per row. Rows are range-partitioned on the
     order, numbered inside each partition, and shifted by the sizes of the
     partitions before them, so no single task sees all rows. The numbered rows
-    are checkpointed so that a retried task cannot renumber them.
+    are checkpointed before the sizes are counted: range bounds come from a
+    sample, and rows arriving from a shuffle in another order could otherwise
+    be sampled, and so numbered, differently by a second evaluation or a
+    retried task. Only the per-partition sizes (one row per partition) are
+    broadcast.
     """
     spark = rows.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,7 +69,6 @@ def assign_sequential_ids(rows: DataFrame, order_by: list[str], start_after: int
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.col("_part").cast("long") * F.lit(1 << 33)))
-    from manaflow.session import checkpoint_root
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
