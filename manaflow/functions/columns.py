@@ -55,7 +55,7 @@ def json_string(c: Column | str) -> Column:
             .when(ch == "\f", F.lit("\\f"))
             .when(ch.rlike("^[ -~]$"), ch)
             .otherwise(F.regexp_replace(F.lower(F.hex(F.encode(ch, "UTF-16BE"))),
-                                        "(.{4})", "\\\\\\\\u$1"))
+                                        "(.{4})", "\\\\u$1"))
         )
 
     return F.concat(F.lit('"'), F.array_join(F.transform(chars, escape), ""), F.lit('"'))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manaflow.functions.columns import blank_to_null, parse_iso_date, split_tokens
-from manaflow.schemas import CARD_RECORD
+from manaflow.schemas import BULK_CARD, CARD_RECORD
 
 CARD_ROW_COLUMNS = [
     "name", "mana_cost", "oracle_text", "flavor_text", "artist", "collector_number",
@@ -309,6 +309,11 @@ def one_record_per_id(records: DataFrame) -> DataFrame:
             .select(*[F.col(f"m.rec.{c}").alias(c) for c in cols]))
 
 
+# The same tie-break in SQL: every feed column in schema order, NULLs first.
+ONE_PER_ID_TIE_BREAK = ", ".join(
+    f'"{f.name}" NULLS FIRST' for f in BULK_CARD.fields)
+
+
 def feed_duplicate_ids(records: DataFrame) -> DataFrame:
     """Card ids found in two or more records, with their number of distinct records.
 

@@ -127,3 +127,18 @@ k AS (SELECT name, min(id) AS type_id FROM stored_card_types GROUP BY name)
 SELECT t.id AS source_id, t.type_name, t."order", c.card_id, k.type_id
 FROM t LEFT JOIN c ON t.id = c.source_id LEFT JOIN k ON t.type_name = k.name
 """
+
+
+INCOMPLETE_CARD_FACES_SQL = f"""
+WITH one AS (
+  SELECT * FROM card_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+    collector_number NULLS FIRST, image_uris.normal NULLS FIRST, flavor_text NULLS FIRST,
+    {N.ONE_PER_ID_TIE_BREAK}) = 1
+),
+ff AS (SELECT id AS source_id, count(*) AS feed_faces
+       FROM ({N.CARD_FACES_SQL.replace("FROM card_feed", "FROM one")}) GROUP BY 1),
+sf AS (SELECT card_id, count(*) AS stored_faces FROM stored_faces GROUP BY 1)
+SELECT c.id AS card_id, c.source_id, sf.stored_faces, ff.feed_faces
+FROM stored_cards c JOIN ff ON ff.source_id = c.source_id JOIN sf ON sf.card_id = c.id
+WHERE sf.stored_faces > 0 AND sf.stored_faces < ff.feed_faces
+"""

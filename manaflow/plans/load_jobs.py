@@ -149,7 +149,8 @@ def _over(sql: str, relation: str) -> str:
 LOAD_CHAIN_SQL = f"""
 one AS (
   SELECT * FROM card_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY
-    collector_number NULLS FIRST, image_uris.normal NULLS FIRST, flavor_text NULLS FIRST) = 1
+    collector_number NULLS FIRST, image_uris.normal NULLS FIRST, flavor_text NULLS FIRST,
+    {N.ONE_PER_ID_TIE_BREAK}) = 1
 ),
 new_set_types AS (
   SELECT (SELECT coalesce(max(id), 0) FROM stored_set_types) + row_number() OVER (ORDER BY name)
