@@ -20,15 +20,17 @@ PAGE_COLUMNS = ["set_code", "request_uri", "next_page", "has_more", "fetched_at"
 def latest_landings(pages: DataFrame, key: tuple[str, ...] = ("request_uri",)) -> DataFrame:
     """One row per page ``key``: its landing with the greatest ``fetched_at``.
 
-    The rest of the row is the tie-break (greater set code first), so equal
-    timestamps still pick one landing deterministically; ``max`` aggregates
-    map-side.
+    The winner is picked on the small columns alone (set code, next page and
+    the more-results flag break timestamp ties, greater first), then the
+    landings are semi-joined to it, so the card arrays never pass through an
+    aggregation.
     """
-    rest = [c for c in ("fetched_at", "set_code", "next_page", "has_more", "data")
-            if c not in key]
-    best = pages.groupBy(*key).agg(F.max(F.struct(*rest)).alias("m"))
-    return best.select(*[F.col(c) if c in key else F.col(f"m.{c}").alias(c)
-                         for c in PAGE_COLUMNS])
+    small = [c for c in ("fetched_at", "set_code", "next_page", "has_more") if c not in key]
+    best = pages.groupBy(*key).agg(F.max(F.struct(*small)).alias("m")).select(
+        *key, *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small])
+    cond = [pages[k] == best[k] for k in key] + [pages[c].eqNullSafe(best[f"_w_{c}"])
+                                                 for c in small]
+    return pages.join(best, cond, "left_semi").select(*PAGE_COLUMNS)
 
 
 def page_records(landings: DataFrame) -> DataFrame:

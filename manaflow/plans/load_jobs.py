@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from manaflow.operators import loads as LD
 from manaflow.operators import normalize as N
+from manaflow.operators.catalog import STALE_SETS_SQL, stale_sets
+from manaflow.plans.sync_load import stale_page_records
 from manaflow.schemas import WAREHOUSE
+from manaflow.session import checkpoint_root
 from manaflow.sources import inputs
 
 
@@ -125,6 +128,25 @@ def load_type_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return _FeedLoad(spark, folder).type_lines()
 
 
+def load_page_cards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of the latest landed pages of stale sets that the warehouse lacks."""
+    catalog = inputs.set_catalog(spark, folder)
+    stored_sets = inputs.stored(spark, folder, "stored_sets")
+    stored_cards = inputs.stored(spark, folder, "stored_cards")
+    stored_types = inputs.stored(spark, folder, "stored_set_types")
+    records = stale_page_records(inputs.card_pages(spark, folder),
+                                 stale_sets(catalog, stored_cards, stored_sets))
+    checkpoint_root(spark)
+    records = records.checkpoint(eager=True)
+    new_types = LD.load_catalog_set_types(catalog, stored_sets, stored_types)
+    all_types = stored_types.select("id", "name").unionByName(new_types)
+    new_sets = LD.load_catalog_sets(catalog, stored_sets, all_types)
+    all_sets = stored_sets.select("id", "shorthand").unionByName(new_sets.select("id", "shorthand"))
+    empty = lambda t: spark.createDataFrame([], WAREHOUSE[t])
+    return LD.load_cards(records, stored_cards, all_sets, LD.load_rarities(records, empty("rarity")),
+                         LD.load_layouts(records, empty("layout")))
+
+
 def load_catalog_set_types_job(spark: SparkSession, folder: str) -> DataFrame:
     return LD.load_catalog_set_types(inputs.set_catalog(spark, folder),
                                      inputs.stored(spark, folder, "stored_sets"),
@@ -260,3 +282,21 @@ new_catalog_sets AS (
 """
 LOAD_CATALOG_SET_TYPES_SQL = f"WITH {_CATALOG_NEW} SELECT * FROM new_catalog_types"
 LOAD_CATALOG_SETS_SQL = f"WITH {_CATALOG_NEW} SELECT * FROM new_catalog_sets"
+
+_PAGE_FEED = """
+page_feed AS (
+  SELECT unnest(rec) FROM (
+    SELECT unnest(data) AS rec FROM card_pages
+    WHERE set_code IN (SELECT code FROM (STALE))
+    QUALIFY row_number() OVER (PARTITION BY request_uri
+                               ORDER BY fetched_at DESC, set_code DESC) = 1)
+  WHERE rec.id IS NOT NULL
+),
+"""
+LOAD_PAGE_CARDS_SQL = (
+    "WITH " + _PAGE_FEED.replace("(STALE)", f"({STALE_SETS_SQL})")
+    + _CATALOG_NEW + ", "
+    + LOAD_CHAIN_SQL.replace("FROM card_feed", "FROM page_feed").replace(
+        "SELECT id, shorthand FROM new_sets)", "SELECT id, shorthand FROM new_catalog_sets)")
+    + " SELECT * FROM new_cards"
+)

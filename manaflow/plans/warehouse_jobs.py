@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manaflow.plans import collection_batch as CB
+from manaflow.plans import sync_load as SL
 from manaflow.plans import warehouse_load as WL
 from manaflow.schemas import LOAD_ORDER
 from manaflow.session import new_run_folder
@@ -32,6 +33,12 @@ def full_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return WL.full_load(spark, inputs.card_feed(spark, folder), wh)
 
 
+def incremental_sync_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = snapshot_warehouse(spark, folder, "incremental-sync")
+    return SL.incremental_sync(spark, inputs.set_catalog(spark, folder),
+                               inputs.card_pages(spark, folder), wh)
+
+
 def stamp_last_updated_job(spark: SparkSession, folder: str,
                            run_ts: dt.datetime | None = None) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "stamp")

@@ -93,3 +93,26 @@ def test_normalize_feed_counts_and_empty_feed(spark, snapshot, tmp_path):
     empty = {r["relation"]: r["n_rows"] for r in
              WL.normalize_feed(spark, feed.limit(0), str(tmp_path / "empty")).collect()}
     assert set(empty.values()) == {0} and len(empty) == 8
+
+
+def test_incremental_sync_then_again_changes_only_differing_sets(spark, snapshot, tmp_path):
+    from manaflow.operators import catalog as C
+    from manaflow.plans import sync_load as SL
+
+    wh = fresh(spark, snapshot, tmp_path, "sync")
+    catalog = inputs.set_catalog(spark, snapshot)
+    pages = inputs.card_pages(spark, snapshot)
+    first = {r["table"]: (r["rows_added"], r["rows_updated"]) for r in
+             SL.incremental_sync(spark, catalog, pages, wh, run_ts=RUN_TS).collect()}
+    assert list(first) == LOAD_ORDER
+    assert all(u == 0 for t, (a, u) in first.items() if t != "card_set")
+    assert C.incomplete_sets(wh.read("card_set")).join(
+        catalog.select(F.col("id").alias("source_id"), "icon_svg_uri", "released_at")
+        .filter(F.col("icon_svg_uri").isNotNull() & F.col("released_at").isNotNull()),
+        "source_id").count() == 0
+    stored_ids = {r["source_id"] for r in wh.read("card_set").collect()}
+    assert {r["id"] for r in catalog.collect()} <= stored_ids
+    second = {r["table"]: (r["rows_added"], r["rows_updated"]) for r in
+              SL.incremental_sync(spark, catalog, pages, wh, run_ts=RUN_TS).collect()}
+    assert second["set_type"] == (0, 0) and second["card_set"] == (0, 0)
+    assert second["card"][0] == 0 and second["card_face"][0] == 0

@@ -51,6 +51,7 @@ CASES = [
     (LJ.load_type_lines_job, LJ.LOAD_TYPE_LINES_SQL),
     (LJ.load_catalog_set_types_job, LJ.LOAD_CATALOG_SET_TYPES_SQL),
     (LJ.load_catalog_sets_job, LJ.LOAD_CATALOG_SETS_SQL),
+    (LJ.load_page_cards_job, LJ.LOAD_PAGE_CARDS_SQL),
     (PJ.scan_card_pages_job, PJ.SCAN_CARD_PAGES_SQL),
     (PJ.broken_page_chains_job, PJ.BROKEN_PAGE_CHAINS_SQL),
     (PJ.page_chain_order_job, PJ.PAGE_CHAIN_ORDER_SQL),
