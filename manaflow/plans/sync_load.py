@@ -18,7 +18,7 @@ from manaflow.operators import loads as LD
 from manaflow.operators import normalize as N
 from manaflow.operators import pages as PG
 from manaflow.schemas import LOAD_ORDER
-from manaflow.sources.warehouse import Warehouse
+from manaflow.sources.warehouse import Warehouse, unique_name
 from manaflow.plans.warehouse_load import _check_card_sets, stamp_last_updated
 
 
@@ -42,8 +42,8 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     catalog = wh.stage(catalog.distinct(), "catalog")
     stale = wh.stage(C.stale_sets(catalog, wh.read("card"), wh.read("card_set")), "stale-sets")
     codes = stale.select(F.col("code").alias("set_code")).distinct()
-    PG.broken_page_chains(pages.join(codes, "set_code", "left_semi")).write.mode(
-        "overwrite").parquet(f"{wh.root}/_reports/broken_page_chains")
+    PG.broken_page_chains(pages.join(codes, "set_code", "left_semi")).write.parquet(
+        f"{wh.root}/_reports/broken_page_chains/run={unique_name()}")
     records = wh.stage(stale_page_records(pages, stale), "page-records")
     one = wh.stage(N.one_record_per_id(records), "page-records-one-per-id")
 
@@ -61,9 +61,7 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     _check_card_sets(one, wh, new_sets)
 
     def step(table: str, delta: DataFrame) -> None:
-        staged = wh.stage(delta, f"delta-{table}")
-        wh.append(table, staged)
-        added[table] = staged.count()
+        added[table] = wh.append(table, delta).count()
 
     step("set_type", new_types)
     step("card_set", new_sets)

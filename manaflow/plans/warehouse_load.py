@@ -56,9 +56,7 @@ def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse,
     added: dict[str, int] = {}
 
     def step(table: str, delta: DataFrame) -> None:
-        staged = wh.stage(delta, f"delta-{table}")
-        wh.append(table, staged)
-        added[table] = staged.count()
+        added[table] = wh.append(table, delta).count()
         if stop_after == table:
             raise LoadInterrupted(table)
 
@@ -96,7 +94,7 @@ def normalize_feed(spark: SparkSession, feed: DataFrame, out_folder: str) -> Dat
         counts = []
         for name, build in relations.items():
             path = f"{out_folder.rstrip('/')}/{name}"
-            build(kept).write.mode("overwrite").parquet(path)
+            build(kept).write.parquet(path)
             counts.append(spark.read.parquet(path).groupBy().count()
                           .select(F.lit(name).alias("relation"),
                                   F.col("count").cast("long").alias("n_rows")))

@@ -1,20 +1,30 @@
-"""The warehouse: one folder of Parquet files per table under a root folder.
+"""The warehouse: Parquet tables under a root folder, only ever added to.
 
-Appends add files to a table's folder. A table rewrite (set backfill, balance
-upsert, game stamp) is first written to a staging folder and then copied over
-the table, because Spark cannot overwrite a table it is reading from.
+A table is a stack of generations, ``<root>/<table>/gen=<g>/seg=<s>/``. An
+append writes one new segment to the current generation, so the written
+segment is also the staged, countable delta. A whole-table rewrite (set
+backfill, game stamp) writes the next generation; readers take only the
+latest one. Nothing is deleted, so a stopped job leaves every earlier
+state readable and a rerun picks up from the latest complete one.
+
+A warehouse can sit on top of stored tables read in place (``base``): they
+are generation 0 of their table, and appends stack on them without copying.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from manaflow.schemas import WAREHOUSE
 
-# Stored snapshot tables and the warehouse tables they seed.
+# Stored snapshot tables and the warehouse tables they are read as.
 SNAPSHOT_TABLES = {
     "stored_set_types": "set_type",
     "stored_sets": "card_set",
@@ -37,33 +47,67 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
+def unique_name() -> str:
+    """A folder name that sorts by creation time and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 class Warehouse:
-    """Named warehouse tables stored as Parquet folders under ``root``."""
+    """Named warehouse tables under ``root``, optionally over stored ``base`` tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
+        self._generation: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def staging_path(self, purpose: str) -> str:
-        return f"{self.root}/_staging/{purpose}-{uuid.uuid4().hex}"
+        return f"{self.root}/_staging/{purpose}-{unique_name()}"
+
+    def _layers(self, table: str) -> DataFrame | None:
+        schema = T.StructType(WAREHOUSE[table].fields + [
+            T.StructField("gen", T.LongType()), T.StructField("seg", T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException:
+            return None
+
+    def generation(self, table: str) -> int:
+        """The table's current generation: 0 until its first rewrite."""
+        if table not in self._generation:
+            layers = self._layers(table)
+            latest = None if layers is None else layers.agg(F.max("gen")).first()[0]
+            self._generation[table] = int(latest or 0)
+        return self._generation[table]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(WAREHOUSE[table]).parquet(self.path(table))
-
-    def create(self, table: str, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or holding ``rows``."""
-        if rows is None:
-            rows = self.spark.createDataFrame([], WAREHOUSE[table])
-        conform_table(rows, table).write.mode("overwrite").parquet(self.path(table))
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        conform_table(rows, table).write.mode("append").parquet(self.path(table))
+        gen = self.generation(table)
+        parts = []
+        if gen == 0 and table in self.base:
+            parts.append(conform_table(self.spark.read.parquet(self.base[table]), table))
+        layers = self._layers(table)
+        if layers is not None:
+            parts.append(layers.filter(F.col("gen") == gen).drop("gen", "seg"))
+        if not parts:
+            return self.spark.createDataFrame([], WAREHOUSE[table])
+        return reduce(DataFrame.unionByName, parts)
+
+    def _write_segment(self, table: str, rows: DataFrame, gen: int) -> DataFrame:
+        path = f"{self.path(table)}/gen={gen}/seg={unique_name()}"
+        conform_table(rows, table).write.parquet(path)
+        return self.spark.read.schema(WAREHOUSE[table]).parquet(path)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as a new segment; returns the written rows, read back."""
+        return self._write_segment(table, rows, self.generation(table))
+
+    create = append
 
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Write ``rows`` once and read them back, pinning a lazily computed delta.
+        """Write ``rows`` once and read them back, pinning a lazily computed result.
 
         An anti join evaluated again after its own append would come back
         empty; the staged copy does not change.
@@ -75,22 +119,21 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Rewrite the whole table with ``rows`` (which may read the table itself)."""
         staged = self.stage(conform_table(rows, table), f"replace-{table}")
-        staged.write.mode("overwrite").parquet(self.path(table))
+        gen = self.generation(table) + 1
+        self._write_segment(table, staged, gen)
+        self._generation[table] = gen
 
     @classmethod
     def from_snapshot(cls, spark: SparkSession, snapshot_folder: str, root: str,
                       game_name: str | None = None) -> "Warehouse":
-        """A new warehouse holding a copy of a stored snapshot.
+        """A warehouse over a stored snapshot, read in place and never copied.
 
         Tables without a snapshot (rarity, layout, type line) start empty; the
-        game table holds one row with no stamp when ``game_name`` is given.
+        game table gets one row with no stamp when ``game_name`` is given.
         """
-        wh = cls(spark, root)
-        for source, table in SNAPSHOT_TABLES.items():
-            wh.create(table, spark.read.parquet(f"{snapshot_folder.rstrip('/')}/{source}.parquet"))
-        for table in ("rarity", "layout", "type_line"):
-            wh.create(table)
-        game = spark.createDataFrame([] if game_name is None else [(game_name, None)],
-                                     WAREHOUSE["game"])
-        wh.create("game", game)
+        folder = snapshot_folder.rstrip("/")
+        wh = cls(spark, root, {table: f"{folder}/{source}.parquet"
+                               for source, table in SNAPSHOT_TABLES.items()})
+        if game_name is not None and wh.read("game").limit(1).count() == 0:
+            wh.append("game", spark.createDataFrame([(game_name, None)], WAREHOUSE["game"]))
         return wh

@@ -70,7 +70,6 @@ def test_catalog_envelope_without_data_fails(spark, work):
 
 def test_warehouse_append_and_replace_keep_text_exact(spark, work):
     wh = Warehouse(spark, os.path.join(work, "wh"))
-    wh.create("card_type")
     text = "Ünï \"q\" 'x'\nline"
     wh.append("card_type", spark.createDataFrame([(1, text)], "id long, name string"))
     wh.append("card_type", spark.createDataFrame([(2, None)], "id long, name string"))
