@@ -135,3 +135,27 @@ def stale_set_card_diff(pages: DataFrame, catalog: DataFrame, stored_sets: DataF
     return both.filter(F.col("_up").isNull() | F.col("_st").isNull()).select(
         "code", "card_id", F.when(F.col("_up"), F.lit("new")).otherwise(F.lit("missing"))
         .alias("status"))
+
+
+def set_card_count_drift(catalog: DataFrame, stored_sets: DataFrame, stored_cards: DataFrame,
+                         pages: DataFrame) -> DataFrame:
+    """Per catalog set: its count, the stored count and the landed page count.
+
+    ``page_cards`` counts distinct card ids over the latest landings of the
+    set's pages (NULL when none landed) and ``has_gap`` tells whether one of
+    its chains misses a page, which separates sets whose landed pages are
+    incomplete from sets whose pages are complete but whose cards are not
+    stored yet.
+    """
+    from manaflow.operators.catalog import cards_per_set
+    cat = catalog.select("id", "code", "card_count").distinct()
+    counts = cards_per_set(stored_cards, stored_sets).withColumnRenamed("shorthand", "code")
+    landed = (page_records(latest_landings(pages))
+              .select(F.col("set_code").alias("code"), F.col("record.id").alias("card_id"))
+              .groupBy("code").agg(F.count_distinct("card_id").alias("page_cards")))
+    gaps = broken_page_chains(pages).select(F.col("set_code").alias("code")).distinct() \
+        .withColumn("_gap", F.lit(True))
+    return (cat.join(counts, "code", "left").join(landed, "code", "left")
+            .join(gaps, "code", "left")
+            .select("id", "code", "card_count", "db_count", "page_cards",
+                    F.coalesce("_gap", F.lit(False)).alias("has_gap")))

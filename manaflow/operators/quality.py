@@ -142,3 +142,26 @@ SELECT c.id AS card_id, c.source_id, sf.stored_faces, ff.feed_faces
 FROM stored_cards c JOIN ff ON ff.source_id = c.source_id JOIN sf ON sf.card_id = c.id
 WHERE sf.stored_faces > 0 AND sf.stored_faces < ff.feed_faces
 """
+
+
+def card_type_usage(records: DataFrame, stored_card_types: DataFrame) -> DataFrame:
+    """Per stored type token: how many feed tokens and distinct cards use it (0 included).
+
+    Tokens are counted per (token, card) first, so a token found on most
+    cards is spread over many tasks before it is counted per token.
+    """
+    per_card = (N.card_type_tokens(records).groupBy("type_name", "id")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    per_token = per_card.groupBy(F.col("type_name").alias("name")).agg(
+        F.sum("_n").cast("long").alias("n_tokens"), F.count(F.lit(1)).alias("n_cards"))
+    return stored_card_types.select("id", "name").join(per_token, "name", "left").select(
+        "id", "name", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
+        F.coalesce("n_cards", F.lit(0)).alias("n_cards"))
+
+
+CARD_TYPE_USAGE_SQL = f"""
+WITH t AS ({N.CARD_TYPE_TOKENS_SQL}),
+u AS (SELECT type_name, count(*) AS n_tokens, count(DISTINCT id) AS n_cards FROM t GROUP BY 1)
+SELECT k.id, k.name, coalesce(u.n_tokens, 0) AS n_tokens, coalesce(u.n_cards, 0) AS n_cards
+FROM stored_card_types k LEFT JOIN u ON u.type_name = k.name
+"""

@@ -10,7 +10,6 @@ batch is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manaflow.operators import collection as CO

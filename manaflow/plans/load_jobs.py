@@ -9,7 +9,6 @@ The rarity, layout and type-line tables start empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from manaflow.operators import loads as LD
 from manaflow.operators import normalize as N

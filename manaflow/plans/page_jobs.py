@@ -80,3 +80,23 @@ SELECT code, card_id, 'new' AS status FROM (SELECT * FROM up EXCEPT SELECT * FRO
 UNION ALL
 SELECT code, card_id, 'missing' AS status FROM (SELECT * FROM sd EXCEPT SELECT * FROM up)
 """
+
+
+def set_card_count_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PG.set_card_count_drift(inputs.set_catalog(spark, folder),
+                                   inputs.stored(spark, folder, "stored_sets"),
+                                   inputs.stored(spark, folder, "stored_cards"),
+                                   inputs.card_pages(spark, folder))
+
+
+SET_CARD_COUNT_DRIFT_SQL = f"""
+WITH n AS ({C.CARDS_PER_SET_SQL}),
+l AS (SELECT * FROM card_pages QUALIFY row_number() OVER (PARTITION BY request_uri
+                                        ORDER BY fetched_at DESC, set_code DESC) = 1),
+p AS (SELECT set_code AS code, count(DISTINCT rec.id) AS page_cards
+      FROM (SELECT set_code, unnest(data) AS rec FROM l WHERE len(data) > 0) GROUP BY 1),
+g AS (SELECT DISTINCT set_code AS code FROM ({BROKEN_PAGE_CHAINS_SQL}))
+SELECT c.id, c.code, c.card_count, n.db_count, p.page_cards, c.code IN (SELECT code FROM g) AS has_gap
+FROM (SELECT DISTINCT id, code, card_count FROM set_catalog) c
+LEFT JOIN n ON n.shorthand = c.code LEFT JOIN p ON p.code = c.code
+"""

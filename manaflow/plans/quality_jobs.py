@@ -40,3 +40,8 @@ def resolve_type_line_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.resolve_type_line_keys(inputs.card_feed(spark, folder),
                                     inputs.stored(spark, folder, "stored_cards"),
                                     inputs.stored(spark, folder, "stored_card_types"))
+
+
+def card_type_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.card_type_usage(inputs.card_feed(spark, folder),
+                             inputs.stored(spark, folder, "stored_card_types"))

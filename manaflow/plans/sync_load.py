@@ -19,7 +19,7 @@ from manaflow.operators import normalize as N
 from manaflow.operators import pages as PG
 from manaflow.schemas import LOAD_ORDER
 from manaflow.sources.warehouse import Warehouse, unique_name
-from manaflow.plans.warehouse_load import _check_card_sets, stamp_last_updated
+from manaflow.plans.warehouse_load import check_card_sets, stamp_last_updated
 
 
 def stale_page_records(pages: DataFrame, stale: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     new_types = LD.load_catalog_set_types(catalog, wh.read("card_set"), wh.read("set_type"))
     all_types = wh.read("set_type").select("id", "name").unionByName(new_types)
     new_sets = LD.load_catalog_sets(catalog, wh.read("card_set"), all_types)
-    _check_card_sets(one, wh, new_sets)
+    check_card_sets(one, wh, new_sets)
 
     def step(table: str, delta: DataFrame) -> None:
         added[table] = wh.append(table, delta).count()

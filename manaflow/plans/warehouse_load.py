@@ -23,7 +23,7 @@ class LoadInterrupted(RuntimeError):
     """Raised by a drill that stops a load after a given table."""
 
 
-def _check_card_sets(one: DataFrame, wh: Warehouse, new_sets: DataFrame) -> None:
+def check_card_sets(one: DataFrame, wh: Warehouse, new_sets: DataFrame) -> None:
     fresh = one.join(wh.read("card").select(F.col("source_id").alias("id")), "id", "left_anti")
     codes = wh.read("card_set").select("shorthand").unionByName(new_sets.select("shorthand"))
     missing = fresh.select("set").join(codes, fresh["set"] == codes["shorthand"], "left_anti")
@@ -51,7 +51,7 @@ def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse,
     new_types = LD.load_set_types(feed, wh.read("set_type"))
     all_types = wh.read("set_type").select("id", "name").unionByName(new_types)
     new_sets = LD.load_sets(feed, wh.read("card_set"), all_types)
-    _check_card_sets(one, wh, new_sets)
+    check_card_sets(one, wh, new_sets)
 
     added: dict[str, int] = {}
 

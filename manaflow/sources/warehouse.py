@@ -126,7 +126,7 @@ class Warehouse:
     @classmethod
     def from_snapshot(cls, spark: SparkSession, snapshot_folder: str, root: str,
                       game_name: str | None = None) -> "Warehouse":
-        """A warehouse over a stored snapshot, read in place and never copied.
+        """A warehouse at a new ``root`` over a stored snapshot, read in place, never copied.
 
         Tables without a snapshot (rarity, layout, type line) start empty; the
         game table gets one row with no stamp when ``game_name`` is given.
@@ -134,6 +134,6 @@ class Warehouse:
         folder = snapshot_folder.rstrip("/")
         wh = cls(spark, root, {table: f"{folder}/{source}.parquet"
                                for source, table in SNAPSHOT_TABLES.items()})
-        if game_name is not None and wh.read("game").limit(1).count() == 0:
+        if game_name is not None:
             wh.append("game", spark.createDataFrame([(game_name, None)], WAREHOUSE["game"]))
         return wh

@@ -56,6 +56,8 @@ CASES = [
     (PJ.broken_page_chains_job, PJ.BROKEN_PAGE_CHAINS_SQL),
     (PJ.page_chain_order_job, PJ.PAGE_CHAIN_ORDER_SQL),
     (PJ.stale_set_card_diff_job, PJ.STALE_SET_CARD_DIFF_SQL),
+    (PJ.set_card_count_drift_job, PJ.SET_CARD_COUNT_DRIFT_SQL),
+    (QJ.card_type_usage_job, Q.CARD_TYPE_USAGE_SQL),
     (CJ.collection_items_job, CJ.COLLECTION_ITEMS_SQL),
     (CJ.resolve_users_job, CJ.RESOLVE_USERS_SQL),
     (CJ.validate_collection_requests_job, CJ.VALIDATE_COLLECTION_REQUESTS_SQL),
