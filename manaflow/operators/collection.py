@@ -119,8 +119,9 @@ def stored_card_keys(stored_cards: DataFrame, stored_sets: DataFrame) -> DataFra
             .agg(F.min("id").alias("stored_card_id")))
 
 
-def _checked(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame,
+def checked_requests(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame,
              stored_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-request statuses and the parsed items with their stored card ids."""
     items = collection_items(requests).join(
         stored_card_keys(stored_cards, stored_sets), ["set_code", "card_id"], "left")
     per_request = items.groupBy("request_id").agg(
@@ -141,17 +142,22 @@ def _checked(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame,
 def validate_collection_requests(requests: DataFrame, accounts: DataFrame,
                                  stored_cards: DataFrame, stored_sets: DataFrame) -> DataFrame:
     """Accept or reject each request whole; the first failing rule is the reason."""
-    return _checked(requests, accounts, stored_cards, stored_sets)[0]
+    return checked_requests(requests, accounts, stored_cards, stored_sets)[0]
 
 
 def collection_deltas(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame,
                       stored_sets: DataFrame) -> DataFrame:
-    """Summed amounts of accepted requests per (user, stored card); no floor at zero.
+    """Summed amounts of accepted requests per (user, stored card); no floor at zero."""
+    status, items = checked_requests(requests, accounts, stored_cards, stored_sets)
+    return deltas_of_accepted(items, status)
+
+
+def deltas_of_accepted(items: DataFrame, status: DataFrame) -> DataFrame:
+    """Sum the items of accepted requests per (user, stored card).
 
     The sum is partial per task, so a user sending many requests reaches the
     shuffle as one row per card per task.
     """
-    status, items = _checked(requests, accounts, stored_cards, stored_sets)
     accepted = status.filter("accepted").select("request_id", "user_id")
     return (items.join(accepted, "request_id")
             .groupBy("user_id", F.col("stored_card_id").alias("card_id"))

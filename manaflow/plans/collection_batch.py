@@ -48,9 +48,9 @@ def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch_id: int) ->
     fresh = CO.distinct_requests(requests).join(seen, "request_id", "left_anti")
     fresh = wh.stage(fresh, f"requests-{batch_id}")
     accounts, cards, sets = wh.read("account"), wh.read("card"), wh.read("card_set")
-    status = CO.validate_collection_requests(fresh, accounts, cards, sets)
+    status, items = CO.checked_requests(fresh, accounts, cards, sets)
     status_log(wh).write(batch_id, status)
-    deltas = CO.collection_deltas(fresh, accounts, cards, sets)
+    deltas = CO.deltas_of_accepted(items, status_log(wh).version(batch_id))
     merged = CO.merge_balances(current_balances(wh, before=batch_id), deltas)
     balance_log(wh).write(batch_id, merged)
 
