@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from manaflow.operators import collection as CO
 from manaflow.operators import signups as SU
+from manaflow.session import new_run_folder
 from manaflow.sources import inputs
+from manaflow.sources.warehouse import Warehouse
 
 
 def _requests(spark, folder):
@@ -44,8 +47,11 @@ def validate_signups_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signup_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return SU.signup_accounts(inputs.stored(spark, folder, "signup_requests"),
-                              inputs.stored(spark, folder, "accounts"))
+    """Append accounts for accepted signups to a warehouse over the snapshot; returns them."""
+    wh = Warehouse.from_snapshot(spark, folder, new_run_folder(spark, "signup-accounts"))
+    new = SU.signup_accounts(inputs.stored(spark, folder, "signup_requests"), wh.read("account"))
+    written = wh.append("account", new.withColumn("created_at", F.current_timestamp()))
+    return written.select("id", "uid", "username")
 
 
 RESOLVE_USERS_SQL = """

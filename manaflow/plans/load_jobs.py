@@ -3,7 +3,9 @@
 Each job works out the parent rows it depends on in memory (set types before
 sets, sets, rarities and layouts before cards, cards before faces, parts and
 type lines), so its answer equals what a full load appends to that table.
-The rarity, layout and type-line tables start empty.
+The rarity, layout and type-line tables start empty. Each job appends its
+rows to its table in a warehouse over the stored snapshot (read in place)
+and returns the rows it wrote.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from manaflow.operators import normalize as N
 from manaflow.operators.catalog import STALE_SETS_SQL, stale_sets
 from manaflow.plans.sync_load import stale_page_records
 from manaflow.schemas import WAREHOUSE
-from manaflow.session import checkpoint_root
+from manaflow.session import checkpoint_root, new_run_folder
 from manaflow.sources import inputs
+from manaflow.sources.warehouse import Warehouse
 
 
 class _FeedLoad:
@@ -91,40 +94,46 @@ class _FeedLoad:
                                   self.empty("type_line"))
 
 
+def appended(spark: SparkSession, folder: str, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to ``table`` of a new warehouse over the snapshot in ``folder``."""
+    wh = Warehouse.from_snapshot(spark, folder, new_run_folder(spark, f"load-{table}"))
+    return wh.append(table, rows)
+
+
 def load_set_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).set_types()
+    return appended(spark, folder, "set_type", _FeedLoad(spark, folder).set_types())
 
 
 def load_sets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).sets()
+    return appended(spark, folder, "card_set", _FeedLoad(spark, folder).sets())
 
 
 def load_rarities_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).rarities()
+    return appended(spark, folder, "rarity", _FeedLoad(spark, folder).rarities())
 
 
 def load_layouts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).layouts()
+    return appended(spark, folder, "layout", _FeedLoad(spark, folder).layouts())
 
 
 def load_card_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).card_types()
+    return appended(spark, folder, "card_type", _FeedLoad(spark, folder).card_types())
 
 
 def load_cards_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).cards()
+    return appended(spark, folder, "card", _FeedLoad(spark, folder).cards())
 
 
 def load_card_faces_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).faces()
+    return appended(spark, folder, "card_face", _FeedLoad(spark, folder).faces())
 
 
 def load_card_parts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).parts()
+    return appended(spark, folder, "card_part", _FeedLoad(spark, folder).parts())
 
 
 def load_type_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _FeedLoad(spark, folder).type_lines()
+    return appended(spark, folder, "type_line", _FeedLoad(spark, folder).type_lines())
 
 
 def load_page_cards_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,14 +151,16 @@ def load_page_cards_job(spark: SparkSession, folder: str) -> DataFrame:
     new_sets = LD.load_catalog_sets(catalog, stored_sets, all_types)
     all_sets = stored_sets.select("id", "shorthand").unionByName(new_sets.select("id", "shorthand"))
     empty = lambda t: spark.createDataFrame([], WAREHOUSE[t])
-    return LD.load_cards(records, stored_cards, all_sets, LD.load_rarities(records, empty("rarity")),
-                         LD.load_layouts(records, empty("layout")))
+    cards = LD.load_cards(records, stored_cards, all_sets,
+                          LD.load_rarities(records, empty("rarity")),
+                          LD.load_layouts(records, empty("layout")))
+    return appended(spark, folder, "card", cards)
 
 
 def load_catalog_set_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    return LD.load_catalog_set_types(inputs.set_catalog(spark, folder),
-                                     inputs.stored(spark, folder, "stored_sets"),
-                                     inputs.stored(spark, folder, "stored_set_types"))
+    return appended(spark, folder, "set_type", LD.load_catalog_set_types(
+        inputs.set_catalog(spark, folder), inputs.stored(spark, folder, "stored_sets"),
+        inputs.stored(spark, folder, "stored_set_types")))
 
 
 def load_catalog_sets_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +169,8 @@ def load_catalog_sets_job(spark: SparkSession, folder: str) -> DataFrame:
     stored_types = inputs.stored(spark, folder, "stored_set_types")
     new_types = LD.load_catalog_set_types(catalog, stored_sets, stored_types)
     all_types = stored_types.select("id", "name").unionByName(new_types)
-    return LD.load_catalog_sets(catalog, stored_sets, all_types)
+    return appended(spark, folder, "card_set",
+                    LD.load_catalog_sets(catalog, stored_sets, all_types))
 
 
 def _over(sql: str, relation: str) -> str:

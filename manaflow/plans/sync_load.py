@@ -19,6 +19,7 @@ from manaflow.operators import normalize as N
 from manaflow.operators import pages as PG
 from manaflow.schemas import LOAD_ORDER
 from manaflow.sources.warehouse import Warehouse, unique_name
+from manaflow.plans.sync_jobs import backfill_set_table
 from manaflow.plans.warehouse_load import check_card_sets, stamp_last_updated
 
 
@@ -50,10 +51,7 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     added = {t: 0 for t in LOAD_ORDER}
     updated = {t: 0 for t in LOAD_ORDER}
 
-    changed_sets = wh.stage(C.backfill_sets(wh.read("card_set"), catalog), "backfilled-sets")
-    updated["card_set"] = changed_sets.count()
-    if updated["card_set"]:
-        wh.replace("card_set", C.backfilled_set_table(wh.read("card_set"), catalog))
+    updated["card_set"] = backfill_set_table(wh, catalog).count()
 
     new_types = LD.load_catalog_set_types(catalog, wh.read("card_set"), wh.read("set_type"))
     all_types = wh.read("set_type").select("id", "name").unionByName(new_types)
