@@ -15,6 +15,7 @@ def accounts(spark, rows):
 
 
 def test_items_parse_types_exactly(spark):
+    # Made-up payload mixing valid items with wrong types and shapes.
     payload = json.dumps({"ids": [["a", "c1", 2], ["a", "c2", "-3"], ["a", "c3", 2.0],
                                   ["a", "c4", 2.5], ["a", "c5", True], ["a", "c6"],
                                   ["a", "c7", 1, "foil"], [1, "c8", 1], "junk", None,
@@ -36,6 +37,7 @@ def test_items_parse_types_exactly(spark):
 
 
 def test_unparsed_payloads_give_one_malformed_row_and_empty_list_none(spark):
+    # Made-up payloads; request 2 is deliberately truncated JSON.
     rows = [(1, "u", None), (2, "u", '{"ids": [["a", "b", 1]'), (3, "u", '{"cards": []}'),
             (4, "u", '{"ids": []}'), (5, "u", '{"ids": 7}')]
     got = CO.collection_items(requests(spark, rows)).collect()
@@ -54,6 +56,7 @@ def test_encoded_payload_matches_python_json(spark):
 
 
 def test_users_resolve_ignoring_case_but_not_spaces(spark):
+    # Made-up accounts and usernames.
     acc = accounts(spark, [(1, "u1", "LedgerKeeper"), (2, "u2", "ørjan")])
     reqs = requests(spark, [(1, "ledgerkeeper", None), (2, "ØRJAN", None), (3, " ørjan", None),
                             (4, None, None)])
@@ -62,6 +65,7 @@ def test_users_resolve_ignoring_case_but_not_spaces(spark):
 
 
 def _warehouse(spark):
+    # A made-up warehouse: two sets, three card rows, two accounts.
     cards = spark.createDataFrame([(10, "c1", 1), (11, "c2", 1), (12, "c1", 2), (9, "c1", 1)],
                                   "id long, source_id string, card_set_id long")
     sets = spark.createDataFrame([(1, "aaa"), (2, "bbb")], "id long, shorthand string")
@@ -99,6 +103,7 @@ def test_balances_keep_zero_and_negative_totals(spark):
 
 
 def test_signups_decide_in_request_order(spark):
+    # Made-up signups covering every rule.
     acc = accounts(spark, [(5, "u", "Existing1")])
     rows = [(1, "newname", 10), (2, "NEWNAME", 10), (3, "short", 10), (4, "okname", 5),
             (5, "existing1", 9), (6, "okname", 6), (7, None, 9), (8, " spaced ", None),

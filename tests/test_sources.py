@@ -9,6 +9,7 @@ from manaflow.sources.files import scan_bulk_json, scan_set_catalog
 from manaflow.sources.warehouse import Warehouse
 from tests.cards import feed, sample_cards
 
+# A made-up catalog set with quotes, non-ASCII text and an unknown field.
 SET = {"id": "s-1", "object": "set", "code": "abc", "name": "Ä \"quoted\" set",
        "set_type": "core", "search_uri": "u", "icon_svg_uri": None, "released_at": "2020-02-03",
        "card_count": 5, "digital": False, "extra_field": {"ignored": True}}
@@ -39,6 +40,7 @@ def test_bulk_json_lines_and_missing_fields(spark, work):
 def test_bulk_json_missing_file_and_bad_type_fail(spark, work):
     with pytest.raises(Exception):
         scan_bulk_json(spark, os.path.join(work, "absent.json")).count()
+    # A made-up record whose cmc is deliberately not a number.
     path = os.path.join(work, "bad.json")
     with open(path, "w") as f:
         json.dump([{"id": "x", "cmc": "not a number"}], f)

@@ -66,6 +66,7 @@ def test_collection_stream_equals_batch_across_restart_and_replay(spark, work):
 
 def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
     wh = _warehouse(spark, f"{work}/wh")
+    # Made-up signups; request 3 arrives after 5 and takes its name back.
     rows = [(5, "newuser", 8, T0), (9, "another", 8, T0), (3, "NEWUSER", 9, T0),
             (4, "tiny", 9, T0), (6, "alice", 9, T0), (9, "another", 8, T0), (10, None, 9, T0)]
     landing, ck = f"{work}/landing", f"{work}/ck"
