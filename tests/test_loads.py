@@ -116,3 +116,32 @@ def test_incremental_sync_then_again_changes_only_differing_sets(spark, snapshot
               SL.incremental_sync(spark, catalog, pages, wh, run_ts=RUN_TS).collect()}
     assert second["set_type"] == (0, 0) and second["card_set"] == (0, 0)
     assert second["card"][0] == 0 and second["card_face"][0] == 0
+
+
+def test_two_partial_loads_equal_one_full_load_by_natural_key(spark, snapshot, tmp_path):
+    feed = inputs.card_feed(spark, snapshot)
+    first_half = feed.filter(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
+    second_half = feed.filter(F.pmod(F.xxhash64("id"), F.lit(2)) == 1)
+    split = fresh(spark, snapshot, tmp_path, "split")
+    WL.full_load(spark, first_half, split, run_ts=RUN_TS)
+    WL.full_load(spark, second_half, split, run_ts=RUN_TS)
+    whole = fresh(spark, snapshot, tmp_path, "whole")
+    WL.full_load(spark, feed, whole, run_ts=RUN_TS)
+
+    def natural(wh, table):
+        if table in ("set_type", "rarity", "layout", "card_type"):
+            return wh.read(table).select("name")
+        if table == "card_set":
+            return wh.read(table).select("source_id", "shorthand")
+        if table == "card":
+            return wh.read(table).select("source_id", "name", "collector_number")
+        cards = wh.read("card").select(F.col("id").alias("card_id"), "source_id")
+        rows = wh.read(table).join(cards, "card_id")
+        if table == "type_line":
+            types = wh.read("card_type").select(F.col("id").alias("type_id"), "name")
+            return rows.join(types, "type_id").select("source_id", "name", "order")
+        return rows.drop("card_id")
+
+    for table in LOAD_ORDER:
+        a, b = natural(split, table), natural(whole, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
