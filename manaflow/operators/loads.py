@@ -152,39 +152,45 @@ def card_ids(cards: DataFrame) -> DataFrame:
     return least_id_by([cards], "source_id", id_alias="card_id")
 
 
-def load_card_faces(one_per_id: DataFrame, cards: DataFrame, stored_faces: DataFrame) -> DataFrame:
+def load_card_faces(one_per_id: DataFrame, cards: DataFrame, stored_faces: DataFrame,
+                    ids: DataFrame | None = None) -> DataFrame:
     """Faces of cards that have no stored face yet; one stored face blocks the card.
 
     ``one_per_id`` is the feed reduced to one record per id; ``cards`` the
-    whole current card table.
+    whole current card table; ``ids`` its least id per source id, when the
+    caller has it already.
     """
     faced = cards.join(stored_faces.select(F.col("card_id").alias("id")).distinct(), "id",
                        "left_semi").select(F.col("source_id").alias("id")).distinct()
     faces = N.card_faces(one_per_id).join(faced, "id", "left_anti")
-    return faces.join(card_ids(cards).withColumnRenamed("source_id", "id"), "id").select(
+    ids = card_ids(cards) if ids is None else ids
+    return faces.join(ids.withColumnRenamed("source_id", "id"), "id").select(
         "card_id", "face_pos", "object", "name", "mana_cost", "oracle_text",
         F.col("cmc").alias("converted_cost"), F.col("flavor_text").alias("flavour_text"),
         "loyalty", "oracle_id", "power", "toughness", "image")
 
 
-def load_card_parts(one_per_id: DataFrame, cards: DataFrame, stored_parts: DataFrame) -> DataFrame:
+def load_card_parts(one_per_id: DataFrame, cards: DataFrame, stored_parts: DataFrame,
+                    ids: DataFrame | None = None) -> DataFrame:
     """Distinct feed links the warehouse lacks, keyed by card id; NULLs compare equal.
 
     The related card stays a source id and need not be stored.
     """
+    ids = card_ids(cards) if ids is None else ids
     parts = N.card_parts(one_per_id).withColumnRenamed("card_id", "source_id").join(
-        card_ids(cards), "source_id").select("card_id", "object", "component", "related_card")
+        ids, "source_id").select("card_id", "object", "component", "related_card")
     cols = ["card_id", "object", "component", "related_card"]
     return new_rows(parts.distinct(), stored_parts, [(c, c) for c in cols])
 
 
 def load_type_lines(one_per_id: DataFrame, cards: DataFrame, card_types: DataFrame,
-                    stored_type_lines: DataFrame) -> DataFrame:
+                    stored_type_lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Ordered (card id, type id, position) rows the type-line table lacks."""
     tokens = N.card_type_tokens(one_per_id).withColumnRenamed("id", "source_id")
     type_ids = lookup(least_id_by([card_types], "name", key_alias="type_name",
                                               id_alias="type_id"))
-    rows = (tokens.join(card_ids(cards), "source_id").join(type_ids, "type_name")
+    ids = card_ids(cards) if ids is None else ids
+    rows = (tokens.join(ids, "source_id").join(type_ids, "type_name")
             .select("card_id", "type_id", "order").distinct())
     cols = ["card_id", "type_id", "order"]
     return new_rows(rows, stored_type_lines, [(c, c) for c in cols])

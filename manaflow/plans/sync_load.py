@@ -68,10 +68,13 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     step("card_type", LD.load_card_types(records, wh.read("card_type")))
     step("card", LD.load_cards(one, wh.read("card"), wh.read("card_set"), wh.read("rarity"),
                                wh.read("layout"), deduplicated=True))
-    step("card_face", LD.load_card_faces(one, wh.read("card"), wh.read("card_face")))
-    step("card_part", LD.load_card_parts(one, wh.read("card"), wh.read("card_part")))
+    # The least id per source id, worked out once for the three child tables.
+    ids = wh.stage(LD.card_ids(wh.read("card")).join(
+        one.select(F.col("id").alias("source_id")), "source_id", "left_semi"), "card-ids")
+    step("card_face", LD.load_card_faces(one, wh.read("card"), wh.read("card_face"), ids))
+    step("card_part", LD.load_card_parts(one, wh.read("card"), wh.read("card_part"), ids))
     step("type_line", LD.load_type_lines(one, wh.read("card"), wh.read("card_type"),
-                                         wh.read("type_line")))
+                                         wh.read("type_line"), ids))
     if sum(added.values()) + sum(updated.values()) > 0:
         stamp_last_updated(wh, run_ts)
     return spark.createDataFrame([(t, added[t], updated[t]) for t in LOAD_ORDER],
