@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from manaflow.operators import catalog as C
 from manaflow.operators import pages as PG
+from manaflow.session import new_run_folder
 from manaflow.sources import inputs
 
 
 def scan_card_pages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PG.scan_card_pages(inputs.card_pages(spark, folder), inputs.set_catalog(spark, folder),
-                              inputs.stored(spark, folder, "stored_sets"),
-                              inputs.stored(spark, folder, "stored_cards"))
+    """Records of the stale sets' latest pages; their broken chains are written as a report."""
+    pages, catalog = inputs.card_pages(spark, folder), inputs.set_catalog(spark, folder)
+    stored_sets = inputs.stored(spark, folder, "stored_sets")
+    stored_cards = inputs.stored(spark, folder, "stored_cards")
+    chosen = C.stale_sets(catalog, stored_cards, stored_sets).select(
+        F.col("code").alias("set_code")).distinct()
+    PG.broken_page_chains(pages.join(chosen, "set_code", "left_semi")).write.parquet(
+        new_run_folder(spark, "broken-page-chains"))
+    return PG.scan_card_pages(pages, catalog, stored_sets, stored_cards)
 
 
 def broken_page_chains_job(spark: SparkSession, folder: str) -> DataFrame:
