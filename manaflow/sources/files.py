@@ -43,3 +43,17 @@ def scan_set_catalog(spark: SparkSession, paths: str | list[str],
                      F.raise_error(F.lit("a catalog response has no set list"))
                      ).otherwise(F.col("data"))
     return envelopes.select(F.inline(checked)).select(*CATALOG_OUT_COLUMNS)
+
+
+def convert_bulk_json(spark: SparkSession, paths: str | list[str], out_path: str,
+                      json_lines: bool = False, partitions: int | None = None) -> DataFrame:
+    """Read a bulk card file once and write it as Parquet under ``out_path``.
+
+    A single JSON array is parsed by one task; later loads then read the
+    Parquet copy in parallel, with column pruning and filter pushdown.
+    ``partitions`` spreads the rows over that many files (default: the
+    session's shuffle partitions). Returns the written records, read back.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scan_bulk_json(spark, paths, json_lines).repartition(n).write.parquet(out_path)
+    return spark.read.schema(BULK_CARD).parquet(out_path)

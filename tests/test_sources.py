@@ -78,3 +78,14 @@ def test_warehouse_append_and_replace_keep_text_exact(spark, work):
     wh.replace("card_type", wh.read("card_type").withColumn("id", F.col("id") + 10))
     assert sorted((r["id"], r["name"]) for r in wh.read("card_type").collect()) == [
         (11, text), (12, None)]
+
+
+def test_bulk_json_converts_to_parquet_exactly(spark, work):
+    from manaflow.sources.files import convert_bulk_json
+    cards = sample_cards() * 3
+    path = os.path.join(work, "bulk.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(cards, f, ensure_ascii=False)
+    converted = convert_bulk_json(spark, path, os.path.join(work, "bulk.parquet"), partitions=4)
+    assert converted.schema == BULK_CARD
+    assert _records(converted) == _records(feed(spark, cards))
