@@ -46,7 +46,12 @@ class _FeedLoad:
 
     @property
     def one_per_id(self) -> DataFrame:
-        return self._get("one", lambda: N.one_record_per_id(self.feed))
+        """The feed reduced to one record per id, checkpointed once: cards, faces,
+        parts and type lines all read it."""
+        def build():
+            checkpoint_root(self.spark)
+            return N.one_record_per_id(self.feed).checkpoint(eager=True)
+        return self._get("one", build)
 
     def set_types(self) -> DataFrame:
         return self._get("set_types", lambda: LD.load_set_types(
