@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,20 +28,15 @@ def build_session(master: str = "local[*]", app_name: str = "manaflow", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach. Only a
-    local-mode session without the setting gets a private folder, so that
-    single-machine runs and tests work unchanged.
+    A session without the setting uses a folder under its warehouse
+    directory, which every executor reaches as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="manaflow-checkpoints-")
-    sc.setCheckpointDir(root)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
