@@ -279,3 +279,18 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(spark, scan_table(spark, folder, "documents"))
+
+
+def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``documents`` with only the smallest doc_id of each group of near duplicates.
+
+    Texts without words are in no group and stay. Of rows that repeat an id and its text one
+    stays; rows of one id and different texts stay or go together.
+    """
+    groups = near_duplicates(spark, documents.select("doc_id", "text"))
+    first = groups.groupBy(F.col("doc_id").alias("first_id")).agg(
+        F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
+    ).filter("stays").drop("stays")
+    left = documents.join(stage(spark, first, "first-of-groups"), F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return left.filter("rows = 1").unionByName(left.filter("rows > 1").dropDuplicates(["doc_id", "text"])).select(
+        *documents.columns)
