@@ -4,7 +4,7 @@
 which spares nearly all comparisons:
 
 - Texts of equal sets are one point.
-- Points that share a minimum hash gather around the smallest of them as their
+- Points that share minimum hashes gather around the smallest of them as their
   pivot. Those within the radius of their pivot form its cell; they are linked
   without being compared with one another.
 - Single word sequences divide the space once more, into regions: two points
@@ -36,9 +36,9 @@ from manaflow.sources.tables import scan_table
 SEQUENCE_WORDS = 5
 #: Two sets are linked if 5 times what they share is at least 4 times what they have together.
 MIN_HASHES = 4
-SAMPLED_DOCUMENTS, COMMON = 20_000, 3
+SAMPLED_DOCUMENTS, COMMON = 50_000, 3
 #: Links or points up to this number are sent to all tasks instead of moving the texts.
-FEW_ROWS = 20_000
+FEW_ROWS = 2_000
 
 
 def word_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -143,8 +143,8 @@ def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pai
 def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
     """Pairs of cells (a, b) of different components, and how many regions they share.
 
-    ``cells`` has for each point its cell, component, size, whether the cell has more
-    points (``wide``), and the rarest sequences, which are its regions.
+    ``cells`` has for each point its cell, component, size, whether the cell's points
+    differ in size (``wide``), and the rarest sequences, which are its regions.
     """
     names = ["region", "cell", "component", "size"]
 
@@ -228,31 +228,41 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     pivots = stage(spark, keys.groupBy("k", "hash").agg(
         F.min(F.struct("doc_id", "set_id")).alias("pivot"), F.count("*").alias("size")).filter("size > 1"), "pivots")
     around = keys.join(pivots, ["k", "hash"]).select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b"))
-    near = _distances(spark, documents, points, around.filter("a != b")).filter("linked")
+    often = around.filter("a != b").groupBy("a", "b").agg(F.count("*").alias("hashes")).filter("hashes > 1")
+    near = _distances(spark, documents, points, often).filter("linked")
     inner = near.select(F.col("a").alias("b")).distinct()  # a pivot that has a pivot isn't one for others
     members = near.join(inner, "b", "left_anti").groupBy("a").agg(
         F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
     members = stage(spark, members, "cell-members")
-    groups = components(spark, near)
-    cells = (points.select("set_id", "doc_id", "n").join(members.withColumnRenamed("a", "set_id"), "set_id", "left")
-             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("set_id", "doc_id", "n", F.coalesce("b", "set_id").alias("cell"),
-                     F.coalesce("distance", F.lit(0.0)).alias("distance"),
-                     F.coalesce("component", "set_id").alias("component")))
-    radius = members.groupBy("b").agg(F.max("distance").alias("radius")).withColumnRenamed("b", "cell")
-    cells = stage(spark, cells.join(radius, "cell", "left").withColumn("wide", F.col("radius").isNotNull())
-                  .fillna(0.0, ["radius"]), "cells")
+    cells = stage(spark, points.select("set_id", "doc_id", "n").join(
+        members.withColumnRenamed("a", "set_id"), "set_id", "left").select(
+        "set_id", "doc_id", "n", F.coalesce("b", "set_id").alias("cell"),
+        F.coalesce("distance", F.lit(0.0)).alias("distance")), "cells")
+    cell_of = cells.select("set_id", "cell")
+
+    def between_cells(links: DataFrame) -> DataFrame:
+        """Links of points as links of their cells; those within a cell are known."""
+        return links.join(cell_of.toDF("a", "cell_a"), "a").join(cell_of.toDF("b", "cell_b"), "b").filter(
+            "cell_a != cell_b").select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).distinct()
+
+    known = stage(spark, between_cells(near.join(members.select("a", "b"), ["a", "b"], "left_anti").select("a", "b")),
+                  "cell-links")
+    groups = components(spark, known).withColumnRenamed("node", "cell")
+    own = stage(spark, cells.groupBy("cell").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("distance").alias("radius")).join(
+        groups, "cell", "left").withColumn("component", F.coalesce("component", "cell")), "cell-sizes")
 
     # Regions: cells that could still be linked with a cell of another component.
     sets = every.filter("n > 0").select("set_id", "doc_id", "rarest").join(
-        cells.drop("radius"), ["set_id", "doc_id"])
+        cells.select("set_id", "doc_id", "n", "cell"), ["set_id", "doc_id"]).join(
+        own.select("cell", "component", (F.col("least") < F.col("most")).alias("wide")), "cell")
     met = _meetings(sets, shuffle_partitions(spark))
-    own = cells.filter("cell = set_id").select("cell", "n", "wide", "radius")
-    met = met.join(own.toDF("a", "n_a", "wide_a", "radius_a"), "a").join(
-        own.toDF("b", "n_b", "wide_b", "radius_b"), "b")
-    # What is outside the rarest fifth of one set can be shared at most; the rest must be regions.
-    rest = F.greatest(F.expr("(4 * n_a + 4) div 5 - 1"), F.expr("(4 * n_b + 4) div 5 - 1"))
-    enough = F.col("wide_a") | F.col("wide_b") | (9 * (F.col("regions") + rest) >= 4 * (F.col("n_a") + F.col("n_b")))
+    size = own.select("cell", "least", "most", "radius")
+    met = met.join(size.toDF("a", "least_a", "most_a", "radius_a"), "a").join(
+        size.toDF("b", "least_b", "most_b", "radius_b"), "b").withColumns(
+        {"least": F.least("least_a", "least_b"), "most": F.greatest("most_a", "most_b")})
+    # A link needs this many common sequences; at most so many of them are outside the rarest fifth.
+    enough = F.expr("9 * (regions + (4 * most + 4) div 5 - 1) >= 4 * (least + most)")
     met = stage(spark, met.filter(enough), "meetings")
     apart = _distances(spark, documents, points, met)
     touching = met.join(apart.filter("NOT linked").select("a", "b", "distance"), ["a", "b"]).filter(
@@ -263,11 +273,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         "to_a + to_b + 0.2000001 >= distance AND (x != a OR y != b)")
     border = _distances(spark, documents, points, window.select(F.col("x").alias("a"), F.col("y").alias("b")))
 
-    links = near.select("a", "b").unionByName(apart.filter("linked").select("a", "b")).unionByName(
-        border.filter("linked").select("a", "b"))
-    groups = components(spark, links).withColumnRenamed("node", "set_id")
-    grouped = every.select("doc_id", "n", "set_id").join(groups, "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
+    links = known.unionByName(apart.filter("linked").select("a", "b")).unionByName(
+        between_cells(border.filter("linked").select("a", "b")))
+    groups = components(spark, links).withColumnRenamed("node", "cell")
+    grouped = every.select("doc_id", "n", "set_id").join(cell_of, "set_id", "left").join(groups, "cell", "left").withColumn(
+        "component", F.coalesce("component", "cell"))
     least = stage(spark, grouped.filter("n > 0").groupBy("component").agg(
         F.min(F.when(F.col("doc_id") != lowest, F.col("doc_id"))).alias("least")), "component-ids")
     shown = F.when(F.col("doc_id") != lowest, F.col("doc_id"))
