@@ -63,7 +63,7 @@ def fit_domains(spark: SparkSession, documents: DataFrame, labelled: DataFrame,
     """
     chosen = (labelled.select("doc_id", "domain").filter(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    rows = stage(spark, documents.join(chosen, "doc_id").select(
+    rows = stage(spark, documents.join(F.broadcast(chosen), "doc_id").select(
         "domain", F.array_distinct(document_words()).alias("words")), "labelled-words")
     size = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     everything = sum(size.values())
@@ -126,6 +126,7 @@ def mix_documents(spark: SparkSession, documents: DataFrame, labelled: DataFrame
     judged = documents.withColumn("_words", document_words()).select(
         *[c for c in documents.columns if c not in ("tokens", "posteriors", "rate", "copies")],
         F.size("_words").cast("long").alias("tokens"), model.posteriors(F.col("_words")).alias("posteriors"))
+    judged = stage(spark, judged, "judged-documents")
     totals = stage(spark, judged.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")), "domain-totals")
     rate = rate_of(F.col("posteriors"), fit_rates(totals, share.tolist()))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
