@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.functions.columns import parse_iso_date
-from manaflow.operators.keys import lookup
 
 CATALOG_OUT_COLUMNS = [
     "id", "code", "name", "set_type", "search_uri", "icon_svg_uri", "released_at", "card_count",
@@ -168,7 +167,7 @@ FROM c LEFT JOIN n ON c.code = n.shorthand
 
 def unresolved_card_sets(records: DataFrame, stored_sets: DataFrame) -> DataFrame:
     """Distinct (card id, set code) of records whose set code no stored set has."""
-    codes = lookup(stored_sets.select(F.col("shorthand").alias("set")).distinct())
+    codes = (stored_sets.select(F.col("shorthand").alias("set")).distinct())
     return records.select("id", "set").join(codes, "set", "left_anti").distinct().select(
         "id", "set")
 

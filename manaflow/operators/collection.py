@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.functions.columns import json_string, lower_name
-from manaflow.operators.keys import lookup
 
 ITEM_COLUMNS = ["request_id", "username", "item_pos", "set_code", "card_id", "amount",
                 "well_formed"]
@@ -34,13 +33,13 @@ def _as_integer(v: Column) -> Column:
     optionally signed decimal integer. Anything else is NULL."""
     t = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
-    dec = F.try_variant_get(v, "$", "decimal(38,10)")
     dbl = F.try_variant_get(v, "$", "double")
     return (
         F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-        .when(t.startswith("DECIMAL") & (dec == F.floor(dec)), dec.try_cast("bigint"))
+        .when(t.startswith("DECIMAL") & text.rlike(r"\A-?[0-9]+(\.0*)?\z"),
+              F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl)), dbl.try_cast("bigint"))
-        .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        .when((t == "STRING") & text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
     )
 
 
@@ -52,7 +51,10 @@ def collection_items(requests: DataFrame) -> DataFrame:
     variant type, so a JSON string ``"2"`` and a number ``2`` stay distinct.
     """
     req = distinct_requests(requests).select("request_id", "username", "payload")
-    parsed = req.withColumn("_v", F.try_parse_json("payload")).withColumn(
+    # The parser stops after the first value; inside a list and an object, what follows it is an error.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"p":'), "payload", F.lit("}"))).isNotNull())
+    parsed = req.withColumn("_v", F.when(whole, F.try_parse_json("payload"))).withColumn(
         "_ids", F.try_variant_get("_v", "$.ids", "array<variant>"))
     listed = F.col("_ids").isNotNull() & F.schema_of_variant(
         F.try_variant_get("_v", "$.ids", "variant")).startswith("ARRAY")
@@ -106,13 +108,13 @@ def resolve_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         F.min("id").alias("user_id"))
     req = distinct_requests(requests).select("request_id", "username").withColumn(
         "_name", lower_name("username"))
-    return req.join(lookup(names), "_name", "left").select(
+    return req.join((names), "_name", "left").select(
         "request_id", "username", "user_id")
 
 
 def stored_card_keys(stored_cards: DataFrame, stored_sets: DataFrame) -> DataFrame:
     """(set code, card source id) to the least stored card id under that set."""
-    sets = lookup(stored_sets.select(F.col("id").alias("card_set_id"),
+    sets = (stored_sets.select(F.col("id").alias("card_set_id"),
                                                  F.col("shorthand").alias("set_code")))
     return (stored_cards.select("id", F.col("source_id").alias("card_id"), "card_set_id")
             .join(sets, "card_set_id").groupBy("set_code", "card_id")

@@ -9,19 +9,6 @@ from pyspark.sql import functions as F
 
 from manaflow.session import checkpoint_root
 
-def lookup(df: DataFrame) -> DataFrame:
-    """A lookup side of a join, left to Spark's size checks.
-
-    Spark broadcasts a side whose estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``; with adaptive execution it checks
-    again against the measured shuffle size at run time and otherwise keeps a
-    sort-merge join, splitting skewed keys. Dimension lookups (sets, set
-    types, vocabulary, rarities, layouts) are small and end up broadcast, so
-    a set holding a large share of all cards never lands in one task.
-    """
-    return df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 

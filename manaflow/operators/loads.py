@@ -16,7 +16,7 @@ from manaflow.functions.columns import blank_to_null, parse_iso_date
 from manaflow.operators import normalize as N
 from manaflow.operators.catalog import new_catalog_sets
 from manaflow.operators.keys import (
-    assign_sequential_ids, lookup, least_id_by, max_id, new_rows,
+    assign_sequential_ids, least_id_by, max_id, new_rows,
 )
 
 CARD_OUT_COLUMNS = [
@@ -68,7 +68,7 @@ def load_card_types(records: DataFrame, stored_card_types: DataFrame) -> DataFra
 
 
 def _set_type_ids(set_types: DataFrame) -> DataFrame:
-    return lookup(least_id_by([set_types], "name", key_alias="set_type",
+    return (least_id_by([set_types], "name", key_alias="set_type",
                                           id_alias="set_type_id"))
 
 
@@ -125,11 +125,11 @@ def load_cards(records: DataFrame, stored_cards: DataFrame, card_sets: DataFrame
     """
     one = records if deduplicated else N.one_record_per_id(records)
     fresh = one.join(stored_cards.select(F.col("source_id").alias("id")), "id", "left_anti")
-    set_ids = lookup(least_id_by([card_sets], "shorthand", key_alias="set",
+    set_ids = (least_id_by([card_sets], "shorthand", key_alias="set",
                                              id_alias="card_set_id"))
-    rarity_ids = lookup(rarities.select(F.col("name").alias("rarity"),
+    rarity_ids = (rarities.select(F.col("name").alias("rarity"),
                                                     F.col("id").alias("rarity_id")))
-    layout_ids = lookup(layouts.select(F.col("name").alias("layout"),
+    layout_ids = (layouts.select(F.col("name").alias("layout"),
                                                    F.col("id").alias("layout_id")))
     shaped = (fresh.join(set_ids, "set", "left").join(rarity_ids, "rarity", "left")
               .join(layout_ids, "layout", "left")
@@ -187,7 +187,7 @@ def load_type_lines(one_per_id: DataFrame, cards: DataFrame, card_types: DataFra
                     stored_type_lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Ordered (card id, type id, position) rows the type-line table lacks."""
     tokens = N.card_type_tokens(one_per_id).withColumnRenamed("id", "source_id")
-    type_ids = lookup(least_id_by([card_types], "name", key_alias="type_name",
+    type_ids = (least_id_by([card_types], "name", key_alias="type_name",
                                               id_alias="type_id"))
     ids = card_ids(cards) if ids is None else ids
     rows = (tokens.join(ids, "source_id").join(type_ids, "type_name")

@@ -21,11 +21,13 @@ def latest_landings(pages: DataFrame, key: tuple[str, ...] = ("request_uri",)) -
     """One row per page ``key``: its landing with the greatest ``fetched_at``.
 
     The winner is picked on the small columns alone (set code, next page and
-    the more-results flag break timestamp ties, greater first), then the
+    the more-results flag break timestamp ties, greater first, then a hash of the
+    records), then the
     landings are semi-joined to it, so the card arrays never pass through an
     aggregation.
     """
-    small = [c for c in ("fetched_at", "set_code", "next_page", "has_more") if c not in key]
+    small = [c for c in ("fetched_at", "set_code", "next_page", "has_more", "_hash") if c not in key]
+    pages = pages.withColumn("_hash", F.xxhash64("data"))
     best = pages.groupBy(*key).agg(F.max(F.struct(*small)).alias("m")).select(
         *key, *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small])
     cond = [pages[k] == best[k] for k in key] + [pages[c].eqNullSafe(best[f"_w_{c}"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.operators import normalize as N
-from manaflow.operators.keys import lookup, least_id_by, unmatched_rows
+from manaflow.operators.keys import least_id_by, unmatched_rows
 
 
 def _dangling(child: DataFrame, fk: str, parent: DataFrame, link: str) -> DataFrame:
@@ -114,7 +114,7 @@ def resolve_type_line_keys(records: DataFrame, stored_cards: DataFrame,
     """Each type token with the stored card id and type id, NULL where none is stored."""
     tokens = N.card_type_tokens(records).withColumnRenamed("id", "source_id")
     card_ids = least_id_by([stored_cards], "source_id", id_alias="card_id")
-    type_ids = lookup(
+    type_ids = (
         least_id_by([stored_card_types], "name", key_alias="type_name", id_alias="type_id"))
     return (tokens.join(card_ids, "source_id", "left").join(type_ids, "type_name", "left")
             .select("source_id", "type_name", "order", "card_id", "type_id"))

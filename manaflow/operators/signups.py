@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from manaflow.functions.columns import lower_name, name_based_uuid
 from manaflow.operators.collection import distinct_requests
-from manaflow.operators.keys import assign_sequential_ids, lookup, max_id
+from manaflow.operators.keys import assign_sequential_ids, max_id
 
 MIN_USERNAME_LENGTH = 6
 MIN_PASSWORD_LENGTH = 6
@@ -29,7 +29,7 @@ def validate_signups(requests: DataFrame, accounts: DataFrame,
     """One decision per request id: accepted, or the first reason it fails."""
     req = distinct_requests(requests).select(
         "request_id", "username", "password_length").withColumn("_name", lower_name("username"))
-    taken = lookup(accounts.select(lower_name("username").alias("_name")).distinct()
+    taken = (accounts.select(lower_name("username").alias("_name")).distinct()
                                .withColumn("_held", F.lit(True)))
     short_name = F.col("username").isNull() | (F.length("username") < min_username_length)
     short_pass = F.col("password_length").isNull() | (

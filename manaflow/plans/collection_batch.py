@@ -1,15 +1,16 @@
 """Applying batches of collection change requests to the stored balances.
 
-Each batch gets a number. Its request statuses (the ledger of processed
-requests) and its balance version are written as partitions of that number,
-so running a batch again after a failure rewrites the same partitions and
-counts nothing twice. A request id already in the ledger from an earlier
-batch is skipped.
+Each batch has a key that no other batch has, such as a stream's id with the
+micro-batch's number. Its request statuses and its quantity changes are written
+under that key, so running a batch again after a failure replaces what it wrote
+before and counts nothing twice. A request id that another batch has handled
+is skipped. Balances are the stored quantities plus all changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manaflow.operators import collection as CO
@@ -25,38 +26,34 @@ STATUS = T.StructType([
 
 
 def status_log(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("collection_status"), "batch_id", STATUS)
+    return PartitionedLog(wh.spark, wh.path("collection_status"), "batch", STATUS, T.StringType())
 
 
-def balance_log(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("collection_balance"), "version",
-                          WAREHOUSE["collection"])
+def delta_log(wh: Warehouse) -> PartitionedLog:
+    return PartitionedLog(wh.spark, wh.path("collection_deltas"), "batch",
+                          WAREHOUSE["collection"], T.StringType())
 
 
-def current_balances(wh: Warehouse, before: int | None = None) -> DataFrame:
-    """The latest balance version (before batch ``before``), else the stored collection."""
-    log = balance_log(wh)
-    number = log.latest_number(before)
-    if number is None:
-        return wh.read("collection")
-    return log.version(number)
+def current_balances(wh: Warehouse) -> DataFrame:
+    """The stored collection with every batch's changes added."""
+    changes = delta_log(wh).read().groupBy("user_id", "card_id").agg(
+        F.sum("quantity").alias("quantity"))
+    return CO.merge_balances(wh.read("collection"), changes)
 
 
-def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch_id: int) -> None:
-    """Validate one batch of requests and merge accepted changes into the balances."""
-    seen = status_log(wh).before(batch_id).select("request_id")
+def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch: str) -> None:
+    """Validate one batch of requests and write the changes of the accepted ones."""
+    seen = status_log(wh).read().filter(F.col("batch") != batch).select("request_id")
     fresh = CO.distinct_requests(requests).join(seen, "request_id", "left_anti")
-    fresh = wh.stage(fresh, f"requests-{batch_id}")
+    fresh = wh.stage(fresh, "requests")
     accounts, cards, sets = wh.read("account"), wh.read("card"), wh.read("card_set")
     status, items = CO.checked_requests(fresh, accounts, cards, sets)
-    status_log(wh).write(batch_id, status)
-    deltas = CO.deltas_of_accepted(items, status_log(wh).version(batch_id))
-    merged = CO.merge_balances(current_balances(wh, before=batch_id), deltas)
-    balance_log(wh).write(batch_id, merged)
+    status_log(wh).write(batch, status)
+    delta_log(wh).write(batch, CO.deltas_of_accepted(items, status_log(wh).version(batch)))
 
 
 def collection_update_batch(spark: SparkSession, requests: DataFrame, wh: Warehouse,
-                            batch_id: int = 1) -> DataFrame:
-    """Apply one batch and return the new balance table."""
-    apply_collection_batch(requests, wh, batch_id)
+                            batch: str) -> DataFrame:
+    """Apply one batch under its own key and return the new balances."""
+    apply_collection_batch(requests, wh, batch)
     return current_balances(wh)

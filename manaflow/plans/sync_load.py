@@ -33,30 +33,36 @@ def stale_page_records(pages: DataFrame, stale: DataFrame) -> DataFrame:
 
 
 def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame, wh: Warehouse,
-                     run_ts: dt.datetime | None = None) -> DataFrame:
+                     game_name: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Add new sets, backfill incomplete ones and load cards of stale sets.
 
     Returns rows added and updated per warehouse table. Broken page chains of
-    the stale sets are written to ``<warehouse>/_reports/broken_page_chains``.
+    the stale sets are written to ``<warehouse>/_reports/broken_page_chains``, and
+    where their records without an id stand to ``_reports/records_without_id``. Everything
+    that can fail the sync is checked before a warehouse table changes.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     catalog = wh.stage(catalog.distinct(), "catalog")
+    if catalog.isEmpty():
+        raise ValueError("the catalog has no set list; nothing was written")
     stale = wh.stage(C.stale_sets(catalog, wh.read("card"), wh.read("card_set")), "stale-sets")
     codes = stale.select(F.col("code").alias("set_code")).distinct()
     PG.broken_page_chains(pages.join(codes, "set_code", "left_semi")).write.parquet(
         f"{wh.root}/_reports/broken_page_chains/run={unique_name()}")
+    PG.page_records(PG.chosen_pages(pages, stale)).filter("record.id IS NULL").drop("record").write.parquet(
+        f"{wh.root}/_reports/records_without_id/run={unique_name()}")
     records = wh.stage(stale_page_records(pages, stale), "page-records")
     one = wh.stage(N.one_record_per_id(records), "page-records-one-per-id")
 
     added = {t: 0 for t in LOAD_ORDER}
     updated = {t: 0 for t in LOAD_ORDER}
 
-    updated["card_set"] = backfill_set_table(wh, catalog).count()
-
     new_types = LD.load_catalog_set_types(catalog, wh.read("card_set"), wh.read("set_type"))
     all_types = wh.read("set_type").select("id", "name").unionByName(new_types)
     new_sets = LD.load_catalog_sets(catalog, wh.read("card_set"), all_types)
     check_card_sets(one, wh, new_sets)
+    new_types, new_sets = wh.stage(new_types, "new-set-types"), wh.stage(new_sets, "new-sets")
+    updated["card_set"] = backfill_set_table(wh, catalog).count()
 
     def step(table: str, delta: DataFrame) -> None:
         added[table] = wh.append(table, delta).count()
@@ -76,6 +82,6 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     step("type_line", LD.load_type_lines(one, wh.read("card"), wh.read("card_type"),
                                          wh.read("type_line"), ids))
     if sum(added.values()) + sum(updated.values()) > 0:
-        stamp_last_updated(wh, run_ts)
+        stamp_last_updated(wh, run_ts, game_name)
     return spark.createDataFrame([(t, added[t], updated[t]) for t in LOAD_ORDER],
                                  "table string, rows_added long, rows_updated long")

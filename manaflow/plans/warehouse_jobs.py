@@ -17,7 +17,7 @@ from manaflow.plans import warehouse_load as WL
 from manaflow.schemas import LOAD_ORDER
 from manaflow.session import new_run_folder
 from manaflow.sources import inputs
-from manaflow.sources.warehouse import Warehouse
+from manaflow.sources.warehouse import Warehouse, unique_name
 
 GAME_NAME = "trading cards"
 
@@ -29,19 +29,19 @@ def snapshot_warehouse(spark: SparkSession, folder: str, purpose: str) -> Wareho
 
 def full_load_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "full-load")
-    return WL.full_load(spark, inputs.card_feed(spark, folder), wh)
+    return WL.full_load(spark, inputs.card_feed(spark, folder), wh, game_name=GAME_NAME)
 
 
 def incremental_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "incremental-sync")
     return SL.incremental_sync(spark, inputs.set_catalog(spark, folder),
-                               inputs.card_pages(spark, folder), wh)
+                               inputs.card_pages(spark, folder), wh, game_name=GAME_NAME)
 
 
 def stamp_last_updated_job(spark: SparkSession, folder: str,
                            run_ts: dt.datetime | None = None) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "stamp")
-    WL.full_load(spark, inputs.card_feed(spark, folder), wh, run_ts=run_ts)
+    WL.full_load(spark, inputs.card_feed(spark, folder), wh, run_ts=run_ts, game_name=GAME_NAME)
     return wh.read("game")
 
 
@@ -53,7 +53,7 @@ def normalize_feed_job(spark: SparkSession, folder: str) -> DataFrame:
 def collection_update_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "collection-batch")
     return CB.collection_update_batch(
-        spark, inputs.stored(spark, folder, "collection_requests"), wh)
+        spark, inputs.stored(spark, folder, "collection_requests"), wh, unique_name())
 
 
 def resume_full_load_job(spark: SparkSession, folder: str, stop_after: str = "card") -> DataFrame:
@@ -66,12 +66,12 @@ def resume_full_load_job(spark: SparkSession, folder: str, stop_after: str = "ca
     feed = inputs.card_feed(spark, folder)
     resumed = snapshot_warehouse(spark, folder, "resumed-load")
     try:
-        WL.full_load(spark, feed, resumed, run_ts=run_ts, stop_after=stop_after)
+        WL.full_load(spark, feed, resumed, game_name=GAME_NAME, run_ts=run_ts, stop_after=stop_after)
     except WL.LoadInterrupted:
         pass
-    WL.full_load(spark, feed, resumed, run_ts=run_ts)
+    WL.full_load(spark, feed, resumed, game_name=GAME_NAME, run_ts=run_ts)
     single = snapshot_warehouse(spark, folder, "single-load")
-    WL.full_load(spark, feed, single, run_ts=run_ts)
+    WL.full_load(spark, feed, single, game_name=GAME_NAME, run_ts=run_ts)
     rows = []
     for table in LOAD_ORDER:
         a, b = resumed.read(table), single.read(table)

@@ -31,13 +31,14 @@ def check_card_sets(one: DataFrame, wh: Warehouse, new_sets: DataFrame) -> None:
         raise ValueError("a card's set has no id; nothing was written")
 
 
-def stamp_last_updated(wh: Warehouse, run_ts: dt.datetime) -> None:
-    """Set the game's ``last_updated`` to ``run_ts``."""
-    game = wh.read("game")
-    wh.replace("game", game.withColumn("last_updated", F.lit(run_ts).cast("timestamp")))
+def stamp_last_updated(wh: Warehouse, run_ts: dt.datetime, game_name: str) -> None:
+    """Set ``last_updated`` of the named game to ``run_ts``; other games keep theirs."""
+    stamp = F.when(F.col("name") == game_name, F.lit(run_ts).cast("timestamp"))
+    wh.replace("game", wh.read("game").withColumn(
+        "last_updated", F.coalesce(stamp, F.col("last_updated"))))
 
 
-def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse,
+def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse, game_name: str,
               run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
     """Load ``feed`` into ``wh``; returns rows added per table.
 
@@ -75,7 +76,7 @@ def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse,
     step("type_line", LD.load_type_lines(one, wh.read("card"), wh.read("card_type"),
                                          wh.read("type_line"), ids))
     if sum(added.values()) > 0:
-        stamp_last_updated(wh, run_ts)
+        stamp_last_updated(wh, run_ts, game_name)
     return spark.createDataFrame([(t, added[t]) for t in LOAD_ORDER],
                                  "table string, rows_added long")
 

@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from manaflow.schemas import WAREHOUSE
 
@@ -47,6 +46,13 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write ended well, by Spark's own marker file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
 def unique_name() -> str:
     """A folder name that sorts by creation time and never repeats."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -70,10 +76,10 @@ class Warehouse:
     def _layers(self, table: str) -> DataFrame | None:
         schema = T.StructType(WAREHOUSE[table].fields + [
             T.StructField("gen", T.LongType()), T.StructField("seg", T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        written = finished_writes(self.spark, f"{self.path(table)}/gen=*/seg=*")
+        if not written:
             return None
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*written)
 
     def generation(self, table: str) -> int:
         """The table's current generation: 0 until its first rewrite."""

@@ -29,12 +29,12 @@ def test_load_then_reload_adds_nothing_and_keeps_ids(spark, snapshot, tmp_path):
     wh = fresh(spark, snapshot, tmp_path, "wh")
     feed = inputs.card_feed(spark, snapshot)
     before = {r["id"]: r["source_id"] for r in wh.read("card").collect()}
-    first = added(WL.full_load(spark, feed, wh, run_ts=RUN_TS))
+    first = added(WL.full_load(spark, feed, wh, "cards", run_ts=RUN_TS))
     assert list(first) == LOAD_ORDER and first["card"] > 0
     assert wh.read("game").first()["last_updated"] is not None
     after = {r["id"]: r["source_id"] for r in wh.read("card").collect()}
     assert all(after[k] == v for k, v in before.items())
-    second = added(WL.full_load(spark, feed, wh, run_ts=RUN_TS + dt.timedelta(days=1)))
+    second = added(WL.full_load(spark, feed, wh, "cards", run_ts=RUN_TS + dt.timedelta(days=1)))
     assert set(second.values()) == {0}
     stamp = wh.read("game").first()["last_updated"]
     assert stamp.replace(tzinfo=dt.timezone.utc) == RUN_TS if stamp.tzinfo is None else True
@@ -42,7 +42,7 @@ def test_load_then_reload_adds_nothing_and_keeps_ids(spark, snapshot, tmp_path):
 
 def test_written_foreign_keys_resolve(spark, snapshot, tmp_path):
     wh = fresh(spark, snapshot, tmp_path, "wh")
-    WL.full_load(spark, inputs.card_feed(spark, snapshot), wh, run_ts=RUN_TS)
+    WL.full_load(spark, inputs.card_feed(spark, snapshot), wh, "cards", run_ts=RUN_TS)
     cards, sets = wh.read("card"), wh.read("card_set")
     new_cards = cards.filter(F.col("rarity_id").isNotNull())
     assert new_cards.join(sets, new_cards["card_set_id"] == sets["id"], "left_anti").count() == 0
@@ -64,10 +64,10 @@ def test_resumed_load_equals_single_load(spark, snapshot, tmp_path):
     feed = inputs.card_feed(spark, snapshot)
     resumed = fresh(spark, snapshot, tmp_path, "resumed")
     with pytest.raises(WL.LoadInterrupted):
-        WL.full_load(spark, feed, resumed, run_ts=RUN_TS, stop_after="card")
-    WL.full_load(spark, feed, resumed, run_ts=RUN_TS)
+        WL.full_load(spark, feed, resumed, "cards", run_ts=RUN_TS, stop_after="card")
+    WL.full_load(spark, feed, resumed, "cards", run_ts=RUN_TS)
     single = fresh(spark, snapshot, tmp_path, "single")
-    WL.full_load(spark, feed, single, run_ts=RUN_TS)
+    WL.full_load(spark, feed, single, "cards", run_ts=RUN_TS)
     for table in LOAD_ORDER:
         a, b = resumed.read(table), single.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
@@ -79,7 +79,7 @@ def test_load_fails_before_writing_when_a_set_has_no_id(spark, snapshot, tmp_pat
     bad = feed.limit(1).withColumn("id", F.lit("unknown-card")).withColumn("set", F.lit("nope"))
     before = wh.read("set_type").count()
     with pytest.raises(Exception):
-        WL.full_load(spark, feed.unionByName(bad), wh, run_ts=RUN_TS)
+        WL.full_load(spark, feed.unionByName(bad), wh, "cards", run_ts=RUN_TS)
     assert wh.read("set_type").count() == before
     assert wh.read("card").count() == inputs.stored(spark, snapshot, "stored_cards").count()
 
@@ -103,7 +103,7 @@ def test_incremental_sync_then_again_changes_only_differing_sets(spark, snapshot
     catalog = inputs.set_catalog(spark, snapshot)
     pages = inputs.card_pages(spark, snapshot)
     first = {r["table"]: (r["rows_added"], r["rows_updated"]) for r in
-             SL.incremental_sync(spark, catalog, pages, wh, run_ts=RUN_TS).collect()}
+             SL.incremental_sync(spark, catalog, pages, wh, "cards", run_ts=RUN_TS).collect()}
     assert list(first) == LOAD_ORDER
     assert all(u == 0 for t, (a, u) in first.items() if t != "card_set")
     assert C.incomplete_sets(wh.read("card_set")).join(
@@ -113,7 +113,7 @@ def test_incremental_sync_then_again_changes_only_differing_sets(spark, snapshot
     stored_ids = {r["source_id"] for r in wh.read("card_set").collect()}
     assert {r["id"] for r in catalog.collect()} <= stored_ids
     second = {r["table"]: (r["rows_added"], r["rows_updated"]) for r in
-              SL.incremental_sync(spark, catalog, pages, wh, run_ts=RUN_TS).collect()}
+              SL.incremental_sync(spark, catalog, pages, wh, "cards", run_ts=RUN_TS).collect()}
     assert second["set_type"] == (0, 0) and second["card_set"] == (0, 0)
     assert second["card"][0] == 0 and second["card_face"][0] == 0
 
@@ -123,10 +123,10 @@ def test_two_partial_loads_equal_one_full_load_by_natural_key(spark, snapshot, t
     first_half = feed.filter(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
     second_half = feed.filter(F.pmod(F.xxhash64("id"), F.lit(2)) == 1)
     split = fresh(spark, snapshot, tmp_path, "split")
-    WL.full_load(spark, first_half, split, run_ts=RUN_TS)
-    WL.full_load(spark, second_half, split, run_ts=RUN_TS)
+    WL.full_load(spark, first_half, split, "cards", run_ts=RUN_TS)
+    WL.full_load(spark, second_half, split, "cards", run_ts=RUN_TS)
     whole = fresh(spark, snapshot, tmp_path, "whole")
-    WL.full_load(spark, feed, whole, run_ts=RUN_TS)
+    WL.full_load(spark, feed, whole, "cards", run_ts=RUN_TS)
 
     def natural(wh, table):
         if table in ("set_type", "rarity", "layout", "card_type"):

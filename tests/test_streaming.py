@@ -56,7 +56,7 @@ def test_collection_stream_equals_batch_across_restart_and_replay(spark, work):
         spark.createDataFrame(chunk, CS.REQUEST).coalesce(1).write.mode("append").parquet(landing)
     CS.run_collection_stream(spark, landing, wh, ck)
     # A batch retried after a failure (here the second file, batch 2) must not count twice.
-    CB.apply_collection_batch(spark.createDataFrame(ordered[4:7], CS.REQUEST), wh, 2)
+    CB.apply_collection_batch(spark.createDataFrame(ordered[4:7], CS.REQUEST), wh, CS.batch_key(spark, ck, 1))
     spark.createDataFrame(ordered[7:], CS.REQUEST).write.mode("append").parquet(landing)
     got = _balances(CS.run_collection_stream(spark, landing, wh, ck))
     assert got == batch
