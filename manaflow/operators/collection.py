@@ -108,7 +108,7 @@ def resolve_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         F.min("id").alias("user_id"))
     req = distinct_requests(requests).select("request_id", "username").withColumn(
         "_name", lower_name("username"))
-    return req.join((names), "_name", "left").select(
+    return req.join(names, "_name", "left").select(
         "request_id", "username", "user_id")
 
 
