@@ -10,7 +10,9 @@ which spares nearly all comparisons:
 - Single word sequences divide the space once more, into regions: two points
   within the radius must share one of their rarest fifth of sequences. So each cell
   is copied to the regions on that boundary, and only cells that meet in enough
-  regions are looked at.
+  regions are looked at. Two single points meet only if their parities allow a link:
+  how many hashes fall on each of 256 places, odd or even, differs in no more places than
+  the sets differ in sequences.
 - Of two such cells the pivots are compared. Where they are too far apart for
   a link but their cells may touch, the members in the window that the triangle
   inequality leaves are compared as well.
@@ -36,6 +38,7 @@ from manaflow.sources.tables import scan_table
 SEQUENCE_WORDS = 5
 #: Two sets are linked if 5 times what they share is at least 4 times what they have together.
 MIN_HASHES = 4
+PARITY_BITS = 8  # of a hash, for 256 places
 SAMPLED_DOCUMENTS, COMMON = 50_000, 3
 #: Links or points up to this number are sent to all tasks instead of moving the texts.
 FEW_ROWS = 2_000
@@ -53,6 +56,12 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _parities(own: np.ndarray) -> bytes:
+    """For each place that hashes fall on, whether an odd number does."""
+    count = np.bincount((own >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS)
+    return np.packbits(count & 1).tobytes()
+
+
 def _common_sequences(spark: SparkSession, documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sequences that several sampled documents have, and how many do."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +80,7 @@ def _common_sequences(spark: SparkSession, documents: DataFrame) -> tuple[np.nda
 
 
 def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Each document's set: id, size, minimum hashes, and the rarest sequences that links must share."""
+    """Each document's set: id, size, minimum hashes, the rarest sequences that links must share, parities."""
     common = spark.sparkContext.broadcast(_common_sequences(spark, documents))
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,19 +91,19 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
             for own in word_sets(batch.column("text")):
                 n = len(own)
                 if not n:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 rarest = own
                 if len(held):
                     at = np.minimum(np.searchsorted(held, own), len(held) - 1)
                     rarest = own[np.argsort(np.where(held[at] == own, often[at], 0), kind="stable")]
                 rows.append((n, _set_id(own), [int(mix(own * s).min().view(np.int64)) for s in seeds],
-                             rarest[:n + (-4 * n // 5) + 1].tobytes()))
+                             rarest[:n + (-4 * n // 5) + 1].tobytes(), _parities(own)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())))],
-                ["doc_id", "n", "set_id", "hashes", "rarest"])
-    return documents.mapInArrow(points, "doc_id long, n long, set_id long, hashes array<long>, rarest binary")
+                    pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())))],
+                ["doc_id", "n", "set_id", "hashes", "rarest", "parities"])
+    return documents.mapInArrow(points, "doc_id long, n long, set_id long, hashes array<long>, rarest binary, parities binary")
 
 
 def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -143,10 +152,10 @@ def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pai
 def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
     """Pairs of cells (a, b) of different components, and how many regions they share.
 
-    ``cells`` has for each point its cell, component, size, whether the cell's points
-    differ in size (``wide``), and the rarest sequences, which are its regions.
+    ``cells`` has for each point its cell, component, size, whether the cell has other
+    points (``wide``), its parities, and the rarest sequences, which are its regions.
     """
-    names = ["region", "cell", "component", "size"]
+    names = ["region", "cell", "component", "size", "parities"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "rarest"):
@@ -161,7 +170,8 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
             keep = np.ones(len(order), bool)
             keep[1:] = (region[order][1:] != region[order][:-1]) | (cell[order][1:] != cell[order][:-1])
             order = order[keep]
-            columns = [region, cell, batch.column("component").to_numpy()[point], size]
+            parities = flat(batch.column("parities"))[0].view(np.int64).reshape(batch.num_rows, -1)
+            columns = [region, cell, batch.column("component").to_numpy()[point], size, parities[point]]
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
@@ -169,13 +179,14 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
                                    for c in columns)], ["bucket", *names])
 
     def meet(table: pa.Table) -> pa.Table:
-        region, cell, component, size = (
+        region, cell, component, size, parities = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in names)
+        parities = parities.reshape(len(region), -1)
         order = np.lexsort((cell, region))
         keep = np.ones(len(order), bool)
         keep[1:] = (region[order][1:] != region[order][:-1]) | (cell[order][1:] != cell[order][:-1])
         order = order[keep]
-        region, cell, component, size = (c[order] for c in (region, cell, component, size))
+        region, cell, component, size, parities = (c[order] for c in (region, cell, component, size, parities))
         found: dict[str, list] = {"a": [], "b": [], "regions": []}
         left = np.arange(len(region))
         step, waiting, held = 1, [], 0
@@ -192,6 +203,9 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
             right = left + step
             small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
             near = (component[left] != component[right]) & ((small < 0) | (5 * small >= 4 * large))
+            single = np.flatnonzero(near & (small > 0))
+            differ = np.bitwise_count(parities[left[single]] ^ parities[right[single]]).sum(axis=1, dtype=np.int64)
+            near[single] = 9 * differ <= small[single] + large[single]
             if near.any():
                 waiting.append(np.stack([cell[left[near]], cell[right[near]]], axis=1))
                 held += int(near.sum())
@@ -202,7 +216,7 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
         count()
         return pa.table({k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in found.items()})
 
-    dealt = cells.select("rarest", "cell", "component", "n", "wide").mapInArrow(
+    dealt = cells.select("rarest", "cell", "component", "n", "wide", "parities").mapInArrow(
         deal, "bucket long, " + ", ".join(f"{c} binary" for c in names))
     return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, regions long").groupBy("a", "b").agg(
         F.sum("regions").alias("regions"))
@@ -253,9 +267,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         groups, "cell", "left").withColumn("component", F.coalesce("component", "cell")), "cell-sizes")
 
     # Regions: cells that could still be linked with a cell of another component.
-    sets = every.filter("n > 0").select("set_id", "doc_id", "rarest").join(
+    sets = every.filter("n > 0").select("set_id", "doc_id", "rarest", "parities").join(
         cells.select("set_id", "doc_id", "n", "cell"), ["set_id", "doc_id"]).join(
-        own.select("cell", "component", (F.col("least") < F.col("most")).alias("wide")), "cell")
+        own.select("cell", "component", (F.col("radius") > 0).alias("wide")), "cell")
     met = _meetings(sets, shuffle_partitions(spark))
     size = own.select("cell", "least", "most", "radius")
     met = met.join(size.toDF("a", "least_a", "most_a", "radius_a"), "a").join(
