@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.functions.columns import json_string, lower_name
+from manaflow.session import written
 
 ITEM_COLUMNS = ["request_id", "username", "item_pos", "set_code", "card_id", "amount",
                 "well_formed"]
@@ -103,9 +104,13 @@ def encode_collection_payload(requests: DataFrame) -> DataFrame:
 
 
 def resolve_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The least account id whose username equals the request's, ignoring case."""
-    names = accounts.groupBy(lower_name("username").alias("_name")).agg(
-        F.min("id").alias("user_id"))
+    """The least account id whose username equals the request's, ignoring case.
+
+    The lookup is written before it is joined: an aggregation straight below the join
+    would keep Spark from splitting a user who sends many requests.
+    """
+    names = written(accounts.groupBy(lower_name("username").alias("_name")).agg(
+        F.min("id").alias("user_id")), "account-names")
     req = distinct_requests(requests).select("request_id", "username").withColumn(
         "_name", lower_name("username"))
     return req.join(names, "_name", "left").select(
@@ -125,7 +130,7 @@ def checked_requests(requests: DataFrame, accounts: DataFrame, stored_cards: Dat
              stored_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-request statuses and the parsed items with their stored card ids."""
     items = collection_items(requests).join(
-        stored_card_keys(stored_cards, stored_sets), ["set_code", "card_id"], "left")
+        written(stored_card_keys(stored_cards, stored_sets), "card-keys"), ["set_code", "card_id"], "left")
     per_request = items.groupBy("request_id").agg(
         F.count("item_pos").alias("n_items"),
         F.bool_and("well_formed").alias("_ok"),

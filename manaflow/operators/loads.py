@@ -123,8 +123,9 @@ def load_cards(records: DataFrame, stored_cards: DataFrame, card_sets: DataFrame
     card whose set code has no set id fails the job before anything is
     written; a NULL rarity or layout stays NULL.
     """
-    one = records if deduplicated else N.one_record_per_id(records)
-    fresh = one.join(stored_cards.select(F.col("source_id").alias("id")), "id", "left_anti")
+    fresh = records.join(stored_cards.select(F.col("source_id").alias("id")), "id", "left_anti")
+    if not deduplicated:
+        fresh = N.one_record_per_id(fresh)
     set_ids = (least_id_by([card_sets], "shorthand", key_alias="set",
                                              id_alias="card_set_id"))
     rarity_ids = (rarities.select(F.col("name").alias("rarity"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manaflow.functions.columns import blank_to_null, parse_iso_date, split_tokens
-from manaflow.schemas import BULK_CARD, CARD_RECORD
+from manaflow.schemas import BULK_CARD, CARD_COLUMNS, CARD_RECORD
+from manaflow.session import written
 
 CARD_ROW_COLUMNS = [
     "name", "mana_cost", "oracle_text", "flavor_text", "artist", "collector_number",
@@ -25,12 +26,12 @@ FACE_COLUMNS = [
 ]
 
 
-def conform_cards(records: DataFrame, schema: T.StructType = CARD_RECORD) -> DataFrame:
-    """Exactly the card columns, in fixed order; absent ones become typed NULLs."""
+def conform_cards(records: DataFrame) -> DataFrame:
+    """Exactly the nineteen card columns, in fixed order; absent ones become typed NULLs."""
     present = set(records.columns)
     return records.select(*[
-        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in schema.fields
+        F.col(c) if c in present else F.lit(None).cast(CARD_RECORD[c].dataType).alias(c)
+        for c in CARD_COLUMNS
     ])
 
 
@@ -295,18 +296,23 @@ def one_record_per_id(records: DataFrame) -> DataFrame:
 
     The kept record is the least by (collector_number, image, flavour text),
     NULLs first, with the whole record as the final tie-break so the choice is
-    deterministic. ``min`` aggregates map-side, so an id repeated many times
-    reaches the shuffle as one row per task.
+    deterministic. Repeated ids are found from the id column alone; only their
+    records are compared, and all others pass through without a shuffle while
+    the list of repeated ids is small enough to broadcast.
     """
     cols = records.columns
+    repeated = written(records.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+                       .filter("_n > 1").select("_id"), "repeated-ids")
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
     key = F.struct(
         F.col("collector_number").alias("k1"),
         F.col("image_uris.normal").alias("k2"),
         F.col("flavor_text").alias("k3"),
         F.struct(*cols).alias("rec"),
     )
-    return (records.groupBy("id").agg(F.min(key).alias("m"))
-            .select(*[F.col(f"m.rec.{c}").alias(c) for c in cols]))
+    least = (records.join(repeated, same_id, "left_semi").groupBy("id").agg(F.min(key).alias("m"))
+             .select(*[F.col(f"m.rec.{c}").alias(c) for c in cols]))
+    return records.join(repeated, same_id, "left_anti").unionByName(least)
 
 
 # The same tie-break in SQL: every feed column in schema order, NULLs first.

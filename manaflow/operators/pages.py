@@ -22,17 +22,19 @@ def latest_landings(pages: DataFrame, key: tuple[str, ...] = ("request_uri",)) -
 
     The winner is picked on the small columns alone (set code, next page and
     the more-results flag break timestamp ties, greater first, then a hash of the
-    records), then the
-    landings are semi-joined to it, so the card arrays never pass through an
-    aggregation.
+    records), then the landings are joined to it. Card arrays pass through an
+    aggregation only where equal landings tie for a page; one of them is kept.
     """
     small = [c for c in ("fetched_at", "set_code", "next_page", "has_more", "_hash") if c not in key]
     pages = pages.withColumn("_hash", F.xxhash64("data"))
-    best = pages.groupBy(*key).agg(F.max(F.struct(*small)).alias("m")).select(
-        *key, *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small])
-    cond = [pages[k] == best[k] for k in key] + [pages[c].eqNullSafe(best[f"_w_{c}"])
-                                                 for c in small]
-    return pages.join(best, cond, "left_semi").select(*PAGE_COLUMNS)
+    best = (pages.groupBy(*key, *small).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*key).agg(F.max(F.struct(*small, "_n")).alias("m"))
+            .select(*[F.col(k).alias(f"_w_{k}") for k in key],
+                    *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small], F.col("m._n").alias("_n")))
+    same = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in (*key, *small)]
+    once = pages.join(best.filter("_n = 1"), same, "left_semi")
+    tied = pages.join(best.filter("_n > 1"), same, "left_semi").dropDuplicates(list(key))
+    return once.unionByName(tied).select(*PAGE_COLUMNS)
 
 
 def page_records(landings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,6 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    Spark then knows their true size when it plans a join with them, and can split
+    the other side of that join where a key is hot.
+    """
+    path = new_run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's staging output."""
     return f"{checkpoint_root(spark).rstrip('/')}/manaflow/{purpose}-{uuid.uuid4().hex}"

@@ -1,43 +1,26 @@
 """Landed result pages read as a stream, keeping each page's current records.
 
-A streaming aggregation keeps, per request URI, the landing with the
-greatest ``fetched_at`` in Spark's checkpointed state store; in update mode
-each micro-batch emits only the pages that changed, which replace their
-earlier version in the current-pages table (rewritten under the batch
-number, so a retried micro-batch writes the same version again).
+Each micro-batch adds its landings to a log under a key of its own, so one that
+is retried after a failure replaces only what it wrote before. A page's current
+landing is picked when the pages are read; nothing is rewritten and no page is
+held in streaming state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from manaflow.operators.pages import PAGE_COLUMNS, page_records
+from manaflow.operators.pages import latest_landings, page_records
 from manaflow.schemas import CARD_PAGE
 from manaflow.sources.versioned import PartitionedLog
 from manaflow.sources.warehouse import Warehouse
+from manaflow.streaming.collection_stream import batch_key
 
 
-def current_pages(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("current_pages"), "version", CARD_PAGE)
-
-
-def latest_current(wh: Warehouse, before: int | None = None) -> DataFrame:
-    log = current_pages(wh)
-    number = log.latest_number(before)
-    if number is None:
-        return wh.spark.createDataFrame([], CARD_PAGE)
-    return log.version(number)
-
-
-def _merge(updated: DataFrame, wh: Warehouse, batch_id: int) -> None:
-    changed = updated.select(
-        F.col("m.set_code").alias("set_code"), "request_uri",
-        *[F.col(f"m.{c}").alias(c) for c in ("next_page", "has_more", "fetched_at", "data")])
-    changed = wh.stage(changed, f"pages-{batch_id}")
-    previous = latest_current(wh, before=batch_id)
-    kept = previous.join(changed.select("request_uri"), "request_uri", "left_anti")
-    current_pages(wh).write(batch_id, kept.unionByName(changed).select(*PAGE_COLUMNS))
+def landings(wh: Warehouse) -> PartitionedLog:
+    return PartitionedLog(wh.spark, wh.path("page_landings"), "batch", CARD_PAGE, T.StringType())
 
 
 def run_page_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
@@ -45,10 +28,12 @@ def run_page_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
     """Process every page file landed so far, then stop; returns the current records."""
     stream = (spark.readStream.schema(CARD_PAGE).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    latest = stream.groupBy("request_uri").agg(
-        F.max(F.struct("fetched_at", "set_code", "next_page", "has_more", "data")).alias("m"))
-    query = (latest.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, epoch: _merge(batch, wh, epoch + 1))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        landings(wh).write(batch_key(spark, checkpoint, number), batch)
+
+    query = (stream.writeStream
+             .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -57,6 +42,6 @@ def run_page_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
 
 def current_records(wh: Warehouse) -> DataFrame:
     """One row per card record of each page's current landing."""
-    return page_records(latest_current(wh)).select(
+    return page_records(latest_landings(landings(wh).read())).select(
         "set_code", "request_uri", "position", F.col("record.id").alias("id"),
         F.col("record.name").alias("name"), F.col("record.layout").alias("layout"))

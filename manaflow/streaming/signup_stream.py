@@ -1,76 +1,67 @@
 """Signup requests decided as they arrive.
 
-Every distinct request goes into a ledger partitioned by micro-batch. A
-decision depends only on requests with the same name (ignoring case) and on
-the stored accounts, so each micro-batch decides again every ledger request
-whose name it touches and writes those decisions under its batch number. The
-latest decision per request wins, which lets a lower request id that
-arrives late take its name back. Accepted requests are appended as accounts
-under the batch number too; the latest accepted decision per request is
-the account that stands.
+Every distinct request goes into a ledger under its micro-batch's own key. Who
+holds a name depends only on the requests in the ledger and on the accounts from
+before the stream, so a lower request id that arrives late takes its name back.
+
+Each name gets its account in the first micro-batch that brings an acceptable
+request for it. The account keeps its id from then on, whichever request holds
+the name. A micro-batch retried after a failure finds the accounts it has added and
+adds none twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from manaflow.functions.columns import lower_name
+from manaflow.functions.columns import lower_name, name_based_uuid
 from manaflow.operators.collection import distinct_requests
+from manaflow.operators.keys import assign_sequential_ids, max_id
 from manaflow.operators.signups import validate_signups
 from manaflow.sources.versioned import PartitionedLog
 from manaflow.sources.warehouse import Warehouse
+from manaflow.streaming.collection_stream import batch_key
 
 SIGNUP = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("username", T.StringType()),
     T.StructField("password_length", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-DECISION = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("username", T.StringType()),
-    T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType()),
-])
+# Namespace of the uids of accounts that a stream adds; it tells them from earlier ones.
+STREAMED = "6f0d6f52-3a55-4c35-9d0e-5b8f6c1a7e21"
 
 
 def ledger(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("signup_ledger"), "batch_id", SIGNUP)
+    return PartitionedLog(wh.spark, wh.path("signup_ledger"), "batch", SIGNUP, T.StringType())
 
 
-def decisions(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("signup_decisions"), "batch_id", DECISION)
+def _streamed_uid() -> Column:
+    return name_based_uuid(STREAMED, lower_name("username"))
 
 
-def account_appends(wh: Warehouse) -> PartitionedLog:
-    """Accepted names appended to the accounts, per micro-batch."""
-    schema = T.StructType([T.StructField("request_id", T.LongType()),
-                           T.StructField("username", T.StringType())])
-    return PartitionedLog(wh.spark, wh.path("account_appends"), "batch_id", schema)
+def streamed_accounts(wh: Warehouse) -> DataFrame:
+    """Accounts that signup streams have added."""
+    return wh.read("account").filter(F.col("uid") == _streamed_uid())
 
 
 def latest_decisions(wh: Warehouse) -> DataFrame:
-    """The standing decision of every request: the one from its latest batch."""
-    best = decisions(wh).read().groupBy("request_id").agg(
-        F.max(F.struct("batch_id", "username", "accepted", "reason")).alias("m"))
-    return best.select("request_id", "m.username", "m.accepted", "m.reason")
-
-
-def apply_signup_batch(batch: DataFrame, wh: Warehouse, batch_id: int) -> None:
-    seen = ledger(wh).before(batch_id).select("request_id")
-    fresh = distinct_requests(batch).join(seen, "request_id", "left_anti")
-    ledger(wh).write(batch_id, fresh)
-    mine = ledger(wh).read().filter(F.col("batch_id") == batch_id)
-    touched = mine.select(lower_name("username").alias("_name")).distinct()
-    same_name = (ledger(wh).read().filter(F.col("batch_id") <= batch_id)
-                 .withColumn("_name", lower_name("username"))
-                 .join(touched, "_name", "left_semi").drop("_name"))
-    # Requests without a name are decided by their own batch alone.
-    unnamed = mine.filter(F.col("username").isNull())
-    decided = wh.stage(validate_signups(same_name.unionByName(unnamed), wh.read("account")),
-                       f"signup-decisions-{batch_id}")
-    decisions(wh).write(batch_id, decided)
-    accepted = decided.filter("accepted").select("request_id", "username")
-    account_appends(wh).write(batch_id, accepted)
+    """The standing decision of every request that has arrived."""
+    earlier = wh.read("account").filter(~F.col("uid").eqNullSafe(_streamed_uid()))
+    return validate_signups(ledger(wh).read().drop("batch"), earlier)
+
+
+def apply_signup_batch(batch: DataFrame, wh: Warehouse, key: str) -> None:
+    """Put one batch of requests into the ledger and add accounts for the names new to it."""
+    seen = ledger(wh).read().filter(F.col("batch") != key).select("request_id")
+    ledger(wh).write(key, distinct_requests(batch).join(seen, "request_id", "left_anti"))
+    accounts = wh.read("account")
+    accepted = validate_signups(ledger(wh).version(key), accounts).filter("accepted").select(
+        "request_id", "username")
+    numbered = assign_sequential_ids(accepted, ["request_id"], max_id(accounts))
+    wh.append("account", numbered.select("id", _streamed_uid().alias("uid"), "username",
+                                         F.current_timestamp().alias("created_at")))
 
 
 def run_signup_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
@@ -78,21 +69,13 @@ def run_signup_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoi
     """Decide every signup file landed so far, then stop; returns standing decisions."""
     stream = (spark.readStream.schema(SIGNUP).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        apply_signup_batch(batch, wh, batch_key(spark, checkpoint, number))
+
     query = (stream.writeStream
-             .foreachBatch(lambda batch, epoch: apply_signup_batch(batch, wh, epoch + 1))
+             .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return latest_decisions(wh)
-
-
-def standing_accounts(wh: Warehouse) -> DataFrame:
-    """Stored accounts plus one new account per standing accepted signup.
-
-    New ids continue after the largest stored id in request order.
-    """
-    from manaflow.operators.keys import assign_sequential_ids, max_id
-    accepted = latest_decisions(wh).filter("accepted").select("request_id", "username")
-    stored = wh.read("account")
-    return assign_sequential_ids(accepted, ["request_id"], max_id(stored)).select(
-        "id", "username")

@@ -11,7 +11,10 @@ def rows(df, *cols):
 def test_conform_cards_pads_missing_columns(spark):
     df = spark.createDataFrame([("x", "n")], "id string, name string")
     out = N.conform_cards(df)
-    assert out.columns[:3] == ["name", "mana_cost", "oracle_text"]
+    assert out.columns == [
+        "name", "mana_cost", "oracle_text", "flavor_text", "artist", "collector_number", "power",
+        "toughness", "set", "id", "cmc", "oracle_id", "rarity", "layout", "card_faces", "image_uris",
+        "loyalty", "type_line", "all_parts"]
     assert out.schema["card_faces"].dataType.elementType["image_uris"] is not None
     assert out.first()["cmc"] is None
 

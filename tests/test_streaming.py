@@ -69,17 +69,19 @@ def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
     # Made-up signups; request 3 arrives after 5 and takes its name back.
     rows = [(5, "newuser", 8, T0), (9, "another", 8, T0), (3, "NEWUSER", 9, T0),
             (4, "tiny", 9, T0), (6, "alice", 9, T0), (9, "another", 8, T0), (10, None, 9, T0)]
-    landing, ck = f"{work}/landing", f"{work}/ck"
-    for chunk in (rows[:2], rows[2:4], rows[4:]):
+    landing = f"{work}/landing"
+    stored, ids = wh.read("account"), []
+    for chunk, ck in ((rows[:2], "ck"), (rows[2:4], "ck"), (rows[4:], "ck"), ([], "another-ck")):
         spark.createDataFrame(chunk, SS.SIGNUP).write.mode("append").parquet(landing)
-        SS.run_signup_stream(spark, landing, wh, ck)
+        SS.run_signup_stream(spark, landing, wh, f"{work}/{ck}")
+        ids.append(sorted(tuple(r) for r in SS.streamed_accounts(wh).select("username", "id").collect()))
     got = {r["request_id"]: (r["accepted"], r["reason"]) for r in SS.latest_decisions(wh).collect()}
     batch = {r["request_id"]: (r["accepted"], r["reason"]) for r in SU.validate_signups(
-        spark.createDataFrame(rows, SS.SIGNUP), wh.read("account")).collect()}
+        spark.createDataFrame(rows, SS.SIGNUP), stored).collect()}
     assert got == batch
     assert got[3] == (True, None) and got[5] == (False, "taken")
-    assert sorted(r["username"] for r in SS.standing_accounts(wh).collect()) == [
-        "NEWUSER", "another"]
+    # Accounts keep their ids when a lower request comes late, and when all files are read again.
+    assert ids == [[("another", 10), ("newuser", 9)]] * 4
 
 
 def test_page_stream_keeps_latest_landing(spark, work):
@@ -95,5 +97,7 @@ def test_page_stream_keeps_latest_landing(spark, work):
     for chunk in (rows[:2], rows[2:]):
         spark.createDataFrame(chunk, CARD_PAGE).write.mode("append").parquet(landing)
         got = PS.run_page_stream(spark, landing, wh, ck)
-    assert sorted((r["request_uri"], r["position"], r["id"], r["name"]) for r in got.collect()) == [
-        ("u1", 1, "a", "new"), ("u2", 1, "c", "x")]
+    # A new checkpoint reads every landing again, which now tie with themselves.
+    for got in (got, PS.run_page_stream(spark, landing, wh, f"{work}/another-ck")):
+        assert sorted((r["request_uri"], r["position"], r["id"], r["name"]) for r in got.collect()) == [
+            ("u1", 1, "a", "new"), ("u2", 1, "c", "x")]
