@@ -42,6 +42,8 @@ PARITY_BITS = 8  # of a hash, for 256 places
 SAMPLED_DOCUMENTS, COMMON = 50_000, 3
 #: Links or points up to this number are sent to all tasks instead of moving the texts.
 FEW_ROWS = 2_000
+#: Text hashed at a time; hashing takes about a hundred times as much memory.
+TEXT_BYTES = (1 << 20) - 1
 
 
 def word_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -65,7 +67,7 @@ def _parities(own: np.ndarray) -> bytes:
 def _common_sequences(spark: SparkSession, documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sequences that several sampled documents have, and how many do."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             own = word_sets(batch.column("text"))
             if sum(map(len, own)):
                 sequence, count = np.unique(np.concatenate(own), return_counts=True)
@@ -86,7 +88,7 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, often = common.value
         seeds = [np.uint64(BASE * (2 * k + 1) % (1 << 64)) for k in range(MIN_HASHES)]
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             rows = []
             for own in word_sets(batch.column("text")):
                 n = len(own)
@@ -128,7 +130,7 @@ def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pai
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, held = None, None
-        for batch in chunks(batches, "text_a"):
+        for batch in chunks(batches, "text_a", TEXT_BYTES):
             rows = []
             texts = batch.column("text_b")
             for own, a, b, k in zip(word_sets(batch.column("text_a")), batch.column("a").to_pylist(),
