@@ -180,3 +180,21 @@ def merge_balances(balances: DataFrame, deltas: DataFrame) -> DataFrame:
         "user_id", "card_id",
         (F.coalesce("quantity", F.lit(0)) + F.coalesce("_delta", F.lit(0))).cast("long")
         .alias("quantity"))
+
+
+def collection_set_progress(stored_collection: DataFrame, stored_cards: DataFrame,
+                            stored_sets: DataFrame) -> DataFrame:
+    """How much of each set a user owns; sets of which they own nothing are left out.
+
+    Cards count by source id, so one that is stored twice counts once, and a user's
+    quantities of both add up. A card is owned when that sum is above zero.
+    """
+    cards = stored_cards.select(F.col("id").alias("card_id"), F.col("card_set_id").alias("set_id"), "source_id")
+    sizes = cards.groupBy("set_id").agg(F.countDistinct("source_id").alias("set_cards"))
+    sets = stored_sets.select(F.col("id").alias("set_id"), "shorthand").join(sizes, "set_id")
+    owned = (stored_collection.join(cards, "card_id").groupBy("user_id", "set_id", "source_id")
+             .agg(F.sum("quantity").alias("quantity")).filter("quantity > 0")
+             .groupBy("user_id", "set_id").agg(F.count(F.lit(1)).alias("owned_cards"), F.sum("quantity").alias("copies")))
+    return owned.join(sets, "set_id").select(
+        "user_id", "set_id", "shorthand", "owned_cards", "copies", "set_cards",
+        (F.col("owned_cards") / F.col("set_cards")).alias("completion"))

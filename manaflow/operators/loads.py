@@ -115,6 +115,24 @@ def load_catalog_sets(catalog: DataFrame, stored_sets: DataFrame,
     return _new_sets(shaped, stored_sets, set_types)
 
 
+def card_values() -> dict[str, F.Column]:
+    """What a card row takes from its record as it is, by warehouse column."""
+    return {
+        "name": F.col("name"), "mana_cost": blank_to_null("mana_cost"), "text": F.col("oracle_text"),
+        "flavor": F.col("flavor_text"), "artist": F.col("artist"),
+        "collector_number": F.col("collector_number"), "power": F.col("power"),
+        "toughness": F.col("toughness"), "converted_cost": F.col("cmc"),
+        "oracle_id": F.col("oracle_id"), "loyalty": F.col("loyalty"),
+        "image": F.when(F.col("card_faces").isNull(), F.col("image_uris.normal")),
+    }
+
+
+def face_values(faces: DataFrame) -> DataFrame:
+    """Flattened faces that carry their ``card_id``, in warehouse shape."""
+    return faces.withColumnsRenamed({"cmc": "converted_cost", "flavor_text": "flavour_text"}).select(
+        *FACE_OUT_COLUMNS)
+
+
 def load_cards(records: DataFrame, stored_cards: DataFrame, card_sets: DataFrame,
                rarities: DataFrame, layouts: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Cards of the feed that the warehouse lacks, one per card id.
@@ -135,14 +153,9 @@ def load_cards(records: DataFrame, stored_cards: DataFrame, card_sets: DataFrame
     shaped = (fresh.join(set_ids, "set", "left").join(rarity_ids, "rarity", "left")
               .join(layout_ids, "layout", "left")
               .select(
-                  F.col("id").alias("source_id"), "name",
-                  blank_to_null("mana_cost").alias("mana_cost"),
-                  F.col("oracle_text").alias("text"), F.col("flavor_text").alias("flavor"),
-                  "artist", "collector_number", "power", "toughness",
+                  F.col("id").alias("source_id"), "rarity_id", "layout_id",
                   _require(F.col("card_set_id"), "a card's set has no id").alias("card_set_id"),
-                  F.col("cmc").alias("converted_cost"), "oracle_id", "rarity_id", "layout_id",
-                  "loyalty",
-                  F.when(F.col("card_faces").isNull(), F.col("image_uris.normal")).alias("image"),
+                  *[value.alias(name) for name, value in card_values().items()],
               ))
     return assign_sequential_ids(shaped, ["source_id"], max_id(stored_cards)).select(
         *CARD_OUT_COLUMNS)
@@ -165,10 +178,7 @@ def load_card_faces(one_per_id: DataFrame, cards: DataFrame, stored_faces: DataF
                        "left_semi").select(F.col("source_id").alias("id")).distinct()
     faces = N.card_faces(one_per_id).join(faced, "id", "left_anti")
     ids = card_ids(cards) if ids is None else ids
-    return faces.join(ids.withColumnRenamed("source_id", "id"), "id").select(
-        "card_id", "face_pos", "object", "name", "mana_cost", "oracle_text",
-        F.col("cmc").alias("converted_cost"), F.col("flavor_text").alias("flavour_text"),
-        "loyalty", "oracle_id", "power", "toughness", "image")
+    return face_values(faces.join(ids.withColumnRenamed("source_id", "id"), "id"))
 
 
 def load_card_parts(one_per_id: DataFrame, cards: DataFrame, stored_parts: DataFrame,

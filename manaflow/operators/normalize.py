@@ -171,10 +171,14 @@ def type_tokens_faces(records: DataFrame) -> DataFrame:
     return _explode_tokens(records.filter(F.col("type_line").isNull()), _face_tokens())
 
 
+def type_tokens() -> F.Column:
+    """A record's type tokens in order: those of the root line, else of the faces."""
+    return F.when(F.col("type_line").isNotNull(), _root_tokens()).otherwise(_face_tokens())
+
+
 def card_type_tokens(records: DataFrame) -> DataFrame:
     """The card-to-token bridge: root tokens, else face tokens, in one pass."""
-    tokens = F.when(F.col("type_line").isNotNull(), _root_tokens()).otherwise(_face_tokens())
-    return _explode_tokens(records, tokens)
+    return _explode_tokens(records, type_tokens())
 
 
 TYPE_TOKENS_ROOT_SQL = """

@@ -144,6 +144,67 @@ WHERE sf.stored_faces > 0 AND sf.stored_faces < ff.feed_faces
 """
 
 
+def type_line_drift(records: DataFrame, stored_cards: DataFrame, stored_type_lines: DataFrame,
+                    stored_card_types: DataFrame) -> DataFrame:
+    """Per stored card, how far its stored type line is from the tokens the feed gives it.
+
+    ``missing`` counts feed tokens without a stored row of the same position and name,
+    ``stale`` stored rows (repeats counted) without such a token. A card the feed lacks
+    has NULL there and in ``feed_tokens``. Both sides are counted per card, position and
+    name before they meet, so a line stored many times over reaches no task whole.
+    """
+    feed = N.one_record_per_id(records).select(
+        F.col("id").alias("_id"), F.coalesce(N.type_tokens(), F.array().cast("array<string>")).alias("_tokens"))
+    cards = stored_cards.select(F.col("id").alias("card_id"), "source_id")
+    listed = cards.join(feed, cards["source_id"] == feed["_id"], "left").select(
+        "card_id", "source_id", F.col("_id").isNotNull().alias("listed"), F.posexplode_outer("_tokens").alias("pos", "name"))
+    expected = listed.select(
+        "card_id", (F.col("pos") + 1).alias("order"), "name", "source_id", "listed", F.lit(True).alias("is_card"),
+        F.col("pos").isNotNull().cast("long").alias("fed"), F.lit(0).cast("long").alias("stored"))
+    names = stored_card_types.select(F.col("id").alias("type_id"), "name")
+    lines = stored_type_lines.join(names, "type_id", "left").select(
+        "card_id", "order", "name", F.lit(1).cast("long").alias("stored"))
+    places = expected.unionByName(lines, allowMissingColumns=True).groupBy("card_id", "order", "name").agg(
+        F.max("source_id").alias("source_id"), F.max("listed").alias("listed"), F.max("is_card").alias("is_card"),
+        F.coalesce(F.sum("fed"), F.lit(0)).alias("fed"), F.sum("stored").alias("stored"))
+    counted = places.groupBy("card_id").agg(
+        F.max("source_id").alias("source_id"), F.max("listed").alias("listed"), F.max("is_card").alias("is_card"),
+        F.sum("stored").alias("stored_rows"), F.sum("fed").alias("feed_tokens"),
+        F.sum(F.when(F.col("stored") == 0, F.col("fed")).otherwise(0)).alias("missing"),
+        F.sum(F.when(F.col("fed") == 0, F.col("stored")).otherwise(0)).alias("stale"))
+    return counted.filter("is_card").select(
+        "card_id", "source_id", "stored_rows",
+        *[F.when(F.col("listed"), F.col(c)).alias(c) for c in ("feed_tokens", "missing", "stale")])
+
+
+TYPE_LINE_DRIFT_SQL = f"""
+WITH one AS (
+  SELECT * FROM card_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+    collector_number NULLS FIRST, image_uris.normal NULLS FIRST, flavor_text NULLS FIRST,
+    {N.ONE_PER_ID_TIE_BREAK}) = 1
+),
+t AS ({N.CARD_TYPE_TOKENS_SQL.replace("FROM card_feed", "FROM one")}),
+s AS (SELECT l.card_id, l."order", k.name FROM stored_type_lines l LEFT JOIN stored_card_types k ON k.id = l.type_id),
+stored AS (
+  SELECT c.id, count(*) AS n, count(*) FILTER (WHERE t.id IS NULL) AS stale
+  FROM stored_cards c JOIN s ON s.card_id = c.id
+  LEFT JOIN t ON t.id = c.source_id AND t."order" = s."order" AND t.type_name = s.name GROUP BY 1
+),
+fed AS (
+  SELECT c.id, count(*) AS n, count(*) FILTER (WHERE d.card_id IS NULL) AS missing
+  FROM stored_cards c JOIN t ON t.id = c.source_id
+  LEFT JOIN (SELECT DISTINCT * FROM s) d ON d.card_id = c.id AND d."order" = t."order" AND d.name = t.type_name
+  GROUP BY 1
+)
+SELECT c.id AS card_id, c.source_id, coalesce(stored.n, 0) AS stored_rows,
+       CASE WHEN one.id IS NOT NULL THEN coalesce(fed.n, 0) END AS feed_tokens,
+       CASE WHEN one.id IS NOT NULL THEN coalesce(fed.missing, 0) END AS missing,
+       CASE WHEN one.id IS NOT NULL THEN coalesce(stored.stale, 0) END AS stale
+FROM stored_cards c LEFT JOIN one ON one.id = c.source_id
+LEFT JOIN stored ON stored.id = c.id LEFT JOIN fed ON fed.id = c.id
+"""
+
+
 def card_type_usage(records: DataFrame, stored_card_types: DataFrame) -> DataFrame:
     """Per stored type token: how many feed tokens and distinct cards use it (0 included).
 

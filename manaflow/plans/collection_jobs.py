@@ -41,6 +41,11 @@ def apply_collection_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
     return CO.collection_deltas(*_collection_inputs(spark, folder))
 
 
+def collection_set_progress_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.collection_set_progress(*(inputs.stored(spark, folder, name) for name in (
+        "stored_collection", "stored_cards", "stored_sets")))
+
+
 def validate_signups_job(spark: SparkSession, folder: str) -> DataFrame:
     return SU.validate_signups(inputs.stored(spark, folder, "signup_requests"),
                                inputs.stored(spark, folder, "accounts"))
@@ -145,3 +150,14 @@ SELECT coalesce(b.user_id, d.user_id_) AS user_id, coalesce(b.card_id, d.card_id
        CAST(coalesce(b.quantity, 0) + coalesce(d.quantity, 0) AS BIGINT) AS quantity
 FROM stored_collection b FULL JOIN deltas d ON b.user_id = d.user_id_ AND b.card_id = d.card_id
 """
+
+COLLECTION_SET_PROGRESS_SQL = """
+WITH sizes AS (SELECT card_set_id, count(DISTINCT source_id) AS set_cards FROM stored_cards GROUP BY 1),
+owned AS (
+  SELECT q.user_id, c.card_set_id, c.source_id, sum(q.quantity) AS quantity
+  FROM stored_collection q JOIN stored_cards c ON c.id = q.card_id GROUP BY ALL HAVING sum(q.quantity) > 0
+)
+SELECT o.user_id, s.id AS set_id, s.shorthand, count(*) AS owned_cards, CAST(sum(o.quantity) AS BIGINT) AS copies,
+       any_value(z.set_cards) AS set_cards, count(*) / any_value(z.set_cards) AS completion
+FROM owned o JOIN stored_sets s ON s.id = o.card_set_id JOIN sizes z ON z.card_set_id = s.id GROUP BY 1, 2, 3
+"""

@@ -42,6 +42,13 @@ def resolve_type_line_keys_job(spark: SparkSession, folder: str) -> DataFrame:
                                     inputs.stored(spark, folder, "stored_card_types"))
 
 
+def type_line_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.type_line_drift(inputs.card_feed(spark, folder),
+                             inputs.stored(spark, folder, "stored_cards"),
+                             inputs.stored(spark, folder, "stored_type_lines"),
+                             inputs.stored(spark, folder, "stored_card_types"))
+
+
 def card_type_usage_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.card_type_usage(inputs.card_feed(spark, folder),
                              inputs.stored(spark, folder, "stored_card_types"))

@@ -34,6 +34,8 @@ SNAPSHOT_TABLES = {
     "accounts": "account",
     "stored_collection": "collection",
 }
+# Loads fill the type-line table anew; upkeep of stored lines reads them as well.
+TYPE_LINE_SNAPSHOT = {"stored_type_lines": "type_line"}
 
 
 def conform_table(df: DataFrame, table: str) -> DataFrame:
@@ -131,15 +133,16 @@ class Warehouse:
 
     @classmethod
     def from_snapshot(cls, spark: SparkSession, snapshot_folder: str, root: str,
-                      game_name: str | None = None) -> "Warehouse":
+                      game_name: str | None = None, type_lines: bool = False) -> "Warehouse":
         """A warehouse at a new ``root`` over a stored snapshot, read in place, never copied.
 
-        Tables without a snapshot (rarity, layout, type line) start empty; the
-        game table gets one row with no stamp when ``game_name`` is given.
+        Rarities and layouts, which have no snapshot, start empty; so do type lines
+        unless ``type_lines`` is set. The game table gets one row with no stamp when
+        ``game_name`` is given.
         """
         folder = snapshot_folder.rstrip("/")
-        wh = cls(spark, root, {table: f"{folder}/{source}.parquet"
-                               for source, table in SNAPSHOT_TABLES.items()})
+        sources = SNAPSHOT_TABLES | (TYPE_LINE_SNAPSHOT if type_lines else {})
+        wh = cls(spark, root, {table: f"{folder}/{source}.parquet" for source, table in sources.items()})
         if game_name is not None:
             wh.append("game", spark.createDataFrame([(game_name, None)], WAREHOUSE["game"]))
         return wh

@@ -16,6 +16,7 @@ from manaflow.plans import load_jobs as LJ
 from manaflow.plans import page_jobs as PJ
 from manaflow.plans import quality_jobs as QJ
 from manaflow.plans import sync_jobs as SJ
+from manaflow.plans import upkeep_jobs as UJ
 from manaflow.plans import warehouse_jobs as WJ
 
 CASES = [
@@ -58,6 +59,10 @@ CASES = [
     (PJ.stale_set_card_diff_job, PJ.STALE_SET_CARD_DIFF_SQL),
     (PJ.set_card_count_drift_job, PJ.SET_CARD_COUNT_DRIFT_SQL),
     (QJ.card_type_usage_job, Q.CARD_TYPE_USAGE_SQL),
+    (QJ.type_line_drift_job, Q.TYPE_LINE_DRIFT_SQL),
+    (CJ.collection_set_progress_job, CJ.COLLECTION_SET_PROGRESS_SQL),
+    (UJ.merge_double_inserts_job, UJ.MERGE_DOUBLE_INSERTS_SQL),
+    (UJ.refresh_stored_cards_job, UJ.REFRESH_STORED_CARDS_SQL),
     (CJ.collection_items_job, CJ.COLLECTION_ITEMS_SQL),
     (CJ.resolve_users_job, CJ.RESOLVE_USERS_SQL),
     (CJ.validate_collection_requests_job, CJ.VALIDATE_COLLECTION_REQUESTS_SQL),
