@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from manaflow.operators import collection as CO
 from manaflow.plans import collection_jobs as CJ
 from manaflow.plans import feed_jobs as FJ
 from manaflow.plans import load_jobs as LJ
@@ -35,3 +37,26 @@ def test_feed_scan_reads_only_needed_columns(spark, data_dir):
     df = FJ.distinct_rarities_job(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<rarity:string>" in plan
+
+
+def test_a_user_with_most_requests_is_split_over_tasks(spark):
+    """Once accounts are too large to broadcast, the hot user's partition is divided."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {key: spark.conf.get(key) for key in low}
+    accounts = spark.range(500).select("id", F.concat(F.lit("user"), "id").alias("username"))
+    requests = spark.range(20_000).select(F.col("id").alias("request_id"), F.when(
+        F.col("id") % 3 > 0, "user7").otherwise(F.concat(F.lit("user"), F.col("id") % 500)).alias("username"))
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        found = CO.resolve_users(requests, accounts)
+        assert found.filter("user_id = 7").count() > 13_000
+        found.write.format("noop").mode("overwrite").save()
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
