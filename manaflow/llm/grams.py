@@ -17,6 +17,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Text worked on at a time where every byte needs numbers of its own, about a hundred times its size.
+TEXT_BYTES = (1 << 20) - 1
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from manaflow.llm.grams import BASE, mix
+from manaflow.llm.grams import BASE, TEXT_BYTES, mix
 from manaflow.llm.staging import chunks, stage
 from manaflow.sources.tables import scan_table
 
@@ -201,7 +201,7 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, most: int = DOCUMENT
     shared = spark.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             entropy, letters = shared.value.entropies(batch.column("text").to_pylist())
             own = np.array([shared.value.languages.index(x) for x in batch.column("lang").to_pylist()])
             yield pa.RecordBatch.from_arrays(
@@ -230,7 +230,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, labelled: Data
     models = spark.sparkContext.broadcast(fit_languages(spark, labelled, most))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             language, score = models.value.predict([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(language), pa.array(score), pa.array(score >= LEAST_SCORE)],

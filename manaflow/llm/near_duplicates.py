@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manaflow.llm.components import components
-from manaflow.llm.grams import BASE, mix, word_sequences
+from manaflow.llm.grams import BASE, TEXT_BYTES, mix, word_sequences
 from manaflow.llm.staging import chunks, flat, shuffle_partitions, stage
 from manaflow.sources.tables import scan_table
 
@@ -42,8 +42,6 @@ PARITY_BITS = 8  # of a hash, for 256 places
 SAMPLED_DOCUMENTS, COMMON = 50_000, 3
 #: Links or points up to this number are sent to all tasks instead of moving the texts.
 FEW_ROWS = 2_000
-#: Text hashed at a time; hashing takes about a hundred times as much memory.
-TEXT_BYTES = (1 << 20) - 1
 
 
 def word_sets(texts: pa.Array) -> list[np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from manaflow.llm.grams import RangeHash
+from manaflow.llm.grams import TEXT_BYTES, RangeHash
 from manaflow.llm.staging import chunks, flat, shuffle_partitions
 from manaflow.sources.tables import scan_table
 
@@ -133,8 +133,9 @@ def _segment_spans(documents: DataFrame, buckets: int) -> DataFrame:
     """Segments that are repeats throughout, and ``open`` ones that may match others in part."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            first, repeats = split_repeats(segments(*flat(batch.column("text")), batch.column("doc_id").to_numpy(),
-                                                    batch.column("tie").to_numpy()))
+            first, repeats = split_repeats(np.concatenate([
+                segments(*flat(part.column("text")), part.column("doc_id").to_numpy(), part.column("tie").to_numpy())
+                for part in chunks([batch], "text", TEXT_BYTES)]))
             dealt = [x[np.argsort(x["run"] % np.uint64(buckets), kind="stable")] for x in (first, repeats)]
             bounds = [np.searchsorted(x["run"] % np.uint64(buckets), np.arange(buckets + 1)) for x in dealt]
             for k in range(buckets):
@@ -251,7 +252,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "strings")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             data, offsets = flat(batch.column("text"))
             spans = batch.column("spans")
             size = np.diff(spans.offsets.to_numpy())
