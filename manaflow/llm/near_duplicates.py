@@ -276,7 +276,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         size.toDF("b", "least_b", "most_b", "radius_b"), "b").withColumns(
         {"least": F.least("least_a", "least_b"), "most": F.greatest("most_a", "most_b")})
     # A link needs this many common sequences; at most so many of them are outside the rarest fifth.
-    enough = F.expr("9 * (regions + (4 * most + 4) div 5 - 1) >= 4 * (least + most)")
+    # That is no more for a multiple of 5 than for one less, so a cell's second largest size can need fewer regions.
+    enough = F.expr("9 * (regions + (4 * most + 4) div 5 - 1) >= "
+                    "4 * (least + most - IF(most % 5 = 0 AND radius_a + radius_b > 0, 1, 0))")
     met = stage(spark, met.filter(enough), "meetings")
     apart = _distances(spark, documents, points, met)
     touching = met.join(apart.filter("NOT linked").select("a", "b", "distance"), ["a", "b"]).filter(

@@ -58,7 +58,13 @@ def test_repeated_passages_match_a_scan_of_all_strings(spark, documents, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id, r.before]
 
 
-def test_near_duplicates_match_all_pairs(spark, documents, rows):
+def test_near_duplicates_match_all_pairs(spark, rows):
+    # x and y share exactly 0.8; z, with the smallest id, takes y into its cell and is too far from x.
+    for k in range(100, 130, 3):
+        passage, more = prose(k, 28), prose(k + 1, 6)
+        x, y, z = f"{passage} {prose(k + 2, 1)}", f"{passage} {more.rsplit(' ', 1)[0]}", f"{passage} {more}"
+        rows = [*rows, *((k + n, text, "en", None, len(text)) for n, text in enumerate((z, x, y)))]
+    documents = spark.createDataFrame(rows, DOCUMENTS).repartition(3)
     sets = []
     for r in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or ""))
