@@ -6,7 +6,7 @@ order of paragraphs doesn't matter, and a paragraph is added or taken away by
 adding or subtracting its vector, without reading the rest.
 
 A vector has two parts. The first lanes are random 64-bit numbers and tell
-whether two documents hold the same paragraphs. The other lanes are 16-bit
+whether two documents hold the same paragraphs. The other lanes are 32-bit
 counts, where each three-word sequence of the paragraph adds or subtracts 1 in a
 lane of its own: distances between them estimate how much two documents share.
 """
@@ -31,10 +31,10 @@ WIDE_LANES, COUNT_LANES, SEQUENCE_WORDS = 8, 256, 3
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The wide lanes (modulo 2**64) and count lanes (modulo 2**16) of each text."""
+    """The wide lanes (modulo 2**64) and count lanes (modulo 2**32) of each text."""
     data, offsets = flat(pa.array(texts, pa.large_string()))
     n = len(texts)
-    wide, counts = np.zeros((n, WIDE_LANES), np.uint64), np.zeros((n, COUNT_LANES), np.int16)
+    wide, counts = np.zeros((n, WIDE_LANES), np.uint64), np.zeros((n, COUNT_LANES), np.int32)
     if not len(data):
         return wide, counts
     # A paragraph starts with each text and after each line feed; empty ones count as nothing.
@@ -52,7 +52,7 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sequence, paragraph = word_sequences(data, bounds, SEQUENCE_WORDS, lower=False)
     lane = (sequence % np.uint64(COUNT_LANES)).astype(np.int64) + text[paragraph] * COUNT_LANES
     sign = np.where(sequence >> np.uint64(63), 1.0, -1.0)
-    counts += np.bincount(lane, sign, n * COUNT_LANES).astype(np.int64).astype(np.int16).reshape(n, -1)
+    counts += np.bincount(lane, sign, n * COUNT_LANES).astype(np.int64).astype(np.int32).reshape(n, -1)
     return wide, counts
 
 
@@ -64,7 +64,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _encoded(wide: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    return [w.tobytes() + c.tobytes() for w, c in zip(wide.astype("<u8"), counts.astype("<i2"))]
+    return [w.tobytes() + c.tobytes() for w, c in zip(wide.astype("<u8"), counts.astype("<i4"))]
 
 
 def fingerprints(texts: list[str]) -> list[str]:
@@ -76,7 +76,7 @@ def combine(a: str, b: str, sign: int = 1) -> str:
     """The fingerprint of both texts' paragraphs together, or with ``sign`` -1 of a's without b's."""
     def lanes(x: str) -> tuple[np.ndarray, np.ndarray]:
         raw = base64.b64decode(x)
-        return np.frombuffer(raw[:8 * WIDE_LANES], "<u8"), np.frombuffer(raw[8 * WIDE_LANES:], "<i2")
+        return np.frombuffer(raw[:8 * WIDE_LANES], "<u8"), np.frombuffer(raw[8 * WIDE_LANES:], "<i4")
     (wide, counts), (more_wide, more_counts) = lanes(a), lanes(b)
     add = np.add if sign > 0 else np.subtract
     return base64.b64encode(add(wide, more_wide).tobytes() + add(counts, more_counts).tobytes()).decode()

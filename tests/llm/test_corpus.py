@@ -168,6 +168,11 @@ def test_fingerprints_ignore_order_and_add_up(spark, documents, rows):
     assert sorted(((r.doc_id, r.edited_sha256) for r in done), key=repr) == sorted(expected, key=repr)
 
 
+def test_likeness_of_very_long_repetitive_texts():
+    _, counts = fingerprints.vectors(["one two three\n" * 45_000, "one two three\n" * 30_000])
+    assert fingerprints.likeness(counts[:1], counts[1:])[0] == pytest.approx(1 - 15 ** 2 / (45 ** 2 + 30 ** 2))
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, rng.normal(size=8).round(2).tolist()) for i in range(300)]
