@@ -17,8 +17,8 @@ which spares nearly all comparisons:
   a link but their cells may touch, the members in the window that the triangle
   inequality leaves are compared as well.
 
-Which sequences are rare is estimated on a bounded sample; it decides how many
-regions are crowded, not what is linked.
+Which sequences are rare is counted over all documents, in a table of fixed size where
+some sequences share a count; it decides how many regions are crowded, not what is linked.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ SEQUENCE_WORDS = 5
 #: Two sets are linked if 5 times what they share is at least 4 times what they have together.
 MIN_HASHES = 4
 PARITY_BITS = 8  # of a hash, for 256 places
-SAMPLED_DOCUMENTS, COMMON = 50_000, 3
+#: Documents are counted for so many leading bits of a sequence's hash, and the counts summed in so many blocks.
+SLOT_BITS, SLOT_BLOCKS = 23, 128
 #: Links or points up to this number are sent to all tasks instead of moving the texts.
 FEW_ROWS = 2_000
 
@@ -62,29 +63,45 @@ def _parities(own: np.ndarray) -> bytes:
     return np.packbits(count & 1).tobytes()
 
 
-def _common_sequences(spark: SparkSession, documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences that several sampled documents have, and how many do."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(own: np.ndarray) -> np.ndarray:
+    return (own >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _document_counts(documents: DataFrame) -> np.ndarray:
+    """For each slot of sequences (the first bits of their hashes), how often documents have one of them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint32)
         for batch in chunks(batches, "text", TEXT_BYTES):
-            own = word_sets(batch.column("text"))
-            if sum(map(len, own)):
-                sequence, count = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(sequence.view(np.int64)), pa.array(count)], ["s", "n"])
-    chosen = documents.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLED_DOCUMENTS)
-    last = chosen.agg(F.max("h")).first()[0]
-    rows = (documents.filter(F.xxhash64("doc_id") <= F.lit(last)).select("text").mapInArrow(sets, "s long, n long")
-            .groupBy("s").agg(F.sum("n").alias("n")).filter(F.col("n") >= COMMON).toArrow())
-    sequence = rows.column("s").to_numpy().view(np.uint64)
-    order = np.argsort(sequence)
-    return sequence[order], rows.column("n").to_numpy()[order]
+            np.add.at(times.reshape(-1), _slots(np.concatenate(word_sets(batch.column("text")))), np.uint32(1))
+        for block, own in enumerate(times):
+            held = np.flatnonzero(own)
+            if len(held):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([held.astype(np.uint16).tobytes()]), pa.array([own[held].tobytes()])],
+                    ["block", "held", "times"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, held, times in zip(*(batch.column(c) for c in ("block", "held", "times"))):
+                own = total.setdefault(block.as_py(), np.zeros((1 << SLOT_BITS) // SLOT_BLOCKS, np.uint32))
+                own[np.frombuffer(held.as_buffer(), np.uint16)] += np.frombuffer(times.as_buffer(), np.uint32)
+        for block, own in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own.tobytes()])], ["block", "times"])
+    rows = (documents.select("text").mapInArrow(count, "block long, held binary, times binary")
+            .repartition("block").mapInArrow(add, "block long, times binary").toArrow())
+    out = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint32)
+    for block, times in zip(rows.column("block").to_pylist(), rows.column("times")):
+        out[block] = np.frombuffer(times.as_buffer(), np.uint32)
+    return out.reshape(-1)
 
 
 def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Each document's set: id, size, minimum hashes, the rarest sequences that links must share, parities."""
-    common = spark.sparkContext.broadcast(_common_sequences(spark, documents))
+    counts = spark.sparkContext.broadcast(_document_counts(documents))
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, often = common.value
+        often = counts.value
         seeds = [np.uint64(BASE * (2 * k + 1) % (1 << 64)) for k in range(MIN_HASHES)]
         for batch in chunks(batches, "text", TEXT_BYTES):
             rows = []
@@ -93,10 +110,7 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
                 if not n:
                     rows.append((0, None, None, None, None))
                     continue
-                rarest = own
-                if len(held):
-                    at = np.minimum(np.searchsorted(held, own), len(held) - 1)
-                    rarest = own[np.argsort(np.where(held[at] == own, often[at], 0), kind="stable")]
+                rarest = own[np.argsort(often[_slots(own)], kind="stable")]
                 rows.append((n, _set_id(own), [int(mix(own * s).min().view(np.int64)) for s in seeds],
                              rarest[:n + (-4 * n // 5) + 1].tobytes(), _parities(own)))
             yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,17 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert sorted(map(tuple, got.collect()), key=repr) == expected
 
 
+def test_sequences_of_many_documents_come_last(spark):
+    often = F.xxhash64("id") > 3 << 61
+    table = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.when(often, F.lit("one two three four five")).otherwise(F.concat_ws("-", F.lit("x"), "id")),
+        *(F.concat(F.lit(f" {c}"), "id") for c in "abcd")).alias("text"))
+    shared = near_duplicates.word_sets(pa.array(["one two three four five"]))[0].tobytes()
+    rarest = near_duplicates._points(spark, table.repartition(4)).filter("n = 5").select("rarest").toArrow()
+    assert len(rarest) > 5_000
+    assert not any(shared in (r[:8], r[8:]) for r in rarest.column(0).to_pylist())
+
+
 def test_archive_round_trip_and_single_record(spark, tmp_path):
     big = "<p>" + "x" * 200 + "</p>"
     pages = [(5, "http://a/ü b", big), (2, "http://b/", big), (7, None, big), (1, "u", None), (3, "u", "short"),
