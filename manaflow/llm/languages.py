@@ -184,14 +184,17 @@ def _excess(above: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(spark: SparkSession, labelled: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModels:
-    """Learn from up to ``most`` rows of ``labelled`` (text, lang) for each language.
+    """Learn from up to ``most`` different texts of ``labelled`` (text, lang) for each language.
 
     They are chosen by a hash of the text. A fifth of them sets the limits of rejection.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    chosen = (labelled.filter(F.col("text").rlike("\\p{L}") & F.col("lang").isNotNull())
-              .select("lang", "text").withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= most))
-    chosen = stage(spark, chosen, "labelled-texts")
+    rows = labelled.filter(F.col("text").rlike("\\p{L}") & F.col("lang").isNotNull()).select(
+        "lang", "text", F.xxhash64("text").alias("hash"))
+    # Copies are dropped by their hashes, so that only the chosen texts are moved.
+    first = rows.select("lang", "hash").distinct().withColumn(
+        "nth", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("nth") <= most)
+    chosen = stage(spark, rows.join(F.broadcast(first), ["lang", "hash"]).select("lang", "text", "nth").distinct(),
+                   "labelled-texts")
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"lang": rows["lang"][:1], "model": [pickle.dumps(kneser_ney(rows["text"].tolist()))]})

@@ -208,6 +208,13 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert right > 0.97
 
 
+def test_languages_learn_as_much_from_repeated_texts(spark):
+    once = spark.createDataFrame([(prose(k, 30), "en") for k in range(40)], "text string, lang string")
+    copies = once.crossJoin(spark.range(20)).select("text", "lang")
+    expected, got = (languages.fit_languages(spark, x, 10).entropies([prose(50, 30)])[0] for x in (once, copies))
+    assert np.allclose(got, expected)
+
+
 def test_languages_without_letters_or_labels(spark, documents):
     none = documents.select("text", F.lit(None).cast("string").alias("lang"))
     assert {r.lang_pred for r in languages.identify_languages(spark, documents, none).collect()} == {"und"}
