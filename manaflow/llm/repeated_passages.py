@@ -6,10 +6,11 @@ dealt into groups that can't match one another: each string belongs to the small
 hash among the short byte runs it contains. Neighbouring strings mostly agree on that run,
 so they travel as one segment, described by its hash.
 
-- Of segments that are the same throughout, all but the first are repeats.
-- Where segments share the run but differ, their bytes are fetched and all their
-  suffixes are sorted. In suffix order, the previous and next smaller positions give
-  each position's longest earlier match, and those of 100 bytes are repeats.
+- Of segments that are the same throughout, all but the first are repeats. Equal 64-bit
+  hashes and lengths settle that; their bytes are not compared.
+- Where segments share the run but differ, their bytes are fetched and their suffixes
+  are ranked by their first 100 bytes. Of those of equal rank, all but the first are repeats.
+  How long a match is beyond that is not computed.
 """
 
 from __future__ import annotations
@@ -103,9 +104,8 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, depth: int = LEAST_BYT
     """Of the positions marked in ``starts``, those whose next ``depth`` bytes also start at an earlier one.
 
     Suffixes are sorted by ranks of doubled length, to ``depth`` bytes (7 at least) and then by
-    position. So a suffix's longest previous factor reaches ``depth`` exactly where the
-    previous smaller position in suffix order has the same rank; the next smaller one is
-    never nearer. Every marked position has ``depth`` bytes after it.
+    position. So a suffix has an earlier match of ``depth`` bytes exactly where the marked one
+    before it in that order has the same rank. Every marked position has ``depth`` bytes after it.
     """
     length = 7
     if len(data) < depth:
