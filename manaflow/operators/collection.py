@@ -53,12 +53,11 @@ def collection_items(requests: DataFrame) -> DataFrame:
     """
     req = distinct_requests(requests).select("request_id", "username", "payload")
     # The parser stops after the first value; inside a list and an object, what follows it is an error.
-    whole = (F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"p":'), "payload", F.lit("}"))).isNotNull())
-    parsed = req.withColumn("_v", F.when(whole, F.try_parse_json("payload"))).withColumn(
-        "_ids", F.try_variant_get("_v", "$.ids", "array<variant>"))
+    whole = F.try_parse_json(F.concat(F.lit('{"p":'), "payload", F.lit("}"))).isNotNull()
+    parsed = req.withColumn("_v", F.when(whole, F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))))).withColumn(
+        "_ids", F.try_variant_get("_v", "$[0].ids", "array<variant>"))
     listed = F.col("_ids").isNotNull() & F.schema_of_variant(
-        F.try_variant_get("_v", "$.ids", "variant")).startswith("ARRAY")
+        F.try_variant_get("_v", "$[0].ids", "variant")).startswith("ARRAY")
     exploded = parsed.select(
         "request_id", "username", listed.alias("_listed"),
         F.posexplode_outer(F.when(listed, F.col("_ids"))).alias("_pos", "_e"))
@@ -106,13 +105,15 @@ def encode_collection_payload(requests: DataFrame) -> DataFrame:
 def resolve_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The least account id whose username equals the request's, ignoring case.
 
-    The lookup is written before it is joined: an aggregation straight below the join
-    would keep Spark from splitting a user who sends many requests.
+    The lookup has only the names that the requests use. It is written before it is
+    joined: an aggregation straight below the join would keep Spark from splitting a user
+    who sends many requests.
     """
-    names = written(accounts.groupBy(lower_name("username").alias("_name")).agg(
-        F.min("id").alias("user_id")), "account-names")
     req = distinct_requests(requests).select("request_id", "username").withColumn(
         "_name", lower_name("username"))
+    named = accounts.select("id", lower_name("username").alias("_name")).join(
+        req.select("_name").distinct(), "_name", "left_semi")
+    names = written(named.groupBy("_name").agg(F.min("id").alias("user_id")), "account-names")
     return req.join(names, "_name", "left").select(
         "request_id", "username", "user_id")
 
@@ -128,9 +129,13 @@ def stored_card_keys(stored_cards: DataFrame, stored_sets: DataFrame) -> DataFra
 
 def checked_requests(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame,
              stored_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-request statuses and the parsed items with their stored card ids."""
-    items = collection_items(requests).join(
-        written(stored_card_keys(stored_cards, stored_sets), "card-keys"), ["set_code", "card_id"], "left")
+    """Per-request statuses and the parsed items with their stored card ids.
+
+    Payloads are parsed once, and only the cards that they name are looked up.
+    """
+    items = written(collection_items(requests), "request-items")
+    named = stored_cards.join(items.select(F.col("card_id").alias("source_id")).distinct(), "source_id", "left_semi")
+    items = items.join(written(stored_card_keys(named, stored_sets), "card-keys"), ["set_code", "card_id"], "left")
     per_request = items.groupBy("request_id").agg(
         F.count("item_pos").alias("n_items"),
         F.bool_and("well_formed").alias("_ok"),

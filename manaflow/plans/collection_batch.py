@@ -9,6 +9,8 @@ is skipped. Balances are the stored quantities plus all changes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,10 +43,16 @@ def current_balances(wh: Warehouse) -> DataFrame:
     return CO.merge_balances(wh.read("collection"), changes)
 
 
-def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Validate one batch of requests and write the changes of the accepted ones."""
-    seen = status_log(wh).read().filter(F.col("batch") != batch).select("request_id")
-    fresh = CO.distinct_requests(requests).join(seen, "request_id", "left_anti")
+def handled_elsewhere(wh: Warehouse, batches: Callable[[str], bool]) -> DataFrame | None:
+    """Ids of the requests that other batches than the named ones have handled; None if there are no others."""
+    others = [key for key in status_log(wh).keys() if not batches(key)]
+    return status_log(wh).read().filter(F.col("batch").isin(others)).select("request_id") if others else None
+
+
+def apply_new_requests(fresh: DataFrame, wh: Warehouse, batch: str, handled: DataFrame | None) -> None:
+    """Validate requests that occur once, but for the ``handled`` ones, and write the changes of the accepted ones."""
+    if handled is not None:
+        fresh = fresh.join(handled, "request_id", "left_anti")
     fresh = wh.stage(fresh, "requests")
     accounts, cards, sets = wh.read("account"), wh.read("card"), wh.read("card_set")
     status, items = CO.checked_requests(fresh, accounts, cards, sets)
@@ -52,6 +60,11 @@ def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch: str) -> No
     delta_log(wh).write(batch, CO.deltas_of_accepted(items, status_log(wh).version(batch)))
 
 
+def apply_collection_batch(requests: DataFrame, wh: Warehouse, batch: str) -> None:
+    """Validate one batch of requests and write the changes of the accepted ones."""
+    apply_new_requests(CO.distinct_requests(requests), wh, batch, handled_elsewhere(wh, batch.__eq__))
+
+
 def collection_update_batch(spark: SparkSession, requests: DataFrame, wh: Warehouse,
                             batch: str) -> DataFrame:
     """Apply one batch under its own key and return the new balances."""

@@ -1,9 +1,8 @@
 """Landed upstream files: the bulk card file and catalog responses.
 
 Both are read with declared schemas and FAILFAST, so a mistyped field fails
-the read instead of silently becoming NULL. A single indented JSON array
-must be read whole by one task; JSON Lines splits across many, so large
-landed files are best converted once to Parquet or JSON Lines.
+the read instead of silently becoming NULL. Both JSON Lines and one large JSON
+array are read by many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from manaflow.schemas import BULK_CARD, CATALOG_ENVELOPE
 from manaflow.operators.catalog import CATALOG_OUT_COLUMNS
+from manaflow.sources.json_array import array_records
 
 
 def _reader(spark: SparkSession, schema, json_lines: bool):
@@ -24,10 +24,15 @@ def scan_bulk_json(spark: SparkSession, paths: str | list[str],
                    json_lines: bool = False) -> DataFrame:
     """Card records from a bulk file: one JSON array (default) or JSON Lines.
 
-    A missing path is an error. Fields outside the declared schema are ignored
+    An array may have any layout and be larger than one worker; its records are
+    split off in parallel first. A missing path, a damaged record or an array
+    that doesn't end is an error. Fields outside the declared schema are ignored
     and absent ones are NULL.
     """
-    return _reader(spark, BULK_CARD, json_lines).json(paths)
+    if json_lines:
+        return _reader(spark, BULK_CARD, json_lines).json(paths)
+    record = F.from_json("value", BULK_CARD, {"mode": "FAILFAST"})
+    return array_records(spark, paths, "set_id").select(record.alias("card")).select("card.*")
 
 
 def scan_set_catalog(spark: SparkSession, paths: str | list[str],
@@ -49,8 +54,7 @@ def convert_bulk_json(spark: SparkSession, paths: str | list[str], out_path: str
                       json_lines: bool = False, partitions: int | None = None) -> DataFrame:
     """Read a bulk card file once and write it as Parquet under ``out_path``.
 
-    A single JSON array is parsed by one task; later loads then read the
-    Parquet copy in parallel, with column pruning and filter pushdown.
+    Later loads then read the Parquet copy, with column pruning and filter pushdown.
     ``partitions`` spreads the rows over that many files (default: the
     session's shuffle partitions). Returns the written records, read back.
     """

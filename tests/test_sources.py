@@ -29,6 +29,46 @@ def test_bulk_json_array_round_trips(spark, work):
     assert _records(got) == _records(feed(spark, cards))
 
 
+@pytest.mark.parametrize("layout", [{"indent": 2}, {"indent": None}, {"separators": (",", ":")}, "lines"])
+def test_one_array_is_read_by_many_tasks_in_any_layout(spark, work, layout):
+    # Made-up texts with brackets, quotes and backslashes, and the key that the file is cut at.
+    odd = ['},{', '\\', '"set_id"', 'the "set_id', ']}"', "é\n\t", "x" * 5000, ""]
+    cards = [dict(c, id=f"{c['id']}-{k}", oracle_text=odd[k % len(odd)], unknown=[{"set_id": "[{"}] * (k % 3))
+             for k in range(40) for c in sample_cards()]
+    path = os.path.join(work, "bulk.json")
+    with open(path, "w", encoding="utf-8") as f:
+        if layout == "lines":
+            f.write("[\n" + ",\n".join(json.dumps(c, ensure_ascii=False) for c in cards) + "\n]\n")
+        else:
+            json.dump(cards, f, ensure_ascii=False, **layout)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(path, lineSep='"set_id"').rdd.getNumPartitions() > 50
+        got = _records(scan_bulk_json(spark, path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == _records(feed(spark, cards))
+
+
+@pytest.mark.parametrize("damage", ['[{"id": "a"}', '[{"id": "a"}, {"id": ]', '[{"id": "a"}, 5]', '[{"id": "a"} {"id": "b"}] x',
+                                    '[{"id": "a", "set_id": "b}]', '{"id": "a"}', '[{"id": "a"}{"id": "b"}]x'])
+def test_damaged_arrays_fail(spark, work, damage):
+    path = os.path.join(work, "damaged.json")
+    with open(path, "w") as f:
+        f.write(damage)
+    with pytest.raises(Exception):
+        scan_bulk_json(spark, path).collect()
+
+
+def test_empty_array_has_no_records(spark, work):
+    path = os.path.join(work, "none.json")
+    with open(path, "w") as f:
+        f.write("[ ]\n")
+    assert scan_bulk_json(spark, path).collect() == []
+
+
 def test_bulk_json_lines_and_missing_fields(spark, work):
     path = os.path.join(work, "bulk.jsonl")
     with open(path, "w", encoding="utf-8") as f:

@@ -7,6 +7,7 @@ from manaflow.operators import collection as CO
 from manaflow.operators import signups as SU
 from manaflow.plans import collection_batch as CB
 from manaflow.schemas import WAREHOUSE
+from manaflow.sources.versioned import PartitionedLog
 from manaflow.sources.warehouse import Warehouse
 from manaflow.streaming import collection_stream as CS
 from manaflow.streaming import page_stream as PS
@@ -62,6 +63,24 @@ def test_collection_stream_equals_batch_across_restart_and_replay(spark, work):
     assert got == batch
     statuses = CB.status_log(wh).read()
     assert statuses.count() == statuses.select("request_id").distinct().count() == 12
+    # A stream with another checkpoint finds every request handled.
+    assert _balances(CS.run_collection_stream(spark, landing, wh, f"{work}/another-ck")) == batch
+
+
+def test_collection_stream_reads_no_earlier_statuses_or_other_cards(spark, work, monkeypatch):
+    requests = _requests(spark).orderBy("received_at").collect()
+    wh, landing = _warehouse(spark, f"{work}/wh"), f"{work}/landing"
+    read, looked_up, checked = [], [], CO.stored_card_keys
+    monkeypatch.setattr(PartitionedLog, "read", lambda self: read.append(self.path))
+    monkeypatch.setattr(CO, "stored_card_keys", lambda cards, sets: looked_up.append(
+        {r.source_id for r in cards.collect()}) or checked(cards, sets))
+    monkeypatch.setattr(CB, "current_balances", lambda wh: None)
+    for k, chunk in enumerate((requests[:6], requests[6:])):
+        # The second run's requests are changed to name one card only.
+        chunk = [(r[0], r[1], r[2] if not k else r[2].replace("c2", "c1"), r[3], r[4]) for r in chunk]
+        spark.createDataFrame(chunk, CS.REQUEST).coalesce(1).write.mode("append").parquet(landing)
+        CS.run_collection_stream(spark, landing, wh, f"{work}/ck")
+    assert read == [] and looked_up == [{"c1", "c2"}, {"c1"}]
 
 
 def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
@@ -72,7 +91,7 @@ def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
     landing = f"{work}/landing"
     stored, ids = wh.read("account"), []
     for chunk, ck in ((rows[:2], "ck"), (rows[2:4], "ck"), (rows[4:], "ck"), ([], "another-ck")):
-        spark.createDataFrame(chunk, SS.SIGNUP).write.mode("append").parquet(landing)
+        spark.createDataFrame(chunk, SS.SIGNUP).coalesce(1).write.mode("append").parquet(landing)
         SS.run_signup_stream(spark, landing, wh, f"{work}/{ck}")
         ids.append(sorted(tuple(r) for r in SS.streamed_accounts(wh).select("username", "id").collect()))
     got = {r["request_id"]: (r["accepted"], r["reason"]) for r in SS.latest_decisions(wh).collect()}
