@@ -7,6 +7,9 @@ columns, so no child ever has to be joined back to its card.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -295,8 +298,8 @@ SELECT DISTINCT * FROM (
 """
 
 
-def one_record_per_id(records: DataFrame) -> DataFrame:
-    """Reduce the feed to one record per card id.
+def one_record_per_id(records: DataFrame, within: str | None = None) -> DataFrame:
+    """Reduce the feed to one record per card id, or per id and value of the column ``within``.
 
     The kept record is the least by (collector_number, image, flavour text),
     NULLs first, with the whole record as the final tie-break so the choice is
@@ -305,16 +308,17 @@ def one_record_per_id(records: DataFrame) -> DataFrame:
     the list of repeated ids is small enough to broadcast.
     """
     cols = records.columns
-    repeated = written(records.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-                       .filter("_n > 1").select("_id"), "repeated-ids")
-    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    keys = ["id"] if within is None else ["id", within]
+    repeated = written(records.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.count(F.lit(1)).alias("_n"))
+                       .filter("_n > 1").drop("_n"), "repeated-ids")
+    same_id = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
     key = F.struct(
         F.col("collector_number").alias("k1"),
         F.col("image_uris.normal").alias("k2"),
         F.col("flavor_text").alias("k3"),
         F.struct(*cols).alias("rec"),
     )
-    least = (records.join(repeated, same_id, "left_semi").groupBy("id").agg(F.min(key).alias("m"))
+    least = (records.join(repeated, same_id, "left_semi").groupBy(*keys).agg(F.min(key).alias("m"))
              .select(*[F.col(f"m.rec.{c}").alias(c) for c in cols]))
     return records.join(repeated, same_id, "left_anti").unionByName(least)
 

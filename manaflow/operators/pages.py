@@ -17,24 +17,35 @@ from manaflow.session import checkpoint_root
 PAGE_COLUMNS = ["set_code", "request_uri", "next_page", "has_more", "fetched_at", "data"]
 
 
+def _latest(pages: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+    """The other small columns of each page's latest landing as ``m``, with how many landings are equal in them."""
+    small = [c for c in ("fetched_at", "set_code", "next_page", "has_more") if c not in key]
+    counted = pages.groupBy(*key, *small).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy(*key).agg(F.max(F.struct(*small, "_n")).alias("m")), small
+
+
+def latest_links(pages: DataFrame, key: tuple[str, ...] = ("request_uri",)) -> DataFrame:
+    """Each page's latest landing without its card records, which are not read."""
+    best, small = _latest(pages, key)
+    return best.select(*key, *(f"m.{c}" for c in small))
+
+
 def latest_landings(pages: DataFrame, key: tuple[str, ...] = ("request_uri",)) -> DataFrame:
     """One row per page ``key``: its landing with the greatest ``fetched_at``.
 
     The winner is picked on the small columns alone (set code, next page and
-    the more-results flag break timestamp ties, greater first, then a hash of the
-    records), then the landings are joined to it. Card arrays pass through an
-    aggregation only where equal landings tie for a page; one of them is kept.
+    the more-results flag break timestamp ties, greater first), then the landings
+    are joined to it. Card arrays are hashed and aggregated only where equal
+    landings tie for a page; the one with the greatest hash is kept.
     """
-    small = [c for c in ("fetched_at", "set_code", "next_page", "has_more", "_hash") if c not in key]
-    pages = pages.withColumn("_hash", F.xxhash64("data"))
-    best = (pages.groupBy(*key, *small).agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy(*key).agg(F.max(F.struct(*small, "_n")).alias("m"))
-            .select(*[F.col(k).alias(f"_w_{k}") for k in key],
-                    *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small], F.col("m._n").alias("_n")))
+    best, small = _latest(pages, key)
+    best = best.select(*[F.col(k).alias(f"_w_{k}") for k in key],
+                       *[F.col(f"m.{c}").alias(f"_w_{c}") for c in small], F.col("m._n").alias("_n"))
     same = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in (*key, *small)]
     once = pages.join(best.filter("_n = 1"), same, "left_semi")
-    tied = pages.join(best.filter("_n > 1"), same, "left_semi").dropDuplicates(list(key))
-    return once.unionByName(tied).select(*PAGE_COLUMNS)
+    tied = pages.join(best.filter("_n > 1"), same, "left_semi").groupBy(*key).agg(
+        F.max_by(F.struct(*PAGE_COLUMNS), F.xxhash64("data")).alias("page")).select("page.*")
+    return once.select(*PAGE_COLUMNS).unionByName(tied)
 
 
 def page_records(landings: DataFrame) -> DataFrame:
@@ -88,8 +99,8 @@ def page_chain_order(pages: DataFrame) -> DataFrame:
     row per page: where chains merge, only the entry with the least step (then
     least head) goes on. Pages only on a cycle are reached from no head.
     """
-    nodes = latest_landings(pages, ("set_code", "request_uri")).select("set_code", F.col("request_uri").alias("node"),
-                                          F.col("next_page").alias("link"))
+    nodes = latest_links(pages, ("set_code", "request_uri")).select(
+        "set_code", F.col("request_uri").alias("node"), F.col("next_page").alias("link"))
     landed = nodes.select("set_code", F.col("node").alias("link"))
     succ = nodes.join(landed, ["set_code", "link"], "left_semi").select(
         "set_code", "node", F.col("link").alias("to"))

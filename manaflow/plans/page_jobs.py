@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from manaflow.operators import catalog as C
 from manaflow.operators import pages as PG
+from manaflow.operators.edits import edited_sets
 from manaflow.session import new_run_folder
 from manaflow.sources import inputs
 
@@ -38,6 +39,11 @@ def stale_set_card_diff_job(spark: SparkSession, folder: str) -> DataFrame:
                                   inputs.stored(spark, folder, "stored_cards"))
 
 
+def edited_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return edited_sets(inputs.card_pages(spark, folder), inputs.set_catalog(spark, folder),
+                       inputs.stored(spark, folder, "stored_sets"), inputs.stored(spark, folder, "stored_cards"))
+
+
 SCAN_CARD_PAGES_SQL = f"""
 WITH st AS ({C.STALE_SETS_SQL}),
 l AS (SELECT * FROM card_pages WHERE set_code IN (SELECT code FROM st)

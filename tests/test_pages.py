@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from manaflow.functions.columns import name_based_uuid, parse_iso_date
 from manaflow.operators import pages as PG
 from manaflow.schemas import CARD_PAGE
+from manaflow.sources import inputs
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -93,3 +95,14 @@ def test_iso_dates_parse_and_invalid_text_fails(spark):
     bad = spark.createDataFrame([("03/02/2020",)], "d string")
     with pytest.raises(Exception):
         bad.select(parse_iso_date("d")).collect()
+
+
+def test_chain_order_reads_no_card_records(spark, data_dir):
+    pages = inputs.card_pages(spark, os.path.join(data_dir, "sf0.001"))
+    links = PG.latest_links(pages, ("set_code", "request_uri"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "request_uri" in plan and "card_faces" not in plan
+    tied = pages.unionByName(pages)
+    assert links.count() == PG.latest_links(tied, ("set_code", "request_uri")).count()
+    assert sorted(map(str, PG.latest_landings(tied).select("request_uri", F.size("data")).collect())) == sorted(
+        map(str, PG.latest_landings(pages).select("request_uri", F.size("data")).collect()))

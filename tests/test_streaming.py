@@ -1,15 +1,17 @@
 import json
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from manaflow.operators import collection as CO
 from manaflow.operators import signups as SU
 from manaflow.plans import collection_batch as CB
-from manaflow.schemas import WAREHOUSE
+from manaflow.schemas import CARD_PAGE, WAREHOUSE
 from manaflow.sources.versioned import PartitionedLog
 from manaflow.sources.warehouse import Warehouse
 from manaflow.streaming import collection_stream as CS
+from manaflow.streaming import missing_pages as MP
 from manaflow.streaming import page_stream as PS
 from manaflow.streaming import signup_stream as SS
 
@@ -104,7 +106,7 @@ def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
 
 
 def test_page_stream_keeps_latest_landing(spark, work):
-    from manaflow.schemas import CARD_PAGE, CARD_RECORD
+    from manaflow.schemas import CARD_RECORD
     rec = lambda i, name: {f.name: None for f in CARD_RECORD.fields} | {
         "id": i, "name": name, "layout": "normal"}
     rows = [("s", "u1", "u2", True, T0, [rec("a", "old"), rec("b", "old")]),
@@ -120,3 +122,23 @@ def test_page_stream_keeps_latest_landing(spark, work):
     for got in (got, PS.run_page_stream(spark, landing, wh, f"{work}/another-ck")):
         assert sorted((r["request_uri"], r["position"], r["id"], r["name"]) for r in got.collect()) == [
             ("u1", 1, "a", "new"), ("u2", 1, "c", "x")]
+
+
+@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4, 5, 6, 7]])
+def test_missing_pages_are_reported_once_however_batches_are_cut(spark, work, cuts):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    rows = [("s", "early", None, False, at(0), None),
+            ("s", "a", "b", True, at(1), None),       # b lands in time
+            ("s", "a2", "early", True, at(1), None),  # landed before it was linked
+            ("s", "b", "never", True, at(11), None),
+            ("t", "b", "late", True, at(12), None),
+            ("t", "c", "never", True, at(13), None),  # not yet overdue in the end
+            ("t", "late", None, True, at(22.5), None),
+            ("s", "b", "never", True, at(22.9), None)]
+    landing, ck, wh = f"{work}/landing", f"{work}/ck", Warehouse(spark, f"{work}/wh")
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        spark.createDataFrame(rows[a:b], CARD_PAGE).coalesce(1).write.mode("append").parquet(landing)
+        if a != 4:  # two files in one run
+            got = MP.run_missing_page_stream(spark, landing, wh, ck)
+    assert sorted((r.set_code, r.missing_uri, r.linked_at.timestamp()) for r in got.collect()) == [
+        ("s", "never", at(11).timestamp()), ("t", "late", at(12).timestamp())]
