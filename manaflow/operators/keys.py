@@ -6,19 +6,61 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from manaflow.session import checkpoint_root, written
+
+#: Bits of the key hashes that a bitmap covers.
+KEY_BITS = 27
 
-from manaflow.session import checkpoint_root
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
+def _key_hash(rows: DataFrame, columns: dict[str, T.DataType]) -> F.Column:
+    return F.pmod(F.xxhash64(*(rows[c].cast(t) for c, t in columns.items())), F.lit(1 << KEY_BITS))
+
+
+def key_bitmap(keys: DataFrame) -> DataFrame:
+    """Which hashes the rows of ``keys`` have, as a bitmap of 16 MB at most, whatever their number.
+
+    Each of its rows (``slot``, ``bits``) covers 32,768 hashes.
+    """
+    hashed = keys.select(_key_hash(keys, {f.name: f.dataType for f in keys.schema}).alias("_hash"))
+    return written(hashed.groupBy(F.bitmap_bucket_number("_hash").alias("slot")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_hash")).alias("bits")), "key-bitmap")
+
+
+def possible_matches(rows: DataFrame, bitmap: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
+    """``rows`` with ``_possible``: false where no key of the bitmap equals ``columns``, true where one may.
+
+    ``columns`` gives the type that each column has among the keys.
+    """
+    place = F.bitmap_bit_position("_hash")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, int(_place % 8)) & 1 = 1")
+    return (rows.withColumn("_hash", _key_hash(rows, columns))
+            .join(F.broadcast(bitmap), F.bitmap_bucket_number("_hash") == F.col("slot"), "left")
+            .withColumns({"_place": place, "_byte": byte})
+            .select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("_possible")))
+
+
 def new_rows(incoming: DataFrame, stored: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Incoming rows whose key matches no stored row, NULLs comparing equal."""
-    keys = stored.select(*[F.col(r).alias(f"_k{i}") for i, (_, r) in enumerate(pairs)]).distinct()
-    cond = reduce(lambda a, b: a & b,
-                  [incoming[l].eqNullSafe(keys[f"_k{i}"]) for i, (l, _) in enumerate(pairs)])
-    return incoming.join(keys, cond, "left_anti")
+    """Incoming rows whose key matches no stored row, NULLs comparing equal.
+
+    A bitmap of the stored keys settles most new rows; only those that may match are joined.
+    """
+    keys = stored.select(*[F.col(r).alias(f"_k{i}") for i, (_, r) in enumerate(pairs)])
+    types = {l: stored.schema[r].dataType for l, r in pairs}
+    marked = written(possible_matches(incoming, key_bitmap(keys), types), "marked-rows")
+    return marked.filter("NOT _possible").unionByName(
+        stored_matches_removed(marked.filter("_possible"), keys.distinct(), pairs)).drop("_possible")
+
+
+def stored_matches_removed(rows: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``rows`` without those whose key is among ``keys`` (columns _k0, _k1, ...)."""
+    return rows.join(keys, null_safe_on(rows, keys, [(l, f"_k{i}") for i, (l, _) in enumerate(pairs)]), "left_anti")
 
 
 def least_id_by(tables: list[DataFrame], key: str, id_col: str = "id",
