@@ -29,10 +29,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from manaflow.llm.components import components
-from manaflow.llm.grams import BASE, TEXT_BYTES, mix, word_sequences
+from manaflow.llm.grams import BASE, mix, word_sequences
 from manaflow.llm.staging import chunks, flat, shuffle_partitions, stage
+from manaflow.operators.keys import key_bitmap, possible_matches
 from manaflow.sources.tables import scan_table
 
 SEQUENCE_WORDS = 5
@@ -41,8 +43,8 @@ MIN_HASHES = 4
 PARITY_BITS = 8  # of a hash, for 256 places
 #: Documents are counted for so many leading bits of a sequence's hash, and the counts summed in so many blocks.
 SLOT_BITS, SLOT_BLOCKS = 23, 128
-#: Links or points up to this number are sent to all tasks instead of moving the texts.
-FEW_ROWS = 2_000
+#: Text worked on at a time; its bytes need about a hundred times their size.
+TEXT_BYTES = (1 << 19) - 1
 
 
 def word_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -77,7 +79,7 @@ def _document_counts(documents: DataFrame) -> np.ndarray:
             held = np.flatnonzero(own)
             if len(held):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([held.astype(np.uint16).tobytes()]), pa.array([own[held].tobytes()])],
+                    [pa.array([block]), pa.array([np.packbits(own > 0).tobytes()]), pa.array([own[held].tobytes()])],
                     ["block", "held", "times"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +87,8 @@ def _document_counts(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for block, held, times in zip(*(batch.column(c) for c in ("block", "held", "times"))):
                 own = total.setdefault(block.as_py(), np.zeros((1 << SLOT_BITS) // SLOT_BLOCKS, np.uint32))
-                own[np.frombuffer(held.as_buffer(), np.uint16)] += np.frombuffer(times.as_buffer(), np.uint32)
+                own[np.flatnonzero(np.unpackbits(np.frombuffer(held.as_buffer(), np.uint8)))] += np.frombuffer(
+                    times.as_buffer(), np.uint32)
         for block, own in total.items():
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own.tobytes()])], ["block", "times"])
     rows = (documents.select("text").mapInArrow(count, "block long, held binary, times binary")
@@ -122,23 +125,18 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
     """For pairs (a, b) of sets, what both ``shared`` and the sizes ``n_a`` and ``n_b``, from the texts."""
-    pairs = stage(spark, pairs.select("a", "b").distinct(), "pairs")
+    pairs = pairs.select("a", "b").distinct()
     one = points.select("set_id", "doc_id")
-    few = pairs.count() <= FEW_ROWS
-
-    def small(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if few else rows
+    ids = stage(spark, pairs.join(one.toDF("a", "id_a"), "a").join(one.toDF("b", "id_b"), "b"), "pair-ids")
+    # Only texts of the pairs leave their place; a few others may share a bit with them.
+    ends = key_bitmap(ids.select(F.col("id_a").alias("doc_id")).unionByName(ids.select(F.col("id_b").alias("doc_id"))))
+    named = stage(spark, possible_matches(documents, ends, {"doc_id": T.LongType()}).filter("_possible").select(
+        "doc_id", "text"), "pair-texts")
 
     def with_text(rows: DataFrame, end: str) -> DataFrame:
-        return documents.select(F.col("doc_id").alias(f"id_{end}"), F.col("text").alias(f"text_{end}")).join(
-            rows, f"id_{end}")
+        return named.select(F.col("doc_id").alias(f"id_{end}"), F.col("text").alias(f"text_{end}")).join(rows, f"id_{end}")
 
-    ids = pairs.join(one.toDF("a", "id_a"), "a").join(one.toDF("b", "id_b"), "b")
-    ids = stage(spark, ids, "pair-ids")
-    if few:  # one scan fetches the texts of both ends
-        ends = ids.select(F.col("id_a").alias("doc_id")).unionByName(ids.select(F.col("id_b").alias("doc_id"))).distinct()
-        documents = stage(spark, documents.join(F.broadcast(ends), "doc_id", "left_semi"), "pair-texts")
-    both = with_text(with_text(small(ids), "a"), "b")
+    both = with_text(with_text(ids, "a"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, held = None, None
@@ -328,9 +326,11 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     stays; rows of one id and different texts stay or go together.
     """
     groups = near_duplicates(spark, documents.select("doc_id", "text"))
-    first = groups.groupBy(F.col("doc_id").alias("first_id")).agg(
+    first = stage(spark, groups.groupBy("doc_id").agg(
         F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
-    ).filter("stays").drop("stays")
-    left = documents.join(stage(spark, first, "first-of-groups"), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return left.filter("rows = 1").unionByName(left.filter("rows > 1").dropDuplicates(["doc_id", "text"])).select(
-        *documents.columns)
+    ).filter("stays").drop("stays"), "first-of-groups")
+    # The documents' columns are kept apart, as they may have any names.
+    left = documents.select(F.col("doc_id"), F.struct("*").alias("document")).join(
+        first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")))
+    once = left.filter("rows > 1").groupBy("doc_id", "document.text").agg(F.first("document").alias("document"))
+    return left.filter("rows = 1").select("document.*").unionByName(once.select("document.*"))
