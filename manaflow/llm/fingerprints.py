@@ -23,11 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from manaflow.llm.grams import RangeHash, mix, word_sequences
+from manaflow.llm.grams import TEXT_BYTES, RangeHash, mix, word_sequences
 from manaflow.llm.staging import chunks, flat, shuffle_partitions, stage
 from manaflow.sources.tables import scan_table
 
 WIDE_LANES, COUNT_LANES, SEQUENCE_WORDS = 8, 256, 3
+#: Texts worked on at a time, as each has lanes of its own.
+SLICE_ROWS = 1000
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +105,7 @@ def compare_with_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Each document's fingerprint, and that of its text with the last third exchanged.
 
     Documents are taken in descending ``doc_id``, null ids last and equal ids by
-    text; the last third of a text gives way to as many characters from the start
+    a hash of the text; the last third of a text gives way to as many characters from the start
     of the next text, the first following the last. A null text is empty, and two
     empty texts are alike (1). A single document follows itself. Other columns are
     ignored.
@@ -121,7 +123,7 @@ def compare_with_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
                 [pa.array([doc_id], pa.int64()), *none, pa.array([part], pa.int32()), pa.array([kind]), pa.array([text])],
                 [*ROW.names, "part", "edge", "text"])
 
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES, SLICE_ROWS):
             ids = batch.column("doc_id").to_pylist()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             if last is None:
@@ -142,11 +144,11 @@ def compare_with_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
             yield _compared([batch.column("doc_id")[0].as_py()] * 2,
                             [batch.column("text")[0].as_py(), batch.column("next_text")[0].as_py()])
 
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text").asc_nulls_first()]
+    order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
     rows = stage(spark, documents.select(F.col("doc_id").cast("long"), "text")
                  .repartitionByRange(shuffle_partitions(spark), *order)
                  .sortWithinPartitions(*order)
-                 .mapInArrow(neighbours, ROW_DDL + ", part int, edge string, text string"), "neighbours")
+                 .mapInArrow(neighbours, ROW_DDL + ", part int, edge string, text string"), "neighbours", "zstd")
     first = rows.filter("edge = 'first'").select("part", F.col("text").alias("next_text"))
     ranges = first.select("part")  # a row for each range that isn't empty
     following = ranges.select("part", F.coalesce(

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from manaflow.session import new_run_folder
 
 
-def stage(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+def stage(spark: SparkSession, rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the session's shared folder as Parquet and read them back.
 
     What was written doesn't change when an executor is lost, and later steps
     don't compute it again.
     """
     path = new_run_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -27,8 +27,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str,
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose ``column`` holds about ``max_bytes`` at most.
+           max_bytes: int = 4 << 20, max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of ``max_rows`` whose ``column`` holds about ``max_bytes`` at most.
 
     A single longer value gets a slice of its own.
     """
@@ -39,7 +39,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str,
         at = 0
         while at < batch.num_rows:
             to = int(np.searchsorted(ends, ends[at] + max_bytes, side="right")) - 1
-            to = min(max(to, at + 1), batch.num_rows)
+            to = min(max(to, at + 1), at + max_rows, batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
 

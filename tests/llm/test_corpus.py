@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -173,11 +174,18 @@ def test_fingerprints_ignore_order_and_add_up(spark, documents, rows):
     assert whole == turned == fingerprints.combine(first, second)
     assert fingerprints.combine(whole, second, -1) == first
     done = fingerprints.compare_with_edits(spark, documents).collect()
-    ordered = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] is not None, r[1]))
-    texts = [r[1] or "" for r in ordered]
-    expected = [(r[0], hashlib.sha256((t[:len(t) - len(t) // 3] + n[:len(t) // 3]).encode()).hexdigest())
-                for r, t, n in zip(ordered, texts, texts[1:] + texts[:1])]
-    assert sorted(((r.doc_id, r.edited_sha256) for r in done), key=repr) == sorted(expected, key=repr)
+
+    def place(row):  # descending ids, nulls last, then Spark's hash of the text
+        digest = 42 if row[1] is None else xxhash.xxh64_intdigest(row[1], 42)
+        return row[0] is None, -(row[0] or 0), digest - (digest >> 63 << 64)
+    ordered = sorted(rows, key=place)
+    texts, expected = [r[1] or "" for r in ordered], []
+    for r, t, following in zip(ordered, texts, texts[1:] + texts[:1]):
+        edited = t[:len(t) - len(t) // 3] + following[:len(t) // 3]
+        of, of_edited, of_next = (fingerprints.vectors([x])[1] for x in (t, edited, following))
+        expected.append((r[0], len(t), hashlib.sha256(edited.encode()).hexdigest(), *fingerprints.fingerprints([t, edited]),
+                         *(float(fingerprints.likeness(of, other)[0]) for other in (of_edited, of_next))))
+    assert sorted(map(tuple, done), key=repr) == sorted(expected, key=repr)
 
 
 def test_likeness_of_very_long_repetitive_texts():
