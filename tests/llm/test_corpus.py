@@ -185,7 +185,9 @@ def test_fingerprints_ignore_order_and_add_up(spark, documents, rows):
         of, of_edited, of_next = (fingerprints.vectors([x])[1] for x in (t, edited, following))
         expected.append((r[0], len(t), hashlib.sha256(edited.encode()).hexdigest(), *fingerprints.fingerprints([t, edited]),
                          *(float(fingerprints.likeness(of, other)[0]) for other in (of_edited, of_next))))
-    assert sorted(map(tuple, done), key=repr) == sorted(expected, key=repr)
+    # Spark breaks long base64 into lines.
+    done = [tuple(v.replace("\r\n", "") if isinstance(v, str) else v for v in r) for r in done]
+    assert sorted(done, key=repr) == sorted(expected, key=repr)
 
 
 def test_likeness_of_very_long_repetitive_texts():
