@@ -18,9 +18,20 @@ from manaflow.llm.staging import stage
 from manaflow.sources.tables import scan_table
 
 
+def _apart(docs: DataFrame, *read: str) -> DataFrame:
+    """``docs`` whose columns but the ones ``read`` have names that no stage uses."""
+    return docs.withColumnsRenamed({c: f"own_{k}" for k, c in enumerate(docs.columns) if c not in read})
+
+
+def _together(rows: DataFrame, docs: DataFrame, *read: str) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return rows.select(*(c if c in read else F.col(f"own_{k}").alias(c) for k, c in enumerate(docs.columns)))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like one of the labelled languages; the others go."""
-    return identify_languages(spark, docs, docs.select("text", "lang")).filter("accepted").select(*docs.columns)
+    judged = identify_languages(spark, _apart(docs, "text"), docs.select("text", "lang"))
+    return _together(judged.filter("accepted"), docs, "text")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,15 +41,17 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without what earlier documents have too; a document with nothing of its own goes."""
-    left = remove_repeats(spark, docs).filter("n_removed < n_bytes OR n_bytes = 0")
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    read = ("doc_id", "text", "n_chars")
+    left = remove_repeats(spark, _apart(docs, *read)).filter("n_removed < n_bytes OR n_bytes = 0")
+    return _together(left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(
+        F.col("n_chars")).cast(docs.schema["n_chars"].dataType)), docs, *read)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as its kind is wanted, which can be never or several times."""
-    mixed = mix_documents(spark, docs, quality_domains(scan_table(spark, folder, "labels")))
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    read = ("doc_id", "text")
+    mixed = mix_documents(spark, _apart(docs, *read), quality_domains(scan_table(spark, folder, "labels")))
+    return _together(mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs, *read)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from manaflow.llm import (fingerprints, languages, length_packing, mixing, near_duplicates, packed_matrices,
                           repeated_passages, url_rules, vector_search, web_archive)
+from manaflow.llm.staging import stage
 from manaflow.llm.token_ids import TokenIds, default_tokenizer
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -251,4 +252,10 @@ def test_pipeline_stages_keep_the_columns_and_take_empty_tables(spark, data_dir)
         assert apply(spark, nothing, folder).columns == documents.columns
         assert apply(spark, nothing, folder).count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, nothing, folder).count() == 0
+    # Columns with names that the stages use themselves come out as they were.
+    clashing = ("rows", "first_id", "score", "n_bytes", "rate", "copy", "copies", "accepted", "own_1")
+    kept = documents.withColumns({c: F.concat(F.lit(c), "doc_id") for c in clashing})
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, apply(spark, kept, folder), "kept")
+    assert kept.count() > 0 and all(r[c] == f"{c}{r.doc_id}" for r in kept.collect() for c in clashing)
     assert corpus_pipeline.run(spark, folder).count() > 0
