@@ -23,6 +23,14 @@ MIN_USERNAME_LENGTH = 6
 MIN_PASSWORD_LENGTH = 6
 
 
+def length_reason(min_username_length: int = MIN_USERNAME_LENGTH,
+                  min_password_length: int = MIN_PASSWORD_LENGTH) -> F.Column:
+    """Why a request fails by itself, whoever else asks for the name; NULL if it doesn't."""
+    short_name = F.col("username").isNull() | (F.length("username") < min_username_length)
+    short_pass = F.col("password_length").isNull() | (F.col("password_length") < min_password_length)
+    return F.when(short_name, F.lit("username_length")).when(short_pass, F.lit("password_length"))
+
+
 def validate_signups(requests: DataFrame, accounts: DataFrame,
                      min_username_length: int = MIN_USERNAME_LENGTH,
                      min_password_length: int = MIN_PASSWORD_LENGTH) -> DataFrame:
@@ -31,17 +39,14 @@ def validate_signups(requests: DataFrame, accounts: DataFrame,
         "request_id", "username", "password_length").withColumn("_name", lower_name("username"))
     taken = (accounts.select(lower_name("username").alias("_name")).distinct()
                                .withColumn("_held", F.lit(True)))
-    short_name = F.col("username").isNull() | (F.length("username") < min_username_length)
-    short_pass = F.col("password_length").isNull() | (
-        F.col("password_length") < min_password_length)
-    checked = req.join(taken, "_name", "left").withColumn(
-        "_candidate", ~short_name & ~short_pass & F.col("_held").isNull())
+    short = length_reason(min_username_length, min_password_length)
+    checked = req.join(taken, "_name", "left").withColumn("_short", short).withColumn(
+        "_candidate", F.col("_short").isNull() & F.col("_held").isNull())
     first = (checked.filter("_candidate").groupBy("_name")
              .agg(F.min("request_id").alias("_first")))
     decided = checked.join(first, "_name", "left")
-    reason = (F.when(short_name, F.lit("username_length"))
-              .when(short_pass, F.lit("password_length"))
-              .when(F.col("_held") | (F.col("request_id") != F.col("_first")), F.lit("taken")))
+    reason = F.coalesce("_short", F.when(
+        F.col("_held") | (F.col("request_id") != F.col("_first")), F.lit("taken")))
     return decided.select("request_id", "username", reason.isNull().alias("accepted"),
                           reason.alias("reason"))
 

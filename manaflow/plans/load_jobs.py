@@ -17,7 +17,7 @@ from manaflow.operators import normalize as N
 from manaflow.operators.catalog import STALE_SETS_SQL, stale_sets
 from manaflow.plans.sync_load import stale_page_records
 from manaflow.schemas import WAREHOUSE
-from manaflow.session import checkpoint_root, new_run_folder
+from manaflow.session import new_run_folder, written
 from manaflow.sources import inputs
 from manaflow.sources.warehouse import Warehouse
 
@@ -46,12 +46,9 @@ class _FeedLoad:
 
     @property
     def one_per_id(self) -> DataFrame:
-        """The feed reduced to one record per id, checkpointed once: cards, faces,
-        parts and type lines all read it."""
-        def build():
-            checkpoint_root(self.spark)
-            return N.one_record_per_id(self.feed).checkpoint(eager=True)
-        return self._get("one", build)
+        """The feed reduced to one record per id, written once: cards, faces, parts and
+        type lines each read their columns of it."""
+        return self._get("one", lambda: written(N.one_record_per_id(self.feed), "feed-one-per-id"))
 
     def set_types(self) -> DataFrame:
         return self._get("set_types", lambda: LD.load_set_types(
@@ -149,8 +146,7 @@ def load_page_cards_job(spark: SparkSession, folder: str) -> DataFrame:
     stored_types = inputs.stored(spark, folder, "stored_set_types")
     records = stale_page_records(inputs.card_pages(spark, folder),
                                  stale_sets(catalog, stored_cards, stored_sets))
-    checkpoint_root(spark)
-    records = records.checkpoint(eager=True)
+    records = written(records, "page-records")
     new_types = LD.load_catalog_set_types(catalog, stored_sets, stored_types)
     all_types = stored_types.select("id", "name").unionByName(new_types)
     new_sets = LD.load_catalog_sets(catalog, stored_sets, all_types)

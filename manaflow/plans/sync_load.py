@@ -65,7 +65,7 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     updated["card_set"] = backfill_set_table(wh, catalog).count()
 
     def step(table: str, delta: DataFrame) -> None:
-        added[table] = wh.append(table, delta).count()
+        added[table] = wh.add(table, delta)
 
     step("set_type", new_types)
     step("card_set", new_sets)

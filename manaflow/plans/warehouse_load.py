@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from manaflow.operators import loads as LD
 from manaflow.operators import normalize as N
 from manaflow.schemas import LOAD_ORDER
+from manaflow.session import written
 from manaflow.sources.warehouse import Warehouse
 
 
@@ -57,7 +58,7 @@ def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse, game_name: st
     added: dict[str, int] = {}
 
     def step(table: str, delta: DataFrame) -> None:
-        added[table] = wh.append(table, delta).count()
+        added[table] = wh.add(table, delta)
         if stop_after == table:
             raise LoadInterrupted(table)
 
@@ -84,8 +85,8 @@ def full_load(spark: SparkSession, feed: DataFrame, wh: Warehouse, game_name: st
 def normalize_feed(spark: SparkSession, feed: DataFrame, out_folder: str) -> DataFrame:
     """Write the feed's eight relations as staging datasets; returns their row counts.
 
-    The feed is read once and kept on executors while the eight relations are
-    written; each count is read back from what was written.
+    The feed is read once and staged as Parquet, of which each relation reads its own
+    columns. Rows are counted while they are written.
     """
     relations = {
         "cards": N.card_rows, "faces": N.card_faces, "parts": N.card_parts,
@@ -93,18 +94,10 @@ def normalize_feed(spark: SparkSession, feed: DataFrame, out_folder: str) -> Dat
         "rarities": N.distinct_rarities, "layouts": N.distinct_layouts,
         "sets": N.sets_from_cards,
     }
-    kept = feed.persist()
-    try:
-        counts = []
-        for name, build in relations.items():
-            path = f"{out_folder.rstrip('/')}/{name}"
-            build(kept).write.parquet(path)
-            counts.append(spark.read.parquet(path).groupBy().count()
-                          .select(F.lit(name).alias("relation"),
-                                  F.col("count").cast("long").alias("n_rows")))
-    finally:
-        kept.unpersist()
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    staged = written(feed, "feed")
+    counts = []
+    for name, build in relations.items():
+        counted = Observation()
+        build(staged).observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{out_folder.rstrip('/')}/{name}")
+        counts.append((name, counted.get["rows"]))
+    return spark.createDataFrame(counts, "relation string, n_rows long")

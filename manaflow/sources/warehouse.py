@@ -17,7 +17,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,12 @@ class Warehouse:
 
     create = append
 
+    def add(self, table: str, rows: DataFrame) -> int:
+        """Append ``rows`` and return their number, which is counted while they are written."""
+        written = Observation()
+        self.append(table, rows.observe(written, F.count(F.lit(1)).alias("rows")))
+        return written.get["rows"]
+
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Write ``rows`` once and read them back, pinning a lazily computed result.
 

@@ -1,8 +1,10 @@
 """Signup requests decided as they arrive.
 
-Every distinct request goes into a ledger under its micro-batch's own key. Who
-holds a name depends only on the requests in the ledger and on the accounts from
-before the stream, so a lower request id that arrives late takes its name back.
+The stream keeps for each name the lowest request that may have it. A request that
+arrives late with a lower id takes the name back, and only the two decisions that
+this changes are written: the new holder's and the former one's. An accepted
+request can be rejected later but not the other way round, so what stands for a
+request is a rejection if there is one.
 
 Each name gets its account in the first micro-batch that brings an acceptable
 request for it. The account keeps its id from then on, whichever request holds
@@ -12,14 +14,17 @@ adds none twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from manaflow.functions.columns import lower_name, name_based_uuid
-from manaflow.operators.collection import distinct_requests
 from manaflow.operators.keys import assign_sequential_ids, max_id
-from manaflow.operators.signups import validate_signups
+from manaflow.operators.signups import length_reason
 from manaflow.sources.versioned import PartitionedLog
 from manaflow.sources.warehouse import Warehouse
 from manaflow.streaming.collection_stream import batch_key
@@ -29,12 +34,17 @@ SIGNUP = T.StructType([
     T.StructField("password_length", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()),
 ])
+DECISION = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("username", T.StringType()),
+    T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType()),
+    T.StructField("new_name", T.BooleanType()),
+])
 # Namespace of the uids of accounts that a stream adds; it tells them from earlier ones.
 STREAMED = "6f0d6f52-3a55-4c35-9d0e-5b8f6c1a7e21"
 
 
-def ledger(wh: Warehouse) -> PartitionedLog:
-    return PartitionedLog(wh.spark, wh.path("signup_ledger"), "batch", SIGNUP, T.StringType())
+def decision_log(wh: Warehouse) -> PartitionedLog:
+    return PartitionedLog(wh.spark, wh.path("signup_decisions"), "batch", DECISION, T.StringType())
 
 
 def _streamed_uid() -> Column:
@@ -48,20 +58,55 @@ def streamed_accounts(wh: Warehouse) -> DataFrame:
 
 def latest_decisions(wh: Warehouse) -> DataFrame:
     """The standing decision of every request that has arrived."""
-    earlier = wh.read("account").filter(~F.col("uid").eqNullSafe(_streamed_uid()))
-    return validate_signups(ledger(wh).read().drop("batch"), earlier)
-
-
-def apply_signup_batch(batch: DataFrame, wh: Warehouse, key: str) -> None:
-    """Put one batch of requests into the ledger and add accounts for the names new to it."""
-    seen = ledger(wh).read().filter(F.col("batch") != key).select("request_id")
-    ledger(wh).write(key, distinct_requests(batch).join(seen, "request_id", "left_anti"))
+    return decision_log(wh).read().groupBy("request_id").agg(
+        F.first("username").alias("username"), F.max("reason").alias("reason")).select(
+        "request_id", "username", F.col("reason").isNull().alias("accepted"), "reason")
+
+
+def _decide(key: tuple, requests: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """New and changed decisions of the requests for one name; the state is the request that holds it."""
+    holder = state.get if state.exists else None
+    new_name = holder is None
+    for batch in requests:
+        if key[1]:  # fails by itself and holds nothing
+            yield batch[["request_id", "username"]].assign(accepted=False, reason=batch["reason"], new_name=False)
+            continue
+        if holder is not None:
+            former = pd.DataFrame([holder], columns=["request_id", "username"])
+            batch = pd.concat([batch[["request_id", "username"]], former], ignore_index=True)
+        first = int(batch["request_id"].idxmin())
+        accepted = batch.index == first
+        lowest = (int(batch["request_id"][first]), batch["username"][first])
+        # A holder that keeps the name has been decided before.
+        known = len(batch) - 1 if holder == lowest else None
+        yield batch[["request_id", "username"]].assign(
+            accepted=accepted, reason=[None if a else "taken" for a in accepted], new_name=accepted & new_name).drop(
+            index=[] if known is None else [known])
+        holder = lowest
+    if holder is not None:
+        state.update(holder)
+
+
+def signup_decisions(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """New and changed decisions of a stream of requests; ``accounts`` are those from before it."""
+    taken = accounts.select(lower_name("username").alias("name")).distinct().withColumn("held", F.lit(True))
+    reason = F.coalesce(length_reason(), F.when(F.col("held"), "taken"))
+    judged = (requests.dropDuplicates(["request_id"]).withColumn("name", lower_name("username"))
+              .join(taken, "name", "left").select("request_id", "username", "name", reason.alias("reason")))
+    # Requests that fail by themselves are grouped by their ids, so that they don't meet in one task.
+    alone = F.when(F.col("reason").isNotNull(), F.col("request_id").cast("string")).otherwise("")
+    return judged.withColumn("alone", alone).groupBy("name", "alone").applyInPandasWithState(
+        _decide, DECISION, "request_id long, username string", "append", GroupStateTimeout.NoTimeout)
+
+
+def add_accounts(wh: Warehouse, decisions: DataFrame) -> None:
+    """An account for each name that the decisions accept for the first time."""
+    first = decisions.filter("new_name").groupBy(lower_name("username").alias("name")).agg(
+        F.min(F.struct("request_id", "username")).alias("first")).select("first.*")
     accounts = wh.read("account")
-    accepted = validate_signups(ledger(wh).version(key), accounts).filter("accepted").select(
-        "request_id", "username")
-    numbered = assign_sequential_ids(accepted, ["request_id"], max_id(accounts))
-    wh.append("account", numbered.select("id", _streamed_uid().alias("uid"), "username",
-                                         F.current_timestamp().alias("created_at")))
+    fresh = first.withColumn("uid", _streamed_uid()).join(accounts.select("uid"), "uid", "left_anti")
+    numbered = assign_sequential_ids(fresh, ["request_id"], max_id(accounts))
+    wh.append("account", numbered.withColumn("created_at", F.current_timestamp()))
 
 
 def run_signup_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
@@ -69,11 +114,14 @@ def run_signup_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoi
     """Decide every signup file landed so far, then stop; returns standing decisions."""
     stream = (spark.readStream.schema(SIGNUP).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
+    earlier = wh.read("account").filter(~F.col("uid").eqNullSafe(_streamed_uid()))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        apply_signup_batch(batch, wh, batch_key(spark, checkpoint, number))
+    def apply(decisions: DataFrame, number: int) -> None:
+        key = batch_key(spark, checkpoint, number)
+        decision_log(wh).write(key, decisions)
+        add_accounts(wh, decision_log(wh).version(key))
 
-    query = (stream.writeStream
+    query = (signup_decisions(stream, earlier).writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

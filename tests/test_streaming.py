@@ -101,6 +101,9 @@ def test_signup_stream_lets_a_late_lower_request_take_the_name(spark, work):
         spark.createDataFrame(rows, SS.SIGNUP), stored).collect()}
     assert got == batch
     assert got[3] == (True, None) and got[5] == (False, "taken")
+    # The late request changes two decisions: its own and that of the request that held the name.
+    late = SS.decision_log(wh).version(CS.batch_key(spark, f"{work}/ck", 1)).filter(F.lower("username") == "newuser")
+    assert sorted((r.request_id, r.accepted) for r in late.collect()) == [(3, True), (5, False)]
     # Accounts keep their ids when a lower request comes late, and when all files are read again.
     assert ids == [[("another", 10), ("newuser", 9)]] * 4
 
