@@ -8,7 +8,7 @@ per-user, per-card quantities. Repeated request ids count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from manaflow.functions.columns import json_string, lower_name
@@ -203,3 +203,44 @@ def collection_set_progress(stored_collection: DataFrame, stored_cards: DataFram
     return owned.join(sets, "set_id").select(
         "user_id", "set_id", "shorthand", "owned_cards", "copies", "set_cards",
         (F.col("owned_cards") / F.col("set_cards")).alias("completion"))
+
+
+def collection_history(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame, stored_sets: DataFrame,
+                       balances: DataFrame) -> DataFrame:
+    """Every accepted item in order of arrival, with the user's quantity of the card after it.
+
+    Items of one request follow their position. A request that was sent late counts when it arrives.
+    """
+    status, items = checked_requests(requests, accounts, stored_cards, stored_sets)
+    arrived = distinct_requests(requests).select("request_id", "received_at")
+    accepted = status.filter("accepted").select("request_id", "user_id").join(arrived, "request_id")
+    changes = items.join(accepted, "request_id").withColumn("card_id", F.col("stored_card_id"))
+    before = balances.groupBy("user_id", "card_id").agg(F.sum("quantity").alias("before"))
+    so_far = F.sum("amount").over(Window.partitionBy("user_id", "card_id").orderBy("received_at", "request_id", "item_pos")
+                                  .rowsBetween(Window.unboundedPreceding, 0))
+    return changes.join(before, ["user_id", "card_id"], "left").select(
+        "request_id", "item_pos", "user_id", "card_id", "received_at", "amount",
+        (F.coalesce("before", F.lit(0)) + so_far).cast("long").alias("balance"))
+
+
+def missing_parts(collection: DataFrame, stored_cards: DataFrame, stored_parts: DataFrame) -> DataFrame:
+    """Cards linked to what a user owns of which they own no printing, by kind of link.
+
+    A card counts as owned by source id, however often it is stored, and another
+    printing is one with the same oracle id.
+    """
+    keys = stored_cards.select(F.col("id").alias("card_id"), "source_id")
+    owned = written(collection.join(keys, "card_id").groupBy("user_id", "source_id").agg(
+        F.sum("quantity").alias("quantity")).filter("quantity > 0").select("user_id", "source_id"), "owned-cards")
+    links = stored_parts.join(keys, "card_id").select("source_id", "component", "related_card").distinct()
+    wanted = owned.join(links, "source_id").groupBy("user_id", "component", "related_card").agg(
+        F.count(F.lit(1)).alias("needed_by"))
+    oracle = stored_cards.filter("oracle_id IS NOT NULL").select("source_id", "oracle_id").distinct()
+    printings = owned.join(oracle, "source_id").select("user_id", "oracle_id").distinct()
+    related = oracle.withColumnRenamed("source_id", "related_card")
+    covered = wanted.select("user_id", "related_card").distinct().join(related, "related_card").join(
+        printings, ["user_id", "oracle_id"], "left_semi").select("user_id", "related_card")
+    have = covered.unionByName(owned.withColumnRenamed("source_id", "related_card")).distinct()
+    names = stored_cards.groupBy(F.col("source_id").alias("related_card")).agg(F.min_by("name", "id").alias("name"))
+    return wanted.join(have, ["user_id", "related_card"], "left_anti").join(names, "related_card", "left").select(
+        "user_id", "component", "related_card", "name", "needed_by")

@@ -161,3 +161,40 @@ SELECT o.user_id, s.id AS set_id, s.shorthand, count(*) AS owned_cards, CAST(sum
        any_value(z.set_cards) AS set_cards, count(*) / any_value(z.set_cards) AS completion
 FROM owned o JOIN stored_sets s ON s.id = o.card_set_id JOIN sizes z ON z.card_set_id = s.id GROUP BY 1, 2, 3
 """
+
+
+def collection_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.collection_history(*(inputs.stored(spark, folder, name) for name in (
+        "collection_requests", "accounts", "stored_cards", "stored_sets", "stored_collection")))
+
+
+def collection_missing_parts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.missing_parts(*(inputs.stored(spark, folder, name) for name in (
+        "stored_collection", "stored_cards", "stored_parts")))
+
+
+COLLECTION_HISTORY_SQL = f"""
+WITH v AS ({VALIDATE_COLLECTION_REQUESTS_SQL}), i AS ({COLLECTION_ITEMS_SQL}),
+k AS (SELECT s.shorthand AS set_code, c.source_id AS card_id, min(c.id) AS id
+      FROM stored_cards c JOIN stored_sets s ON s.id = c.card_set_id GROUP BY ALL),
+r AS (SELECT request_id, any_value(received_at) AS received_at FROM collection_requests GROUP BY ALL),
+b AS (SELECT user_id, card_id, sum(quantity) AS quantity FROM stored_collection GROUP BY ALL),
+n AS (SELECT i.request_id, i.item_pos, v.user_id, k.id AS card_id, r.received_at, i.amount
+      FROM i JOIN v USING (request_id) JOIN k USING (set_code, card_id) JOIN r USING (request_id) WHERE v.accepted)
+SELECT n.*, CAST(coalesce(b.quantity, 0) + sum(amount) OVER (
+         PARTITION BY n.user_id, n.card_id ORDER BY received_at, request_id, item_pos) AS BIGINT) AS balance
+FROM n LEFT JOIN b ON b.user_id = n.user_id AND b.card_id = n.card_id
+"""
+
+COLLECTION_MISSING_PARTS_SQL = """
+WITH o AS (SELECT q.user_id, c.source_id FROM stored_collection q JOIN stored_cards c ON c.id = q.card_id
+           GROUP BY ALL HAVING sum(q.quantity) > 0),
+l AS (SELECT DISTINCT c.source_id, p.component, p.related_card FROM stored_parts p JOIN stored_cards c ON c.id = p.card_id),
+w AS (SELECT o.user_id, l.component, l.related_card, count(*) AS needed_by FROM o JOIN l USING (source_id) GROUP BY ALL)
+SELECT user_id, component, related_card,
+       (SELECT arg_min(name, id) FROM stored_cards c WHERE c.source_id = w.related_card) AS name, needed_by
+FROM w WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.user_id = w.user_id AND o.source_id = w.related_card)
+AND NOT EXISTS (SELECT 1 FROM o JOIN stored_cards a ON a.source_id = o.source_id
+                JOIN stored_cards b ON b.oracle_id = a.oracle_id
+                WHERE o.user_id = w.user_id AND b.source_id = w.related_card)
+"""

@@ -11,11 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from manaflow.operators.documents import DOCUMENT_COLUMNS, card_documents
 from manaflow.plans import collection_batch as CB
 from manaflow.plans import sync_load as SL
 from manaflow.plans import warehouse_load as WL
 from manaflow.schemas import LOAD_ORDER
-from manaflow.session import new_run_folder
+from manaflow.session import new_run_folder, written
 from manaflow.sources import inputs
 from manaflow.sources.warehouse import Warehouse, unique_name
 
@@ -79,3 +80,11 @@ def resume_full_load_job(spark: SparkSession, folder: str, stop_after: str = "ca
         rows.append((table, a.count(), b.count(), same))
     return spark.createDataFrame(
         rows, "table string, rows_resumed long, rows_single long, identical boolean")
+
+
+def card_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a document for each stored card; returns them without their nested faces and links."""
+    documents = card_documents(*(inputs.stored(spark, folder, name) for name in (
+        "stored_cards", "stored_sets", "stored_set_types", "stored_faces", "stored_parts", "stored_type_lines",
+        "stored_card_types")))
+    return written(documents, "card-documents").select(*DOCUMENT_COLUMNS)

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from manaflow.operators import catalog as C
+from manaflow.operators import documents, edits
 from manaflow.operators import normalize as N
 from manaflow.operators import quality as Q
 from manaflow.plans import collection_jobs as CJ
@@ -61,6 +62,9 @@ CASES = [
     (QJ.card_type_usage_job, Q.CARD_TYPE_USAGE_SQL),
     (QJ.type_line_drift_job, Q.TYPE_LINE_DRIFT_SQL),
     (CJ.collection_set_progress_job, CJ.COLLECTION_SET_PROGRESS_SQL),
+    (CJ.collection_history_job, CJ.COLLECTION_HISTORY_SQL),
+    (CJ.collection_missing_parts_job, CJ.COLLECTION_MISSING_PARTS_SQL),
+    (WJ.card_documents_job, documents.CARD_DOCUMENTS_SQL), (PJ.edited_sets_job, edits.EDITED_SETS_SQL),
     (UJ.merge_double_inserts_job, UJ.MERGE_DOUBLE_INSERTS_SQL),
     (UJ.refresh_stored_cards_job, UJ.REFRESH_STORED_CARDS_SQL),
     (CJ.collection_items_job, CJ.COLLECTION_ITEMS_SQL),
