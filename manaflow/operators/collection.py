@@ -244,3 +244,36 @@ def missing_parts(collection: DataFrame, stored_cards: DataFrame, stored_parts:
     names = stored_cards.groupBy(F.col("source_id").alias("related_card")).agg(F.min_by("name", "id").alias("name"))
     return wanted.join(have, ["user_id", "related_card"], "left_anti").join(names, "related_card", "left").select(
         "user_id", "component", "related_card", "name", "needed_by")
+
+
+def explain_rejected_items(requests: DataFrame, accounts: DataFrame, stored_cards: DataFrame, stored_sets: DataFrame,
+                           records: DataFrame) -> DataFrame:
+    """Why items of requests rejected for an unknown card matched none, and the values that would.
+
+    ``records`` is the feed with one record per id. Causes in order: the card is stored
+    under another set, its id was sent in another case, it is in the feed but not
+    loaded yet, or it is unknown.
+    """
+    status, items = checked_requests(requests, accounts, stored_cards, stored_sets)
+    rejected = status.filter("reason = 'unknown_card'").select("request_id")
+    unmatched = items.filter("stored_card_id IS NULL").join(rejected, "request_id", "left_semi").select(
+        "request_id", "item_pos", "set_code", "card_id", F.lower("card_id").alias("_lower"))
+    named = written(unmatched.select("card_id", "_lower").distinct(), "unmatched-cards")
+    lower = named.select("_lower").distinct()
+    sets = stored_sets.select(F.col("id").alias("card_set_id"), F.col("shorthand").alias("set"))
+    stored = stored_cards.select("id", "source_id", "card_set_id", F.lower("source_id").alias("_lower")).join(
+        lower, "_lower", "left_semi")
+    found = stored.join(sets, "card_set_id").select("_lower", F.struct("id", "set", "source_id").alias("card"))
+    same = found.groupBy(F.col("card.source_id").alias("card_id")).agg(F.min("card").alias("same"))
+    other = found.groupBy("_lower").agg(F.min("card").alias("other"))
+    feed = records.select("id", "set", F.lower("id").alias("_lower")).join(lower, "_lower", "left_semi").join(
+        stored.select(F.col("source_id").alias("id")), "id", "left_anti").groupBy("_lower").agg(
+        F.min(F.struct("id", "set")).alias("landed"))
+    causes = written(named.join(same, "card_id", "left").join(other, "_lower", "left").join(feed, "_lower", "left").select(
+        "card_id",
+        F.when(F.col("same").isNotNull(), "wrong_set").when(F.col("other").isNotNull(), "wrong_case")
+        .when(F.col("landed").isNotNull(), "not_loaded").otherwise("unknown").alias("cause"),
+        F.coalesce("same.set", "other.set", "landed.set").alias("right_set"),
+        F.coalesce("same.source_id", "other.source_id", "landed.id").alias("right_card")), "causes")
+    return unmatched.join(causes, "card_id").select(
+        "request_id", "item_pos", "set_code", "card_id", "cause", "right_set", "right_card")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from manaflow.operators import collection as CO
 from manaflow.operators import signups as SU
+from manaflow.operators.normalize import ONE_PER_ID_TIE_BREAK, one_record_per_id
 from manaflow.session import new_run_folder
 from manaflow.sources import inputs
 from manaflow.sources.warehouse import Warehouse
@@ -173,6 +174,10 @@ def collection_missing_parts_job(spark: SparkSession, folder: str) -> DataFrame:
         "stored_collection", "stored_cards", "stored_parts")))
 
 
+def explain_rejected_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.explain_rejected_items(*_collection_inputs(spark, folder), one_record_per_id(inputs.card_feed(spark, folder)))
+
+
 COLLECTION_HISTORY_SQL = f"""
 WITH v AS ({VALIDATE_COLLECTION_REQUESTS_SQL}), i AS ({COLLECTION_ITEMS_SQL}),
 k AS (SELECT s.shorthand AS set_code, c.source_id AS card_id, min(c.id) AS id
@@ -198,3 +203,22 @@ AND NOT EXISTS (SELECT 1 FROM o JOIN stored_cards a ON a.source_id = o.source_id
                 JOIN stored_cards b ON b.oracle_id = a.oracle_id
                 WHERE o.user_id = w.user_id AND b.source_id = w.related_card)
 """
+
+EXPLAIN_REJECTED_ITEMS_SQL = f"""
+WITH v AS ({VALIDATE_COLLECTION_REQUESTS_SQL}), i AS ({COLLECTION_ITEMS_SQL}),
+s AS (SELECT c.id, c.source_id, s.shorthand AS code FROM stored_cards c JOIN stored_sets s ON s.id = c.card_set_id),
+u AS (SELECT i.* FROM i JOIN v USING (request_id) WHERE v.reason = 'unknown_card'
+      AND NOT EXISTS (SELECT 1 FROM s WHERE s.code = i.set_code AND s.source_id = i.card_id)),
+a AS (SELECT source_id, arg_min(code, id) AS code FROM s GROUP BY ALL),
+b AS (SELECT lower(source_id) AS low, arg_min(code, id) AS code, arg_min(source_id, id) AS source_id FROM s GROUP BY ALL),
+f AS (SELECT id, "set" FROM card_feed WHERE id NOT IN (SELECT source_id FROM stored_cards)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY collector_number NULLS FIRST,
+        image_uris.normal NULLS FIRST, flavor_text NULLS FIRST, {ONE_PER_ID_TIE_BREAK}) = 1),
+c AS (SELECT lower(id) AS low, min(id) AS id, arg_min("set", id) AS code FROM f GROUP BY ALL)
+SELECT u.request_id, u.item_pos, u.set_code, u.card_id,
+       CASE WHEN a.code IS NOT NULL THEN 'wrong_set' WHEN b.code IS NOT NULL THEN 'wrong_case'
+            WHEN c.code IS NOT NULL THEN 'not_loaded' ELSE 'unknown' END AS cause,
+       coalesce(a.code, b.code, c.code) AS right_set,
+       CASE WHEN a.code IS NOT NULL THEN a.source_id WHEN b.code IS NOT NULL THEN b.source_id ELSE c.id END AS right_card
+FROM u LEFT JOIN a ON a.source_id = u.card_id LEFT JOIN b ON b.low = lower(u.card_id) LEFT JOIN c ON c.low = lower(u.card_id)
+"""

@@ -64,6 +64,7 @@ CASES = [
     (CJ.collection_set_progress_job, CJ.COLLECTION_SET_PROGRESS_SQL),
     (CJ.collection_history_job, CJ.COLLECTION_HISTORY_SQL),
     (CJ.collection_missing_parts_job, CJ.COLLECTION_MISSING_PARTS_SQL),
+    (CJ.explain_rejected_items_job, CJ.EXPLAIN_REJECTED_ITEMS_SQL),
     (WJ.card_documents_job, documents.CARD_DOCUMENTS_SQL), (PJ.edited_sets_job, edits.EDITED_SETS_SQL),
     (UJ.merge_double_inserts_job, UJ.MERGE_DOUBLE_INSERTS_SQL),
     (UJ.refresh_stored_cards_job, UJ.REFRESH_STORED_CARDS_SQL),
