@@ -279,9 +279,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         groups, "cell", "left").withColumn("component", F.coalesce("component", "cell")), "cell-sizes")
 
     # Regions: cells that could still be linked with a cell of another component.
-    sets = every.filter("n > 0").select("set_id", "doc_id", "rarest", "parities").join(
-        cells.select("set_id", "doc_id", "n", "cell"), ["set_id", "doc_id"]).join(
-        own.select("cell", "component", (F.col("radius") > 0).alias("wide")), "cell")
+    # The small columns are put together first, so that the sequences move once.
+    placed = stage(spark, cells.select("set_id", "doc_id", "n", "cell").join(
+        own.select("cell", "component", (F.col("radius") > 0).alias("wide")), "cell"), "placed-points")
+    sets = every.filter("n > 0").select("set_id", "doc_id", "rarest", "parities").join(placed, ["set_id", "doc_id"])
     met = _meetings(sets, shuffle_partitions(spark))
     size = own.select("cell", "least", "most", "radius")
     met = met.join(size.toDF("a", "least_a", "most_a", "radius_a"), "a").join(
