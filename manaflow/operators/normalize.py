@@ -12,7 +12,6 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from manaflow.functions.columns import blank_to_null, parse_iso_date, split_tokens
 from manaflow.schemas import BULK_CARD, CARD_COLUMNS, CARD_RECORD
