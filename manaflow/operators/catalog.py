@@ -90,7 +90,11 @@ def cards_per_set(stored_cards: DataFrame, stored_sets: DataFrame) -> DataFrame:
     Cards are counted per set id first, so a set holding a large share of all
     cards reaches the join as a single row.
     """
-    per_set_id = stored_cards.groupBy("card_set_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts_by_code(stored_cards.groupBy("card_set_id").agg(F.count(F.lit(1)).alias("_n")), stored_sets)
+
+
+def counts_by_code(per_set_id: DataFrame, stored_sets: DataFrame) -> DataFrame:
+    """Counts ``_n`` per set id as counts per set code."""
     sets = stored_sets.select(F.col("id").alias("card_set_id"), "shorthand")
     return (per_set_id.join(sets, "card_set_id").groupBy("shorthand")
             .agg(F.sum("_n").cast("long").alias("db_count")))
@@ -108,7 +112,11 @@ def stale_sets(catalog: DataFrame, stored_cards: DataFrame, stored_sets: DataFra
     A set with no stored cards has no count and is stale; a NULL-safe
     comparison keeps it (a plain ``!=`` would give NULL and drop it).
     """
-    counts = cards_per_set(stored_cards, stored_sets)
+    return sets_off_count(catalog, cards_per_set(stored_cards, stored_sets))
+
+
+def sets_off_count(catalog: DataFrame, counts: DataFrame) -> DataFrame:
+    """Stale sets by known ``counts`` of stored cards per set code."""
     joined = catalog.distinct().join(counts, catalog["code"] == counts["shorthand"], "left")
     return joined.filter(
         (F.col("card_count") > 0) & ~F.col("db_count").eqNullSafe(F.col("card_count"))

@@ -19,6 +19,7 @@ from manaflow.operators import normalize as N
 from manaflow.operators import pages as PG
 from manaflow.schemas import LOAD_ORDER
 from manaflow.sources.warehouse import Warehouse, unique_name
+from manaflow.plans import set_counts as SC
 from manaflow.plans.sync_jobs import backfill_set_table
 from manaflow.plans.warehouse_load import check_card_sets, stamp_last_updated
 
@@ -45,7 +46,7 @@ def incremental_sync(spark: SparkSession, catalog: DataFrame, pages: DataFrame,
     catalog = wh.stage(catalog.distinct(), "catalog")
     if catalog.isEmpty():
         raise ValueError("the catalog has no set list; nothing was written")
-    stale = wh.stage(C.stale_sets(catalog, wh.read("card"), wh.read("card_set")), "stale-sets")
+    stale = wh.stage(C.sets_off_count(catalog, SC.cards_per_set(wh)), "stale-sets")
     codes = stale.select(F.col("code").alias("set_code")).distinct()
     PG.broken_page_chains(pages.join(codes, "set_code", "left_semi")).write.parquet(
         f"{wh.root}/_reports/broken_page_chains/run={unique_name()}")

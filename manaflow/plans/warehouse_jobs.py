@@ -10,11 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from manaflow.operators.documents import DOCUMENT_COLUMNS, card_documents
 from manaflow.plans import collection_batch as CB
+from manaflow.plans import set_counts as SC
 from manaflow.plans import sync_load as SL
 from manaflow.plans import warehouse_load as WL
+from manaflow.plans.load_jobs import LOAD_CHAIN_SQL
 from manaflow.schemas import LOAD_ORDER
 from manaflow.session import new_run_folder, written
 from manaflow.sources import inputs
@@ -33,6 +36,27 @@ def full_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return WL.full_load(spark, inputs.card_feed(spark, folder), wh, game_name=GAME_NAME)
 
 
+def set_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of each set after a load of the feed, and how many of them the load added.
+
+    Shows which sets a feed has filled up. The stored cards are counted once, before the
+    load; afterwards only the added ones are.
+    """
+    wh = snapshot_warehouse(spark, folder, "set-growth")
+    before = SC.cards_per_set(wh).toDF("_code", "_before")
+    WL.full_load(spark, inputs.card_feed(spark, folder), wh, game_name=GAME_NAME)
+    return SC.cards_per_set(wh).join(before, F.col("shorthand").eqNullSafe(F.col("_code")), "left").select(
+        "shorthand", "db_count", (F.col("db_count") - F.coalesce("_before", F.lit(0))).alias("added"))
+
+
+SET_GROWTH_SQL = f"""WITH {LOAD_CHAIN_SQL}
+SELECT s.shorthand, count(*) AS db_count, count(*) FILTER (c.is_new) AS added
+FROM (SELECT card_set_id, false AS is_new FROM stored_cards
+      UNION ALL SELECT card_set_id, true FROM new_cards) c
+JOIN all_sets s ON c.card_set_id = s.id GROUP BY s.shorthand
+"""
+
+
 def incremental_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = snapshot_warehouse(spark, folder, "incremental-sync")
     return SL.incremental_sync(spark, inputs.set_catalog(spark, folder),

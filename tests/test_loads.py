@@ -3,7 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from manaflow.operators import catalog as C
 from manaflow.operators import quality as Q
+from manaflow.plans import set_counts as SC
 from manaflow.plans import warehouse_load as WL
 from manaflow.schemas import LOAD_ORDER
 from manaflow.sources import inputs
@@ -145,3 +147,21 @@ def test_two_partial_loads_equal_one_full_load_by_natural_key(spark, snapshot, t
     for table in LOAD_ORDER:
         a, b = natural(split, table), natural(whole, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_counts_per_set_follow_loads_without_reading_old_cards(spark, snapshot, tmp_path):
+    wh = fresh(spark, snapshot, tmp_path, "wh")
+
+    def check(parts_read):
+        assert len(SC.uncounted_parts(wh)) == parts_read
+        recount = C.cards_per_set(wh.read("card"), wh.read("card_set"))
+        assert sorted(map(tuple, SC.cards_per_set(wh).collect())) == sorted(map(tuple, recount.collect()))
+        assert SC.uncounted_parts(wh) == []
+
+    check(1)
+    some = wh.stage(wh.read("card").limit(3), "some")
+    wh.append("card", some)
+    wh.append("card", some.limit(0))
+    check(2)
+    wh.replace("card", some)  # a rewritten table is counted anew
+    check(1)

@@ -73,6 +73,7 @@ CASES = [
     (CJ.validate_collection_requests_job, CJ.VALIDATE_COLLECTION_REQUESTS_SQL),
     (CJ.apply_collection_deltas_job, CJ.APPLY_COLLECTION_DELTAS_SQL),
     (CJ.validate_signups_job, CJ.VALIDATE_SIGNUPS_SQL),
+    (WJ.set_growth_job, WJ.SET_GROWTH_SQL),
     (WJ.collection_update_batch_job, CJ.COLLECTION_UPDATE_BATCH_SQL),
 ]
 
