@@ -9,8 +9,8 @@ so they travel as one segment, described by its hash.
 - Of segments that are the same throughout, all but the first are repeats. Equal 64-bit
   hashes and lengths settle that; their bytes are not compared.
 - Where segments share the run but differ, their bytes are fetched and their suffixes
-  are ranked by their first 100 bytes. Of those of equal rank, all but the first are repeats.
-  How long a match is beyond that is not computed.
+  sorted by their first 100 bytes. The nearest smaller positions before and after a suffix in that
+  order give its longest previous factor, cut at 100 bytes; where that is reached, the string is a repeat.
 """
 
 from __future__ import annotations
@@ -91,35 +91,73 @@ def split_repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's rank (equal values share one), and the order that sorts them, ties by position."""
-    order = np.argsort(values, kind="stable")
-    new = np.zeros(len(values), np.int64)
-    new[1:] = values[order][1:] != values[order][:-1]
-    rank = np.empty(len(values), np.int64)
-    rank[order] = np.cumsum(new)
-    return rank, order
+    """Each value's rank (equal values share one), and whether other values equal it."""
+    order = np.argsort(values)
+    new = np.ones(len(values) + 1, bool)
+    new[1:-1] = values[order][1:] != values[order][:-1]
+    rank, shared = np.empty(len(values), np.int64), np.empty(len(values), bool)
+    rank[order] = np.cumsum(new[:-1]) - 1
+    shared[order] = ~(new[:-1] & new[1:])
+    return rank, shared
 
 
-def earlier_matches(data: np.ndarray, starts: np.ndarray, depth: int = LEAST_BYTES) -> np.ndarray:
-    """Of the positions marked in ``starts``, those whose next ``depth`` bytes also start at an earlier one.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the index of the nearest smaller one before it, or -1.
 
-    Suffixes are sorted by ranks of doubled length, to ``depth`` bytes (7 at least) and then by
-    position. So a suffix has an earlier match of ``depth`` bytes exactly where the marked one
-    before it in that order has the same rank. Every marked position has ``depth`` bytes after it.
+    Smallest values of blocks of doubled size are searched, first upwards, then down.
+    """
+    levels = [values]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        pairs = np.minimum(below[:-1:2], below[1::2])
+        levels.append(np.append(pairs, below[-1:]) if len(below) % 2 else pairs)
+    out = np.full(len(values), -1)
+    open_, block = np.arange(len(values)), np.arange(len(values))
+    for height, least in enumerate(levels):
+        found = (block % 2 == 1) & (least[block - 1] < values[open_])
+        own, at = open_[found], block[found] - 1
+        for below in reversed(levels[:height]):
+            right = np.minimum(2 * at + 1, len(below) - 1)
+            at = np.where(below[right] < values[own], right, 2 * at)
+        out[own] = at
+        open_, block = open_[~found], block[~found] // 2
+    return out
+
+
+def longest_previous(data: np.ndarray, starts: np.ndarray, depth: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Positions marked in ``starts`` and how long a match, up to ``depth`` bytes, starts before each.
+
+    Matches of fewer than ``depth`` bytes (7 at least) count as 0, and positions that share their next
+    bytes with no other one are left out. So suffixes are sorted by ranks of doubled length, of which only
+    shared ones are sorted further. In that order, the longest earlier match of a suffix is with the nearest suffix
+    of a smaller position on either side. Every marked position has ``depth`` bytes after it.
     """
     length = 7
     if len(data) < depth:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     packed = np.zeros(len(data) - length + 1, np.int64)
     for k in range(length):
         packed = packed << 8 | data[k:k + len(packed)]
-    rank, order = _ranked(packed)
-    while length < depth:
+    at = np.arange(len(packed))
+    rank, shared = _ranked(packed)
+    while True:
+        at, rank = at[shared], rank[shared]
+        if length == depth:
+            break
         step = min(length, depth - length)
-        rank, order = _ranked(rank[:len(rank) - step] * len(data) + rank[step:])
+        of = np.full(len(data) + step, -1)
+        of[at] = rank
+        both = of[at + step] >= 0
+        at, rank = at[both], rank[both] * len(data) + of[at[both] + step]
+        rank, shared = _ranked(rank)
         length += step
-    order = order[starts[order]]
-    return np.sort(order[1:][rank[order[1:]] == rank[order[:-1]]])
+    at, rank = at[starts[at]], rank[starts[at]]
+    order = np.argsort(rank)
+    at, rank = at[order], rank[order]
+    before, after = previous_smaller(at), len(at) - 1 - previous_smaller(at[::-1])[::-1]
+    matched = (before >= 0) & (rank[before] == rank)
+    matched |= (after < len(at)) & (rank[np.minimum(after, len(at) - 1)] == rank)
+    return at, np.where(matched, depth, 0)
 
 
 def _spans(found: np.ndarray, is_open: bool) -> pa.RecordBatch:
@@ -214,7 +252,8 @@ def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> Da
         of = np.repeat(np.arange(len(place)), size)
         at = np.arange(len(data)) - to[of]
         whole = at < place["strings"][of]  # strings that don't run on into the next segment
-        repeated = earlier_matches(data, whole)
+        position, longest = longest_previous(data, whole)
+        repeated = np.sort(position[longest >= LEAST_BYTES])
         begins = np.ones(len(repeated), bool)
         begins[1:] = (np.diff(repeated) > 1) | (of[repeated][1:] != of[repeated][:-1])
         first = np.flatnonzero(begins)

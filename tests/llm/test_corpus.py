@@ -61,6 +61,19 @@ def test_repeated_passages_match_a_scan_of_all_strings(spark, documents, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id, r.before]
 
 
+def test_longest_previous_factors_match_a_search():
+    rng = np.random.default_rng(9)
+    for size, letters in ((0, 2), (8, 1), (300, 1), (300, 2), (700, 3)):
+        data = rng.integers(97, 97 + letters, size).astype(np.uint8)
+        starts = (np.arange(size) <= size - 9) & (rng.random(size) < 0.8)
+        text, marked = data.tobytes(), np.flatnonzero(starts)
+        expected = [k for k in marked if any(text[j:j + 9] == text[k:k + 9] for j in marked if j < k)]
+        position, longest = repeated_passages.longest_previous(data, starts, 9)
+        assert sorted(position[longest == 9]) == expected and set(longest) <= {0, 9}
+        before = [max((j for j in range(k) if data[j] < data[k]), default=-1) for k in range(size)]
+        assert repeated_passages.previous_smaller(data).tolist() == before
+
+
 def test_near_duplicates_match_all_pairs(spark, rows):
     # x and y share exactly 0.8; z, with the smallest id, takes y into its cell and is too far from x.
     for k in range(100, 130, 3):
