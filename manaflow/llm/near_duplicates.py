@@ -43,6 +43,8 @@ MIN_HASHES = 4
 PARITY_BITS = 8  # of a hash, for 256 places
 #: Documents are counted for so many leading bits of a sequence's hash, and the counts summed in so many blocks.
 SLOT_BITS, SLOT_BLOCKS = 23, 128
+#: Bytes of a sequence's hash that name its region. If regions share a name, more is compared.
+REGION_BYTES = 6
 #: Text worked on at a time; its bytes need about a hundred times their size.
 TEXT_BYTES = (1 << 19) - 1
 
@@ -65,6 +67,18 @@ def _parities(own: np.ndarray) -> bytes:
     return np.packbits(count & 1).tobytes()
 
 
+def _named(regions: np.ndarray) -> np.ndarray:
+    """Rows of ``REGION_BYTES`` bytes for hashes, so that less is moved."""
+    return regions.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - REGION_BYTES:]
+
+
+def _regions(names: np.ndarray) -> np.ndarray:
+    """Numbers for joined names of regions."""
+    out = np.zeros((len(names) // REGION_BYTES, 8), np.uint8)
+    out[:, 8 - REGION_BYTES:] = names.reshape(-1, REGION_BYTES)
+    return out.reshape(-1).view("<u8")
+
+
 def _slots(own: np.ndarray) -> np.ndarray:
     return (own >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -115,7 +129,7 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
                     continue
                 rarest = own[np.argsort(often[_slots(own)], kind="stable")]
                 rows.append((n, _set_id(own), [int(mix(own * s).min().view(np.int64)) for s in seeds],
-                             rarest[:n + (-4 * n // 5) + 1].tobytes(), _parities(own)))
+                             _named(rarest[:n + (-4 * n // 5) + 1]).tobytes(), _parities(own)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())))],
@@ -172,18 +186,20 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "rarest"):
             data, ends = flat(batch.column("rarest"))
-            region = data.view(np.uint64) if len(data) else np.zeros(0, np.uint64)
-            point = np.repeat(np.arange(batch.num_rows), np.diff(ends) // 8)
+            region = _regions(data)
+            point = np.repeat(np.arange(batch.num_rows), np.diff(ends) // REGION_BYTES)
             # Once is enough for each region and cell.
             cell = batch.column("cell").to_numpy()[point]
             size = np.where(batch.column("wide").to_numpy(zero_copy_only=False), -1, batch.column("n").to_numpy())[point]
-            bucket = (region % np.uint64(buckets)).astype(np.int64)
+            bucket = ((region >> np.uint64(64 - 8 * REGION_BYTES)) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((region, cell, bucket))
             keep = np.ones(len(order), bool)
             keep[1:] = (region[order][1:] != region[order][:-1]) | (cell[order][1:] != cell[order][:-1])
             order = order[keep]
             parities = flat(batch.column("parities"))[0].view(np.int64).reshape(batch.num_rows, -1)
-            columns = [region, cell, batch.column("component").to_numpy()[point], size, parities[point]]
+            # Most cells are components of their own, for which the difference compresses to nothing.
+            component = batch.column("component").to_numpy()[point] ^ cell
+            columns = [_named(region), cell, component, size.astype(np.int32), parities[point]]
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
@@ -192,8 +208,10 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         region, cell, component, size, parities = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in names)
-        parities = parities.reshape(len(region), -1)
+            np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+            for c, kind in zip(names, (np.uint8, np.int64, np.int64, np.int32, np.int64)))
+        region, component, parities = _regions(region), component ^ cell, parities.reshape(len(cell), -1)
+        size = size.astype(np.int64)
         order = np.lexsort((cell, region))
         keep = np.ones(len(order), bool)
         keep[1:] = (region[order][1:] != region[order][:-1]) | (cell[order][1:] != cell[order][:-1])

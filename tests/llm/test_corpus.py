@@ -102,10 +102,12 @@ def test_sequences_of_many_documents_come_last(spark):
     table = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(
         F.when(often, F.lit("one two three four five")).otherwise(F.concat_ws("-", F.lit("x"), "id")),
         *(F.concat(F.lit(f" {c}"), "id") for c in "abcd")).alias("text"))
-    shared = near_duplicates.word_sets(pa.array(["one two three four five"]))[0].tobytes()
+    shared = near_duplicates._named(near_duplicates.word_sets(pa.array(["one two three four five"]))[0]).tobytes()
     rarest = near_duplicates._points(spark, table.repartition(4)).filter("n = 5").select("rarest").toArrow()
     assert len(rarest) > 5_000
-    assert not any(shared in (r[:8], r[8:]) for r in rarest.column(0).to_pylist())
+    size = len(shared)
+    assert all(len(r) == 2 * size for r in rarest.column(0).to_pylist())
+    assert not any(shared in (r[:size], r[size:]) for r in rarest.column(0).to_pylist())
 
 
 def test_archive_round_trip_and_single_record(spark, tmp_path):
