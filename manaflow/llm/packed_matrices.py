@@ -73,6 +73,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return out
 
 
+def narrow_ids(ids: np.ndarray) -> np.ndarray:
+    """``ids`` in 16 bits, or an error if one of them needs more."""
+    if len(ids) and ids.max() >= 1 << 16:
+        raise ValueError(f"token id {ids.max()} does not fit into 16 bits; use a smaller vocabulary")
+    return ids.astype("<u2")
+
+
 def pack_matrices(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
                   tokenizer: str | None = None) -> DataFrame:
     """One row for each sequence, ready to be written as training data.
@@ -86,7 +93,7 @@ def pack_matrices(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
 
     Each document's ids end with one 0. Longer ones are cut every ``capacity`` tokens,
     so nothing is lost. A null or empty text is the closing token alone; repeated rows
-    are packed each.
+    are packed each. Token ids of more than 16 bits raise an error.
     """
     path = tokenizer or default_tokenizer()
 
@@ -119,7 +126,7 @@ def pack_matrices(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
 
         for batch in chunks(batches, "text"):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.frombuffer(encode(text or "") + b"\0\0\0\0", "<u4").astype("<u2")
+                ids = narrow_ids(np.frombuffer(encode(text or "") + b"\0\0\0\0", "<u4"))
                 pieces += [(doc_id, at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
                 held += len(ids)
             if held >= BLOCK_TOKENS:

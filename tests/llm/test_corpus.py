@@ -184,6 +184,25 @@ def test_plan_uses_every_length_as_often_as_counted():
     assert len(packed_matrices.best_fit_decreasing(lengths, 2048)) >= lengths.sum() / 2048
 
 
+def test_best_fit_takes_the_fullest_sequence_with_room():
+    lengths, expected = np.random.default_rng(4).integers(1, 101, 400), []
+    for length in sorted(lengths.tolist(), reverse=True):
+        fitting = [s for s in expected if sum(s) + length <= 100]
+        if fitting:
+            max(fitting, key=sum).append(length)
+        else:
+            expected.append([length])
+    got = packed_matrices.best_fit_decreasing(lengths, 100)
+    assert sorted(i for s in got for i in s) == list(range(400))
+    assert sorted(sum(lengths[s]) for s in got) == sorted(map(sum, expected))
+
+
+def test_token_ids_too_large_for_a_matrix_are_refused():
+    assert packed_matrices.narrow_ids(np.array([0, 65535], "<u4")).tolist() == [0, 65535]
+    with pytest.raises(ValueError):
+        packed_matrices.narrow_ids(np.array([1, 65536], "<u4"))
+
+
 def test_fingerprints_ignore_order_and_add_up(spark, documents, rows):
     a, b = "one two three four\nfive six seven", "eight nine ten"
     whole, turned, first, second = fingerprints.fingerprints([f"{a}\n{b}", f"{b}\n{a}", a, b])
