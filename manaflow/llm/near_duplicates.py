@@ -45,6 +45,8 @@ PARITY_BITS = 8  # of a hash, for 256 places
 SLOT_BITS, SLOT_BLOCKS = 23, 128
 #: Bytes of a sequence's hash that name its region. If regions share a name, more is compared.
 REGION_BYTES = 6
+#: Cells that look for others in their regions at a time, and pairs held before they are counted.
+MEETING_CELLS, MEETING_PAIRS = 1 << 16, 1 << 20
 #: Text worked on at a time; its bytes need about a hundred times their size.
 TEXT_BYTES = (1 << 19) - 1
 
@@ -175,6 +177,16 @@ def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pai
                  .withColumn("linked", F.expr("9 * shared >= 4 * (n_a + n_b)")), "distances")
 
 
+def _counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Each pair once, with how often it was found."""
+    a, b = (np.concatenate(end) for end in zip(*pairs))
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    return pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.diff(first, append=len(a)))],
+                                      ["a", "b", "regions"])
+
+
 def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
     """Pairs of cells (a, b) of different components, and how many regions they share.
 
@@ -206,45 +218,44 @@ def _meetings(cells: DataFrame, buckets: int) -> DataFrame:
                 [pa.array(full), *(pa.array([c[order[bounds[k]:bounds[k + 1]]].tobytes() for k in full], pa.binary())
                                    for c in columns)], ["bucket", *names])
 
-    def meet(table: pa.Table) -> pa.Table:
-        region, cell, component, size, parities = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-            for c, kind in zip(names, (np.uint8, np.int64, np.int64, np.int32, np.int64)))
-        region, component, parities = _regions(region), component ^ cell, parities.reshape(len(cell), -1)
-        size = size.astype(np.int64)
-        order = np.lexsort((cell, region))
-        keep = np.ones(len(order), bool)
-        keep[1:] = (region[order][1:] != region[order][:-1]) | (cell[order][1:] != cell[order][:-1])
-        order = order[keep]
-        region, cell, component, size, parities = (c[order] for c in (region, cell, component, size, parities))
-        found: dict[str, list] = {"a": [], "b": [], "regions": []}
-        left = np.arange(len(region))
-        step, waiting, held = 1, [], 0
-
-        def count() -> None:
-            if waiting:
-                pair, times = np.unique(np.concatenate(waiting), axis=0, return_counts=True)
-                for name, column in zip(found, (*pair.T, times)):
-                    found[name].append(column)
-                waiting.clear()
-
-        while len(left := left[left + step < len(region)]):
-            left = left[region[left] == region[left + step]]
-            right = left + step
-            small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            near = (component[left] != component[right]) & ((small < 0) | (5 * small >= 4 * large))
-            single = np.flatnonzero(near & (small > 0))
-            differ = np.bitwise_count(parities[left[single]] ^ parities[right[single]]).sum(axis=1, dtype=np.int64)
-            near[single] = 9 * differ <= small[single] + large[single]
-            if near.any():
-                waiting.append(np.stack([cell[left[near]], cell[right[near]]], axis=1))
-                held += int(near.sum())
-                if held > 2_000_000:
-                    count()
-                    held = 0
-            step += 1
-        count()
-        return pa.table({k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in found.items()})
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received: dict[str, list[bytes]] = {name: [] for name in names}
+        for batch in batches:
+            for name in names:
+                received[name] += batch.column(name).to_pylist()
+
+        def joined(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(received.pop(name)), kind)
+
+        parities = joined("parities", np.int64).reshape(-1, (1 << PARITY_BITS) // 64)
+        region, cell = _regions(joined("region", np.uint8)), joined("cell", np.int64)
+        component, size = joined("component", np.int64) ^ cell, joined("size", np.int32)
+        entry = np.lexsort((cell, region))
+        region, cell = region[entry], cell[entry]
+        keep = np.ones(len(entry), bool)
+        keep[1:] = (region[1:] != region[:-1]) | (cell[1:] != cell[:-1])
+        region, cell, entry = region[keep], cell[keep], entry[keep]
+        waiting, held = [], 0
+        # Each cell looks at those after it in its region, a block of cells at a time.
+        for first in range(0, len(region), MEETING_CELLS):
+            left, step = np.arange(first, min(first + MEETING_CELLS, len(region))), 1
+            while len(left := left[left + step < len(region)]):
+                left = left[region[left] == region[left + step]]
+                one, other = entry[left], entry[left + step]
+                small, large = (f(size[one], size[other]).astype(np.int64) for f in (np.minimum, np.maximum))
+                near = (component[one] != component[other]) & ((small < 0) | (5 * small >= 4 * large))
+                single = np.flatnonzero(near & (small > 0))
+                differ = np.bitwise_count(parities[one[single]] ^ parities[other[single]]).sum(axis=1, dtype=np.int64)
+                near[single] = 9 * differ <= small[single] + large[single]
+                if near.any():
+                    waiting.append((cell[left[near]], cell[left[near] + step]))
+                    held += len(waiting[-1][0])
+                if held > MEETING_PAIRS:
+                    yield _counted(waiting)
+                    waiting, held = [], 0
+                step += 1
+        if waiting:
+            yield _counted(waiting)
 
     dealt = cells.select("rarest", "cell", "component", "n", "wide", "parities").mapInArrow(
         deal, "bucket long, " + ", ".join(f"{c} binary" for c in names))
