@@ -183,6 +183,21 @@ def _excess(above: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return np.maximum(above, 0) / (0.05 + 1 / np.sqrt(np.maximum(letters, 1)))
 
 
+def lowest_hashes(hashes: DataFrame, most: int) -> DataFrame:
+    """The ``most`` lowest of each language's different ``hashes`` (lang, hash), numbered from 1 as ``nth``.
+
+    Hashes are first counted by their leading zeros, so that only about twice as many as
+    wanted are put in order by one task, however many a language has.
+    """
+    above_lowest = F.shiftrightunsigned(F.col("hash").bitwiseXOR(F.lit(-(1 << 63)).cast("long")), 1)
+    sized = hashes.withColumn("bits", F.length(F.bin(above_lowest)))
+    fewer = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    enough = sized.groupBy("lang", "bits").count().withColumn("fewer", fewer).filter(F.col("fewer") < most).groupBy(
+        "lang").agg(F.max("bits").alias("enough"))
+    return sized.join(F.broadcast(enough), "lang").filter("bits <= enough").select("lang", "hash", F.row_number().over(
+        Window.partitionBy("lang").orderBy("hash")).alias("nth")).filter(F.col("nth") <= most)
+
+
 def fit_languages(spark: SparkSession, labelled: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModels:
     """Learn from up to ``most`` different texts of ``labelled`` (text, lang) for each language.
 
@@ -191,8 +206,7 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, most: int = DOCUMENT
     rows = labelled.filter(F.col("text").rlike("\\p{L}") & F.col("lang").isNotNull()).select(
         "lang", "text", F.xxhash64("text").alias("hash"))
     # Copies are dropped by their hashes, so that only the chosen texts are moved.
-    first = rows.select("lang", "hash").distinct().withColumn(
-        "nth", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("nth") <= most)
+    first = lowest_hashes(stage(spark, rows.select("lang", "hash").distinct(), "labelled-hashes"), most)
     chosen = stage(spark, rows.join(F.broadcast(first), ["lang", "hash"]).select("lang", "text", "nth").distinct(),
                    "labelled-texts")
 

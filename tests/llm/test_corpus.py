@@ -260,6 +260,15 @@ def test_languages_learn_as_much_from_repeated_texts(spark):
     assert np.allclose(got, expected)
 
 
+def test_lowest_hashes_match_a_sort(spark):
+    ends = [(-(1 << 63)), -1, 0, 1, (1 << 63) - 1]
+    own = {"en": [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, 3001)] + ends, "de": ends, "fr": [7]}
+    rows = spark.createDataFrame([(lang, h) for lang, hashes in own.items() for h in hashes], "lang string, hash long")
+    for most in (1, 5, 800):
+        got = {(r.lang, r.nth): r.hash for r in languages.lowest_hashes(rows, most).collect()}
+        assert got == {(lang, k + 1): h for lang, hashes in own.items() for k, h in enumerate(sorted(hashes)[:most])}
+
+
 def test_languages_without_letters_or_labels(spark, documents):
     none = documents.select("text", F.lit(None).cast("string").alias("lang"))
     assert {r.lang_pred for r in languages.identify_languages(spark, documents, none).collect()} == {"und"}
