@@ -8,8 +8,8 @@ so they travel as one segment, described by its hash.
 
 - Of segments that are the same throughout, all but the first are repeats. Equal 64-bit
   hashes and lengths settle that; their bytes are not compared.
-- Where segments share the run but differ, their bytes are fetched and their suffixes
-  sorted by their first 100 bytes. The nearest smaller positions before and after a suffix in that
+- Where segments differ but share the run and the 38 bytes on one side of it, as strings that
+  match across them must, their bytes are fetched and their suffixes sorted by their first 100 bytes. The nearest smaller positions before and after a suffix in that
   order give its longest previous factor, cut at 100 bytes; where that is reached, the string is a repeat.
 """
 
@@ -29,11 +29,14 @@ from manaflow.llm.staging import chunks, flat, shuffle_partitions
 from manaflow.sources.tables import scan_table
 
 LEAST_BYTES, RUN_BYTES = 100, 24
+#: A string has at least so many bytes before its run or after it.
+SIDE_BYTES = (LEAST_BYTES - RUN_BYTES + 1) // 2
 LOWEST_ID = -(1 << 63)
-#: A segment: its run, the hash of its bytes, document, tie-break, first string's start, number of strings,
-#: and whether the run may stand in it more than once, so that its own strings can be equal.
-SEGMENT = np.dtype([("run", "<u8"), ("content", "<u8"), ("doc_id", "<i8"), ("tie", "<i4"), ("start", "<i4"),
-                    ("strings", "<i4"), ("looped", "?")])
+#: A segment: its run, the hash of its bytes, those of the run with ``SIDE_BYTES`` before and after it (0 if the
+#: segment has fewer there), document, tie-break, first string's start, number of strings, and whether the run may
+#: stand in it more than once, so that its own strings can be equal.
+SEGMENT = np.dtype([("run", "<u4"), ("content", "<u8"), ("before", "<u4"), ("after", "<u4"), ("doc_id", "<i8"),
+                    ("tie", "<i4"), ("start", "<i4"), ("strings", "<i4"), ("looped", "?")])
 PLACE = ["doc_id", "tie", "start"]
 SPANS = "doc_id long, tie int, start int, strings int, run long, open boolean"
 
@@ -72,8 +75,15 @@ def segments(data: np.ndarray, offsets: np.ndarray, doc_id: np.ndarray, tie: np.
     ends[:-1] &= ~valid[1:] | (least[1:] != least[:-1])
     last = np.flatnonzero(ends)
     text = np.searchsorted(offsets, first, side="right") - 1
+    at = np.searchsorted(smallest, last)
+    while (other := runs[smallest[at]] != least[first]).any():
+        at += other
+    at = smallest[at]
     out = np.zeros(len(first), SEGMENT)
-    out["run"], out["content"] = least[first], hashes(first, last + LEAST_BYTES)
+    out["run"], out["content"] = least[first].astype(np.uint32), hashes(first, last + LEAST_BYTES)
+    for side, begin, end in (("before", at - SIDE_BYTES, at + RUN_BYTES), ("after", at, at + RUN_BYTES + SIDE_BYTES)):
+        held = (begin >= first) & (end <= last + LEAST_BYTES)
+        out[side][held] = hashes(begin[held], end[held]).astype(np.uint32) | np.uint32(1)
     out["doc_id"], out["tie"], out["start"] = doc_id[text], tie[text], first - offsets[text]
     out["strings"], out["looped"] = last - first + 1, loops[last + wanted] > loops[first]
     return out
@@ -160,10 +170,39 @@ def longest_previous(data: np.ndarray, starts: np.ndarray, depth: int = LEAST_BY
     return at, np.where(matched, depth, 0)
 
 
+def may_match(found: np.ndarray) -> np.ndarray:
+    """Which of these different segments can hold a string that also stands elsewhere in them."""
+    run = found["run"].astype(np.uint64) << np.uint64(32)
+    out = np.isin(found["run"], found["run"][found["looped"]])
+    for side in ("before", "after"):
+        out |= _ranked(run | found[side])[1] & (found[side] > 0)
+    return out
+
+
+def pack_columns(found: np.ndarray) -> bytes:
+    """Segments column by column, and of each column all first bytes, all second ones and so on, to compress better."""
+    return b"".join(np.ascontiguousarray(found[c]).view(np.uint8).reshape(len(found), SEGMENT[c].itemsize).T.tobytes()
+                    for c in SEGMENT.names)
+
+
+def unpack_columns(packed: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.zeros(0, SEGMENT)]
+    for value in packed:
+        raw = np.frombuffer(value.as_buffer(), np.uint8)
+        part = np.zeros(len(raw) // SEGMENT.itemsize, SEGMENT)
+        at = 0
+        for c in SEGMENT.names:
+            to = at + len(part) * SEGMENT[c].itemsize
+            part[c] = np.frombuffer(raw[at:to].reshape(SEGMENT[c].itemsize, len(part)).T.tobytes(), SEGMENT[c])
+            at = to
+        parts.append(part)
+    return np.concatenate(parts)
+
+
 def _spans(found: np.ndarray, is_open: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [*(pa.array(np.ascontiguousarray(found[c])) for c in (*PLACE, "strings")),
-         pa.array(np.ascontiguousarray(found["run"]).view(np.int64)), pa.array(np.full(len(found), is_open))],
+         pa.array(found["run"].astype(np.int64)), pa.array(np.full(len(found), is_open))],
         [*PLACE, "strings", "run", "open"])
 
 
@@ -174,36 +213,19 @@ def _segment_spans(documents: DataFrame, buckets: int) -> DataFrame:
             first, repeats = split_repeats(np.concatenate([
                 segments(*flat(part.column("text")), part.column("doc_id").to_numpy(), part.column("tie").to_numpy())
                 for part in chunks([batch], "text", TEXT_BYTES)]))
-            dealt = [x[np.argsort(x["run"] % np.uint64(buckets), kind="stable")] for x in (first, repeats)]
-            bounds = [np.searchsorted(x["run"] % np.uint64(buckets), np.arange(buckets + 1)) for x in dealt]
+            dealt = [x[np.lexsort([x["doc_id"], x["run"] % buckets])] for x in (first, repeats)]
+            bounds = [np.searchsorted(x["run"] % buckets, np.arange(buckets + 1)) for x in dealt]
             for k in range(buckets):
                 own, known = (x[b[k]:b[k + 1]] for x, b in zip(dealt, bounds))
                 if len(own) or len(known):
-                    # Column by column, which compresses better in the shuffle.
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([k]), *(pa.array([b"".join(x[c].tobytes() for c in SEGMENT.names)], pa.binary())
-                                          for x in (own, known))], ["bucket", "own", "known"])
-
-    def columns(packed: pa.ChunkedArray) -> np.ndarray:
-        parts = []
-        for value in packed:
-            raw = value.as_buffer()
-            part = np.zeros(len(raw) // SEGMENT.itemsize, SEGMENT)
-            at = 0
-            for c in SEGMENT.names:
-                part[c] = np.frombuffer(raw, SEGMENT[c], len(part), at)
-                at += len(part) * SEGMENT[c].itemsize
-            parts.append(part)
-        return np.concatenate(parts)
+                        [pa.array([k]), *(pa.array([pack_columns(x)], pa.binary()) for x in (own, known))],
+                        ["bucket", "own", "known"])
 
     def compare(table: pa.Table) -> pa.Table:
-        first, repeats = split_repeats(columns(table.column("own")))
-        run = first["run"]
-        shared = np.zeros(len(run), bool)
-        shared[1:] = run[1:] == run[:-1]
-        shared[:-1] |= shared[1:]
-        return pa.Table.from_batches([_spans(repeats, False), _spans(columns(table.column("known")), False),
-                                      _spans(first[shared | first["looped"]], True)])
+        first, repeats = split_repeats(unpack_columns(table.column("own")))
+        return pa.Table.from_batches([_spans(repeats, False), _spans(unpack_columns(table.column("known")), False),
+                                      _spans(first[may_match(first)], True)])
 
     return documents.mapInArrow(deal, "bucket long, own binary, known binary").groupBy("bucket").applyInArrow(
         compare, SPANS)
@@ -221,7 +243,7 @@ def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> Da
             size = np.diff(spans.offsets.to_numpy())
             row = np.repeat(np.arange(batch.num_rows), size)
             start, strings, run = (c.to_numpy() for c in spans.flatten().flatten())
-            bucket = run.view(np.uint64) % np.uint64(buckets)
+            bucket = run % buckets
             begin = offsets[row] + start
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -230,7 +252,7 @@ def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> Da
                 place = np.zeros(len(own), SEGMENT)
                 place["doc_id"] = batch.column("doc_id").to_numpy()[row[own]]
                 place["tie"] = batch.column("tie").to_numpy()[row[own]]
-                place["start"], place["strings"], place["run"] = start[own], strings[own], run[own].view(np.uint64)
+                place["start"], place["strings"], place["run"] = start[own], strings[own], run[own]
                 text = b"".join(data[a:b].tobytes() for a, b in zip(
                     begin[own], begin[own] + strings[own] + LEAST_BYTES - 1))
                 yield pa.RecordBatch.from_arrays(
@@ -262,7 +284,7 @@ def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> Da
         out["strings"] = np.diff(np.append(first, len(repeated)))
         return pa.Table.from_batches([_spans(out, False)])
 
-    texts = documents.join(wanted, ["doc_id", "tie"]).select("doc_id", "tie", "text", "spans")
+    texts = documents.join(wanted, ["doc_id", "tie"])
     return texts.mapInArrow(fetch, "bucket long, places binary, text binary").groupBy("bucket").applyInArrow(
         compare, SPANS)
 
@@ -285,9 +307,10 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     tie = F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
     keyed = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), "text",
                              key.alias("doc_id"), tie.alias("tie"))
-    texts = keyed.select("doc_id", "tie", "text")
-    found = _segment_spans(texts, buckets)
-    repeats = found.filter("NOT open").unionByName(_partial_repeats(texts, found, buckets)).groupBy("doc_id", "tie").agg(
+    found = _segment_spans(keyed.select("doc_id", "tie", "text"), buckets)
+    # Both joins below read all columns of the same rows, so that Spark moves the texts only once.
+    dealt = keyed.repartition("doc_id", "tie")
+    repeats = found.filter("NOT open").unionByName(_partial_repeats(dealt, found, buckets)).groupBy("doc_id", "tie").agg(
         F.collect_list(F.struct("start", "strings")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +338,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     schema = T.StructType([keyed.schema["row"], T.StructField("text", T.StringType())]
                           + T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields)
     none = F.array().cast("array<struct<start:int,strings:int>>")
-    done = keyed.join(repeats, ["doc_id", "tie"], "left").select(
+    done = dealt.join(repeats, ["doc_id", "tie"], "left").select(
         "row", "text", F.coalesce("spans", none).alias("spans")).mapInArrow(cut, schema)
     return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns], *new)
 

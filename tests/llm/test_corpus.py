@@ -61,6 +61,37 @@ def test_repeated_passages_match_a_scan_of_all_strings(spark, documents, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id, r.before]
 
 
+def test_only_long_common_passages_are_compared():
+    # Made-up random letters: the texts share 60 bytes, or 100.
+    rng = np.random.default_rng(5)
+    own = rng.integers(97, 123, 900).astype(np.uint8)
+    for length, compared in ((60, False), (100, True)):
+        data = own.copy()
+        data[600:600 + length] = data[200:200 + length]
+        found = repeated_passages.segments(data, np.array([0, 450, 900]), np.arange(2), np.zeros(2, np.int32))
+        assert len(set(found["run"])) < len(found)
+        assert repeated_passages.may_match(found).any() == compared
+        packed = pa.chunked_array([pa.array([repeated_passages.pack_columns(found)], pa.binary())])
+        assert (repeated_passages.unpack_columns(packed) == found).all()
+
+
+def test_texts_are_moved_once_to_find_and_cut_repeats(spark):
+    # Made-up texts that have a passage in common, too many to be sent to every task.
+    passage = prose(7, 40)
+    texts = spark.createDataFrame([(k, f"{k} {passage} {k * k}") for k in range(40)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        done = repeated_passages.remove_repeats(spark, texts)
+        assert done.filter("n_removed > 0").count() == 39
+        done.collect()
+        plan = done._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [line for line in plan.split("Initial Plan")[0].splitlines() if "REPARTITION_BY_COL" in line]
+    assert sorted("ReusedExchange" in line for line in moved) == [False, True]
+
+
 def test_longest_previous_factors_match_a_search():
     rng = np.random.default_rng(9)
     for size, letters in ((0, 2), (8, 1), (300, 1), (300, 2), (700, 3)):
