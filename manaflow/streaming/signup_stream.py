@@ -42,6 +42,9 @@ DECISION = T.StructType([
 # Namespace of the uids of accounts that a stream adds; it tells them from earlier ones.
 STREAMED = "6f0d6f52-3a55-4c35-9d0e-5b8f6c1a7e21"
 
+#: Groups that requests which fail by themselves are dealt to.
+REJECTED_GROUPS = 1024
+
 
 def decision_log(wh: Warehouse) -> PartitionedLog:
     return PartitionedLog(wh.spark, wh.path("signup_decisions"), "batch", DECISION, T.StringType())
@@ -63,25 +66,30 @@ def latest_decisions(wh: Warehouse) -> DataFrame:
         "request_id", "username", F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def _decisions(ids: list, names: list, accepted: list[bool], reasons: list, new_name: bool) -> pd.DataFrame:
+    return pd.DataFrame({"request_id": ids, "username": names, "accepted": accepted, "reason": reasons,
+                         "new_name": [a and new_name for a in accepted]})
+
+
 def _decide(key: tuple, requests: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """New and changed decisions of the requests for one name; the state is the request that holds it."""
     holder = state.get if state.exists else None
     new_name = holder is None
     for batch in requests:
-        if key[1]:  # fails by itself and holds nothing
-            yield batch[["request_id", "username"]].assign(accepted=False, reason=batch["reason"], new_name=False)
+        # Names are many and their requests few, for which lists are much faster than operations on columns.
+        ids, names = batch["request_id"].tolist(), batch["username"].tolist()
+        if key[1]:  # fail by themselves and hold nothing
+            yield _decisions(ids, names, [False] * len(ids), batch["reason"].tolist(), False)
             continue
         if holder is not None:
-            former = pd.DataFrame([holder], columns=["request_id", "username"])
-            batch = pd.concat([batch[["request_id", "username"]], former], ignore_index=True)
-        first = int(batch["request_id"].idxmin())
-        accepted = batch.index == first
-        lowest = (int(batch["request_id"][first]), batch["username"][first])
-        # A holder that keeps the name has been decided before.
-        known = len(batch) - 1 if holder == lowest else None
-        yield batch[["request_id", "username"]].assign(
-            accepted=accepted, reason=[None if a else "taken" for a in accepted], new_name=accepted & new_name).drop(
-            index=[] if known is None else [known])
+            ids.append(holder[0])
+            names.append(holder[1])
+        first = min(range(len(ids)), key=lambda k: (ids[k] != ids[k], ids[k]))
+        lowest = (int(ids[first]), names[first])
+        if holder == lowest:  # keeps the name, which has been decided before
+            del ids[-1], names[-1]
+        accepted = [k == first for k in range(len(ids))]
+        yield _decisions(ids, names, accepted, [None if a else "taken" for a in accepted], new_name)
         holder = lowest
     if holder is not None:
         state.update(holder)
@@ -93,9 +101,11 @@ def signup_decisions(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     reason = F.coalesce(length_reason(), F.when(F.col("held"), "taken"))
     judged = (requests.dropDuplicates(["request_id"]).withColumn("name", lower_name("username"))
               .join(taken, "name", "left").select("request_id", "username", "name", reason.alias("reason")))
-    # Requests that fail by themselves are grouped by their ids, so that they don't meet in one task.
-    alone = F.when(F.col("reason").isNotNull(), F.col("request_id").cast("string")).otherwise("")
-    return judged.withColumn("alone", alone).groupBy("name", "alone").applyInPandasWithState(
+    # Requests that fail by themselves are dealt out by their ids: one group each would take long, one in all a single task.
+    fails = F.col("reason").isNotNull()
+    dealt = F.pmod(F.xxhash64("request_id"), F.lit(REJECTED_GROUPS)).cast("string")
+    return judged.withColumn("name", F.when(~fails, F.col("name"))).withColumn(
+        "alone", F.when(fails, dealt).otherwise("")).groupBy("name", "alone").applyInPandasWithState(
         _decide, DECISION, "request_id long, username string", "append", GroupStateTimeout.NoTimeout)
 
 
