@@ -108,6 +108,17 @@ def assign_sequential_ids(rows: DataFrame, order_by: list[str], start_after: int
     return numbered.select(id_col, *[c for c in cols if c != id_col])
 
 
+def rows_digest(rows: DataFrame) -> tuple:
+    """The number of rows and sums of two 64-bit hashes of each; equal for tables that hold the same rows as often.
+
+    The order of the rows doesn't matter, NULLs are equal, and no rows are moved to find out. Different tables agree
+    with a chance of about one in 2**128.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *rows.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(rows.agg(F.count(F.lit(1)), *sums).first())
+
+
 def unmatched_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows occurring exactly once across both inputs, NULLs equal.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manaflow.operators.documents import DOCUMENT_COLUMNS, card_documents
+from manaflow.operators.keys import rows_digest
 from manaflow.plans import collection_batch as CB
 from manaflow.plans import set_counts as SC
 from manaflow.plans import sync_load as SL
@@ -99,9 +100,8 @@ def resume_full_load_job(spark: SparkSession, folder: str, stop_after: str = "ca
     WL.full_load(spark, feed, single, game_name=GAME_NAME, run_ts=run_ts)
     rows = []
     for table in LOAD_ORDER:
-        a, b = resumed.read(table), single.read(table)
-        same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-        rows.append((table, a.count(), b.count(), same))
+        a, b = rows_digest(resumed.read(table)), rows_digest(single.read(table))
+        rows.append((table, a[0], b[0], a == b))
     return spark.createDataFrame(
         rows, "table string, rows_resumed long, rows_single long, identical boolean")
 

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from manaflow.operators import keys
 from manaflow.operators import catalog as C
 from manaflow.operators import quality as Q
 from manaflow.plans import set_counts as SC
@@ -165,3 +166,11 @@ def test_counts_per_set_follow_loads_without_reading_old_cards(spark, snapshot,
     check(2)
     wh.replace("card", some)  # a rewritten table is counted anew
     check(1)
+
+
+def test_digest_tells_tables_apart_that_differ_in_rows_nulls_or_repeats(spark):
+    digest = lambda rows: keys.rows_digest(spark.createDataFrame(rows, "a string, b string").repartition(3))
+    same = [("x", None), ("y", "z"), ("y", "z")]
+    assert digest(same) == digest(same[::-1])
+    for other in ([(None, "x"), *same[1:]], same[:2], [same[0], *same[:2]], [("x", ""), *same[1:]]):
+        assert digest(other) != digest(same)
