@@ -14,7 +14,7 @@ from manaflow.llm.length_packing import pack_documents
 from manaflow.llm.mixing import mix_documents, quality_domains
 from manaflow.llm.near_duplicates import keep_one_of_each
 from manaflow.llm.repeated_passages import remove_repeats
-from manaflow.llm.staging import stage
+from manaflow.llm.staging import stage_result
 from manaflow.sources.tables import scan_table
 
 
@@ -69,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` of ``folder``, each one's result written before the next reads it."""
-    docs = scan_table(spark, folder, "documents")
-    for name, apply in STAGES:
-        docs = stage(spark, apply(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    """All stages over the ``documents`` of ``folder``, each one's result written before the next reads it.
+
+    What a stage has read or written for itself is removed once its result is written.
+    """
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return scan_table(spark, folder, "documents")
+        *earlier, (name, apply) = stages
+        return stage_result(spark, lambda: apply(spark, after(earlier), folder), name.replace(" ", "-"))
+    return after(STAGES)

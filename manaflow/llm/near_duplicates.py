@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from manaflow.llm.components import components
 from manaflow.llm.grams import BASE, mix, word_sequences
-from manaflow.llm.staging import chunks, flat, shuffle_partitions, stage
+from manaflow.llm.staging import chunks, flat, shuffle_partitions, small_batches, stage, stage_result
 from manaflow.operators.keys import key_bitmap, possible_matches
 from manaflow.sources.tables import scan_table
 
@@ -107,8 +107,9 @@ def _document_counts(documents: DataFrame) -> np.ndarray:
                     times.as_buffer(), np.uint32)
         for block, own in total.items():
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own.tobytes()])], ["block", "times"])
-    rows = (documents.select("text").mapInArrow(count, "block long, held binary, times binary")
-            .repartition("block").mapInArrow(add, "block long, times binary").toArrow())
+    with small_batches(documents.sparkSession):
+        rows = (documents.select("text").mapInArrow(count, "block long, held binary, times binary")
+                .repartition("block").mapInArrow(add, "block long, times binary").toArrow())
     out = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint32)
     for block, times in zip(rows.column("block").to_pylist(), rows.column("times")):
         out[block] = np.frombuffer(times.as_buffer(), np.uint32)
@@ -355,8 +356,7 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     Texts without words are in no group and stay. Of rows that repeat an id and its text one
     stays; rows of one id and different texts stay or go together.
     """
-    groups = near_duplicates(spark, documents.select("doc_id", "text"))
-    first = stage(spark, groups.groupBy("doc_id").agg(
+    first = stage_result(spark, lambda: near_duplicates(spark, documents.select("doc_id", "text")).groupBy("doc_id").agg(
         F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
     ).filter("stays").drop("stays"), "first-of-groups")
     # The documents' columns are kept apart, as they may have any names.

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from manaflow.llm.grams import TEXT_BYTES, RangeHash
-from manaflow.llm.staging import chunks, flat, shuffle_partitions
+from manaflow.llm.grams import RangeHash
+from manaflow.llm.staging import chunks, flat, shuffle_partitions, stage
+from manaflow.operators.keys import key_bitmap, possible_matches
 from manaflow.sources.tables import scan_table
 
 LEAST_BYTES, RUN_BYTES = 100, 24
@@ -38,6 +39,8 @@ LOWEST_ID = -(1 << 63)
 SEGMENT = np.dtype([("run", "<u4"), ("content", "<u8"), ("before", "<u4"), ("after", "<u4"), ("doc_id", "<i8"),
                     ("tie", "<i4"), ("start", "<i4"), ("strings", "<i4"), ("looped", "?")])
 PLACE = ["doc_id", "tie", "start"]
+#: Text worked on at a time; its bytes need about a hundred times their size.
+TEXT_BYTES = (1 << 18) - 1
 SPANS = "doc_id long, tie int, start int, strings int, run long, open boolean"
 
 
@@ -231,6 +234,37 @@ def _segment_spans(documents: DataFrame, buckets: int) -> DataFrame:
         compare, SPANS)
 
 
+def _run_slices(run: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+    """Slices of sorted runs with about ``TEXT_BYTES`` of text at most, each run whole: others can't match it."""
+    ends = np.append(np.flatnonzero(run[1:] != run[:-1]) + 1, len(run))
+    text = np.concatenate([[0], np.cumsum(size)])
+    out, at = [], 0
+    while at < len(run):
+        fits = np.searchsorted(text[ends], text[at] + TEXT_BYTES, side="right") - 1
+        to = int(ends[max(fits, np.searchsorted(ends, at, side="right"))])
+        out.append((at, to))
+        at = to
+    return out
+
+
+def _repeated_strings(data: np.ndarray, place: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Strings of these segments, in order of place within each run, that start earlier in another one."""
+    to = np.cumsum(size) - size
+    data = data[np.repeat(begin - to, size) + np.arange(size.sum())]
+    of = np.repeat(np.arange(len(place)), size)
+    at = np.arange(len(data)) - to[of]
+    whole = at < place["strings"][of]  # strings that don't run on into the next segment
+    position, longest = longest_previous(data, whole)
+    repeated = np.sort(position[longest >= LEAST_BYTES])
+    begins = np.ones(len(repeated), bool)
+    begins[1:] = (np.diff(repeated) > 1) | (of[repeated][1:] != of[repeated][:-1])
+    first = np.flatnonzero(begins)
+    out = place[of[repeated[first]]].copy()
+    out["start"] += at[repeated[first]].astype(np.int32)
+    out["strings"] = np.diff(np.append(first, len(repeated)))
+    return out
+
+
 def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> DataFrame:
     """Single strings of open segments that start earlier in another one."""
     wanted = spans.filter("open").groupBy("doc_id", "tie").agg(
@@ -262,27 +296,16 @@ def _partial_repeats(documents: DataFrame, spans: DataFrame, buckets: int) -> Da
     def compare(table: pa.Table) -> pa.Table:
         place = np.frombuffer(b"".join(table.column("places").to_pylist()), SEGMENT)
         data = np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8)
-        size = place["strings"] + LEAST_BYTES - 1
+        size = place["strings"].astype(np.int64) + LEAST_BYTES - 1
         begin = np.cumsum(size) - size
-        order = np.lexsort([place[c] for c in reversed(PLACE)])
+        columns = ["run", *PLACE]
+        order = np.lexsort([place[c] for c in reversed(columns)])
         keep = np.ones(len(order), bool)
-        keep[1:] = np.any([place[c][order][1:] != place[c][order][:-1] for c in PLACE], axis=0)
+        keep[1:] = np.any([place[c][order][1:] != place[c][order][:-1] for c in columns], axis=0)
         order = order[keep]
-        place, size, begin = place[order], size[order].astype(np.int64), begin[order]
-        to = np.cumsum(size) - size
-        data = data[np.repeat(begin - to, size) + np.arange(size.sum())]
-        of = np.repeat(np.arange(len(place)), size)
-        at = np.arange(len(data)) - to[of]
-        whole = at < place["strings"][of]  # strings that don't run on into the next segment
-        position, longest = longest_previous(data, whole)
-        repeated = np.sort(position[longest >= LEAST_BYTES])
-        begins = np.ones(len(repeated), bool)
-        begins[1:] = (np.diff(repeated) > 1) | (of[repeated][1:] != of[repeated][:-1])
-        first = np.flatnonzero(begins)
-        out = place[of[repeated[first]]].copy()
-        out["start"] += at[repeated[first]].astype(np.int32)
-        out["strings"] = np.diff(np.append(first, len(repeated)))
-        return pa.Table.from_batches([_spans(out, False)])
+        place, size, begin = place[order], size[order], begin[order]
+        return pa.Table.from_batches([_spans(_repeated_strings(data, place[a:b], begin[a:b], size[a:b]), False)
+                                      for a, b in _run_slices(place["run"], size)])
 
     texts = documents.join(wanted, ["doc_id", "tie"])
     return texts.mapInArrow(fetch, "bucket long, places binary, text binary").groupBy("bucket").applyInArrow(
@@ -307,9 +330,11 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     tie = F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
     keyed = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), "text",
                              key.alias("doc_id"), tie.alias("tie"))
-    found = _segment_spans(keyed.select("doc_id", "tie", "text"), buckets)
+    found = stage(spark, _segment_spans(keyed.select("doc_id", "tie", "text"), buckets), "passages")
+    # Only texts that may have repeats leave their place.
+    marked = possible_matches(keyed, key_bitmap(found.select("doc_id")), {"doc_id": T.LongType()})
     # Both joins below read all columns of the same rows, so that Spark moves the texts only once.
-    dealt = keyed.repartition("doc_id", "tie")
+    dealt = marked.filter("_possible").drop("_possible").repartition("doc_id", "tie")
     repeats = found.filter("NOT open").unionByName(_partial_repeats(dealt, found, buckets)).groupBy("doc_id", "tie").agg(
         F.collect_list(F.struct("start", "strings")).alias("spans"))
 
@@ -338,8 +363,8 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     schema = T.StructType([keyed.schema["row"], T.StructField("text", T.StringType())]
                           + T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields)
     none = F.array().cast("array<struct<start:int,strings:int>>")
-    done = dealt.join(repeats, ["doc_id", "tie"], "left").select(
-        "row", "text", F.coalesce("spans", none).alias("spans")).mapInArrow(cut, schema)
+    moved = dealt.join(repeats, ["doc_id", "tie"], "left").select("row", "text", F.coalesce("spans", none).alias("spans"))
+    done = moved.unionByName(marked.filter("NOT _possible").select("row", "text", none.alias("spans"))).mapInArrow(cut, schema)
     return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns], *new)
 
 

@@ -1,5 +1,6 @@
 """Corpus operators against plain re-computations on small, odd rows made up for the tests."""
 
+import glob
 import hashlib
 import os
 import re
@@ -16,6 +17,7 @@ from manaflow.llm import (fingerprints, languages, length_packing, mixing, near_
                           repeated_passages, url_rules, vector_search, web_archive)
 from manaflow.llm.staging import stage
 from manaflow.llm.token_ids import TokenIds, default_tokenizer
+from manaflow.session import checkpoint_root
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -92,6 +94,23 @@ def test_texts_are_moved_once_to_find_and_cut_repeats(spark):
     assert sorted("ReusedExchange" in line for line in moved) == [False, True]
 
 
+def test_runs_are_compared_in_slices_of_limited_text(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TEXT_BYTES", 10)
+    run, size = np.array([1, 1, 2, 3, 3, 3, 4, 5]), np.array([3, 3, 4, 9, 9, 9, 2, 2])
+    assert repeated_passages._run_slices(run, size) == [(0, 3), (3, 6), (6, 8)]
+
+
+def test_removing_near_duplicates_keeps_none_of_its_working_folders(spark):
+    # Made-up texts, of which two are copies.
+    texts = spark.createDataFrame([(k, prose(k // 2 if k < 2 else k, 30), "own") for k in range(6)], "doc_id long, text string, x string")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/manaflow/*"))
+    left = near_duplicates.keep_one_of_each(spark, texts)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4, 5]
+    made = {os.path.basename(f).rsplit("-", 1)[0] for f in set(glob.glob(f"{root}/manaflow/*")) - before}
+    assert made <= {"first-of-groups", "key-bitmap"}
+
+
 def test_longest_previous_factors_match_a_search():
     rng = np.random.default_rng(9)
     for size, letters in ((0, 2), (8, 1), (300, 1), (300, 2), (700, 3)):
