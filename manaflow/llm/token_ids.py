@@ -22,7 +22,8 @@ END_OF_TEXT = "<|endoftext|>"
 WORD_SPACE = re.compile(r" (?=\S)")
 #: Two white space characters in a row, or one at the end: not every space starts a word there.
 ODD_SPACE = re.compile(r"\s\s|\s\Z")
-KEPT_PIECES = 1 << 20
+#: Pieces that are kept in one generation. The ids of a piece and what holds them take about 200 bytes.
+KEPT_PIECES = 1 << 18
 
 
 def default_tokenizer() -> str:
@@ -31,15 +32,20 @@ def default_tokenizer() -> str:
 
 
 class _Pieces(dict):
-    """The ids of each piece as little-endian 32-bit integers; starts anew when it is full."""
+    """The ids of each piece as little-endian 32-bit integers.
+
+    When it is full it starts anew, but what it held stays at hand until it is full again. So common
+    pieces are encoded once, and rare ones don't pile up.
+    """
 
     def __init__(self, encode, before: str):
-        self.encode, self.before = encode, before
+        self.encode, self.before, self.earlier = encode, before, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:
+            self.earlier = dict(self)
             self.clear()
-        self[piece] = out = self.encode(self.before + piece)
+        self[piece] = out = self.earlier.get(piece) or self.encode(self.before + piece)
         return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from manaflow.llm import (fingerprints, languages, length_packing, mixing, near_duplicates, packed_matrices,
-                          repeated_passages, url_rules, vector_search, web_archive)
+                          repeated_passages, token_ids, url_rules, vector_search, web_archive)
 from manaflow.llm.staging import stage
 from manaflow.llm.token_ids import TokenIds, default_tokenizer
 from manaflow.session import checkpoint_root
@@ -200,6 +200,17 @@ def test_token_ids_equal_the_tokenizers():
         assert list(np.frombuffer(own(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_common_pieces_are_encoded_once_and_rare_ones_dropped(monkeypatch):
+    monkeypatch.setattr(token_ids, "KEPT_PIECES", 50)
+    encode = TokenIds(default_tokenizer())
+    encoded = []
+    encode.later.encode = lambda piece: encoded.append(piece) or encode.piece(piece)
+    for k in range(500):
+        assert encode(f"a common w{k}") == encode.piece(f"a common w{k}")
+    assert encoded.count(" common") == 1 and len(encoded) == 501
+    assert len(encode.later) + len(encode.later.earlier) <= 100
+
+
 def test_packings_hold_every_token_once(spark, documents, rows):
     encode = TokenIds(default_tokenizer())
     wanted = sorted(encode(r[1] or "") + bytes(4) for r in rows)
