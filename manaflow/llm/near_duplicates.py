@@ -85,8 +85,15 @@ def _slots(own: np.ndarray) -> np.ndarray:
     return (own >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _scaled(times: np.ndarray) -> np.ndarray:
+    return np.minimum(8 * np.log2(times + 1.0), 255).astype(np.uint8)
+
+
 def _document_counts(documents: DataFrame) -> np.ndarray:
-    """For each slot of sequences (the first bits of their hashes), how often documents have one of them."""
+    """For each slot of sequences (the first bits of their hashes), how often documents have one of them.
+
+    On a scale of eight steps for each doubling, so that a byte holds it.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint32)
         for batch in chunks(batches, "text", TEXT_BYTES):
@@ -106,13 +113,13 @@ def _document_counts(documents: DataFrame) -> np.ndarray:
                 own[np.flatnonzero(np.unpackbits(np.frombuffer(held.as_buffer(), np.uint8)))] += np.frombuffer(
                     times.as_buffer(), np.uint32)
         for block, own in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own.tobytes()])], ["block", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_scaled(own).tobytes()])], ["block", "times"])
     with small_batches(documents.sparkSession):
         rows = (documents.select("text").mapInArrow(count, "block long, held binary, times binary")
                 .repartition("block").mapInArrow(add, "block long, times binary").toArrow())
-    out = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint32)
+    out = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS), np.uint8)
     for block, times in zip(rows.column("block").to_pylist(), rows.column("times")):
-        out[block] = np.frombuffer(times.as_buffer(), np.uint32)
+        out[block] = np.frombuffer(times.as_buffer(), np.uint8)
     return out.reshape(-1)
 
 
@@ -141,14 +148,21 @@ def _points(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For pairs (a, b) of sets, what both ``shared`` and the sizes ``n_a`` and ``n_b``, from the texts."""
+    """For pairs (a, b) of sets, what both ``shared`` and the sizes ``n_a`` and ``n_b``, from the texts.
+
+    The texts that were put aside for this are removed again.
+    """
+    return stage_result(spark, lambda: _compared(spark, documents, points, pairs), "distances")
+
+
+def _compared(spark: SparkSession, documents: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = pairs.select("a", "b").distinct()
     one = points.select("set_id", "doc_id")
     ids = stage(spark, pairs.join(one.toDF("a", "id_a"), "a").join(one.toDF("b", "id_b"), "b"), "pair-ids")
     # Only texts of the pairs leave their place; a few others may share a bit with them.
     ends = key_bitmap(ids.select(F.col("id_a").alias("doc_id")).unionByName(ids.select(F.col("id_b").alias("doc_id"))))
     named = stage(spark, possible_matches(documents, ends, {"doc_id": T.LongType()}).filter("_possible").select(
-        "doc_id", "text"), "pair-texts")
+        "doc_id", "text"), "pair-texts", "zstd")
 
     def with_text(rows: DataFrame, end: str) -> DataFrame:
         return named.select(F.col("doc_id").alias(f"id_{end}"), F.col("text").alias(f"text_{end}")).join(rows, f"id_{end}")
@@ -174,8 +188,8 @@ def _distances(spark: SparkSession, documents: DataFrame, points: DataFrame, pai
                                                  ["a", "b", "shared", "n_a", "n_b"])
     found = both.select("a", "b", "text_a", "text_b").mapInArrow(
         compare, "a long, b long, shared long, n_a long, n_b long")
-    return stage(spark, found.withColumn("distance", 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
-                 .withColumn("linked", F.expr("9 * shared >= 4 * (n_a + n_b)")), "distances")
+    return found.withColumn("distance", 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).withColumn(
+        "linked", F.expr("9 * shared >= 4 * (n_a + n_b)"))
 
 
 def _counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -111,6 +111,16 @@ def test_removing_near_duplicates_keeps_none_of_its_working_folders(spark):
     assert made <= {"first-of-groups", "key-bitmap"}
 
 
+def test_compared_texts_are_removed_once_their_distances_are_known(spark):
+    words = " ".join(f"w{k}" for k in range(60))
+    texts = spark.createDataFrame([(k, f"{words} x{k}") for k in range(6)], "doc_id long, text string")
+    held = f"{checkpoint_root(spark).removeprefix('file:')}/manaflow/pair-texts-*"
+    before = set(glob.glob(held))
+    found = near_duplicates.near_duplicates(spark, texts)
+    assert set(glob.glob(held)) <= before
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_longest_previous_factors_match_a_search():
     rng = np.random.default_rng(9)
     for size, letters in ((0, 2), (8, 1), (300, 1), (300, 2), (700, 3)):
