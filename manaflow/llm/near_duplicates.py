@@ -291,7 +291,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("doc_id"), "text")
     every = stage(spark, _points(spark, documents), "word-sets")
     points = stage(spark, every.filter("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("hashes").alias("hashes")), "points")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("hashes").alias("hashes"),
+        F.count("*").alias("rows")), "points")
 
     # Cells: points around the first document that shares a minimum hash with them.
     keys = points.select("set_id", "doc_id", F.posexplode("hashes").alias("k", "hash"))
@@ -304,9 +305,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     members = near.join(inner, "b", "left_anti").groupBy("a").agg(
         F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b", "best.distance")
     members = stage(spark, members, "cell-members")
-    cells = stage(spark, points.select("set_id", "doc_id", "n").join(
+    cells = stage(spark, points.select("set_id", "doc_id", "n", "rows").join(
         members.withColumnRenamed("a", "set_id"), "set_id", "left").select(
-        "set_id", "doc_id", "n", F.coalesce("b", "set_id").alias("cell"),
+        "set_id", "doc_id", "n", "rows", F.coalesce("b", "set_id").alias("cell"),
         F.coalesce("distance", F.lit(0.0)).alias("distance")), "cells")
     cell_of = cells.select("set_id", "cell")
 
@@ -323,10 +324,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         groups, "cell", "left").withColumn("component", F.coalesce("component", "cell")), "cell-sizes")
 
     # Regions: cells that could still be linked with a cell of another component.
-    # The small columns are put together first, so that the sequences move once.
-    placed = stage(spark, cells.select("set_id", "doc_id", "n", "cell").join(
+    # Most sets are of one document and a cell and component of their own; only sequences of the others move to learn theirs.
+    placed = stage(spark, cells.select("set_id", "doc_id", "n", "rows", "cell").join(
         own.select("cell", "component", (F.col("radius") > 0).alias("wide")), "cell"), "placed-points")
-    sets = every.filter("n > 0").select("set_id", "doc_id", "rarest", "parities").join(placed, ["set_id", "doc_id"])
+    others = key_bitmap(placed.filter("rows > 1 OR wide OR cell != set_id OR component != set_id").select("set_id"))
+    sets = possible_matches(every.filter("n > 0").select("set_id", "doc_id", "n", "rarest", "parities"), others,
+                            {"set_id": T.LongType()})
+    sets = sets.filter("_possible").drop("_possible", "n").join(placed.drop("rows"), ["set_id", "doc_id"]).unionByName(
+        sets.filter("NOT _possible").drop("_possible").withColumns(
+            {"cell": F.col("set_id"), "component": F.col("set_id"), "wide": F.lit(False)}))
     met = _meetings(sets, shuffle_partitions(spark))
     size = own.select("cell", "least", "most", "radius")
     met = met.join(size.toDF("a", "least_a", "most_a", "radius_a"), "a").join(
@@ -371,10 +377,12 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     stays; rows of one id and different texts stay or go together.
     """
     first = stage_result(spark, lambda: near_duplicates(spark, documents.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
-    ).filter("stays").drop("stays"), "first-of-groups")
-    # The documents' columns are kept apart, as they may have any names.
-    left = documents.select(F.col("doc_id"), F.struct("*").alias("document")).join(
-        first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    once = left.filter("rows > 1").groupBy("doc_id", "document.text").agg(F.first("document").alias("document"))
-    return left.filter("rows = 1").select("document.*").unionByName(once.select("document.*"))
+        F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")),
+        "first-of-groups")
+    # Only documents that may go or repeat leave their place. Their columns are kept apart, as they may have any names.
+    marked = possible_matches(documents.select("doc_id", F.struct("*").alias("document")), key_bitmap(
+        first.filter("NOT stays OR rows > 1").select("doc_id")), {"doc_id": T.LongType()})
+    gone = first.filter("NOT stays").select(F.col("doc_id").alias("gone_id"))
+    once = marked.filter("_possible").join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti").groupBy(
+        "doc_id", "document.text").agg(F.first("document").alias("document"))
+    return marked.filter("NOT _possible").select("document.*").unionByName(once.select("document.*"))

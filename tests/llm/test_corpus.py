@@ -111,6 +111,20 @@ def test_removing_near_duplicates_keeps_none_of_its_working_folders(spark):
     assert made <= {"first-of-groups", "key-bitmap"}
 
 
+def test_only_near_duplicates_leave_their_place_when_they_are_removed(spark):
+    # Made-up texts in four partitions of ten, too many to be sent to every task; the last is a copy of the first.
+    own = F.col("id") % 39
+    texts = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", *(F.concat(F.lit(c), own) for c in "abcdefgh")).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = near_duplicates.keep_one_of_each(spark, texts).select("doc_id", F.spark_partition_id().alias("place")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, left)) == [(k, k // 10) for k in range(39)]
+
+
 def test_compared_texts_are_removed_once_their_distances_are_known(spark):
     words = " ".join(f"w{k}" for k in range(60))
     texts = spark.createDataFrame([(k, f"{words} x{k}") for k in range(6)], "doc_id long, text string")
